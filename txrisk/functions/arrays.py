@@ -1,4 +1,4 @@
-"""Searching sorted arrays."""
+"""Searching sorted arrays, and an array as a barrier against repeated work."""
 
 from __future__ import annotations
 
@@ -20,3 +20,11 @@ def count_leading(array: Column, max_size: int, holds: Callable[[Column], Column
         return F.when(holds(F.try_element_at(array, further)), further).otherwise(count)
 
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that the optimizer will not copy into the filters that use it.
+
+    For a costly parse with many users, that would repeat the parse for each of them.
+    """
+    return F.explode(F.array(value))

@@ -2,37 +2,39 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_SALTS = 256
+TOP_SALTS = 64
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on the same-named ``keys``, a null matching a null. The keys are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), reduce(operator.and_, matches), how)
-    return joined.drop(*aliases.values())
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def is_among(column: str, values: Collection[object]) -> Column:
-    """Whether ``column`` is one of ``values``, where ``None`` stands for null."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.col(column).isNull() if None in values else listed
+def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The row of each key with the least value of the SQL expression ``order``.
 
+    Rows that tie in it must be copies. As an aggregate, this shrinks a hot key to one row per
+    task before the shuffle.
+    """
+    return _pick_per_key(frame, keys, "min_by", order)
 
-def last_per_key(frame: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """The row with the greatest ``order`` of each key. Rows that tie in it must be copies.
 
-    As an aggregate it shrinks a hot key to one row per task before the shuffle.
-    """
-    others = [F.max_by(name, order).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*others).select(*frame.columns)
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Like :func:`first_per_key`, for the greatest value of ``order``."""
+    return _pick_per_key(frame, keys, "max_by", order)
+
+
+def _pick_per_key(frame: DataFrame, keys: Sequence[str], pick: str, order: str) -> DataFrame:
+    others = [name for name in frame.columns if name not in keys]
+    picked = [F.expr(f"{pick}({name}, {order}) AS {name}") for name in others]
+    return frame.groupBy(*keys).agg(*picked).selectExpr(*frame.columns)
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

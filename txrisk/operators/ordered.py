@@ -9,7 +9,7 @@ puts every row in the same slice. Without a hot group the plan is the plain wind
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from txrisk.functions.arrays import count_leading
 from txrisk.operators.keyed import join_on
-from txrisk.operators.skew import key_hash, slice_sample
+from txrisk.operators.skew import hash_among, key_hash, slice_sample
 
 GROUP = "_group"
 SLICE = "_slice"
@@ -87,42 +87,54 @@ class Cuts:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ascending in ``order``, which must be unique within a group.
+    """``rows`` grouped by ``keys`` and ascending in ``order``, which is unique within a group.
 
     Use :meth:`of` unless the groups are known to be of bounded size.
     """
 
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Sample ``frame``, which should be stored or staged, and cut its hot groups."""
-        sample, per_slice = slice_sample(frame.select(key_hash(keys).alias(GROUP), *order))
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        total_rows: int | None = None,
+    ) -> OrderedGroups:
+        """Sample ``rows``, which should be stored or staged, and cut their hot groups."""
+        positions = rows.selectExpr(f"{key_hash(keys)} AS {GROUP}", *order)
+        sample, per_slice = slice_sample(positions, total_rows)
         place = F.row_number().over(Window.partitionBy(GROUP).orderBy(*order))
         found = (
             sample.select(GROUP, F.to_json(F.struct("*")).alias("cut"), place.alias("place"))
-            .where(F.col("place") % per_slice == 0)
+            .where(f"place % {per_slice} = 0")
             .collect()
         )
         if not found:
-            return cls(keys, order)
+            return cls(rows, keys, order)
         listed = F.lit(f"[{','.join(row.cut for row in found)}]")
-        positions = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
-        return cls(keys, order, Cuts(positions, len(found), list({row[GROUP] for row in found})))
+        cuts = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
+        return cls(rows, keys, order, Cuts(cuts, len(found), sorted({row[GROUP] for row in found})))
 
-    def accumulate(
-        self, rows: DataFrame, basis: DataFrame | None = None, **measures: Measure
-    ) -> DataFrame:
-        """Add a column for each of ``measures`` to ``rows``, with one shuffle of the rows.
+    def accumulate(self, onto: DataFrame | None = None, **measures: Measure) -> DataFrame:
+        """The rows with a column for each of ``measures``. They are shuffled once.
 
-        The totals of slices take a further scan. It reads ``basis`` if given: a cheaper frame of
-        the same rows that has the key, order and measured columns.
+        ``onto`` is a frame of the same rows with more columns, to be extended in their place. The
+        totals of slices take a further scan, which still reads the cheaper original.
         """
-        basis = rows if basis is None else basis
+        return self._measure(self.rows if onto is None else onto, measures).drop(SLICE)
+
+    def extended(self, **measures: Measure) -> OrderedGroups:
+        """Add ``measures`` for further ones to build on, without a second shuffle of all rows."""
+        return replace(self, rows=self._measure(self.rows, measures))
+
+    def _measure(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         slices = [SLICE] if self.cuts else []
-        result = rows.withColumn(SLICE, self._slice()) if self.cuts else rows
+        result = self._sliced(rows) if self.cuts else rows
         for per in sorted({measure.per for measure in measures.values()}):
             if list(per) != list(self.order[: len(per)]):
                 raise ValueError(f"{per} is not the beginning of the order {self.order}")
@@ -130,7 +142,7 @@ class OrderedGroups:
             window = Window.partitionBy(*self.keys, *slices, *per).orderBy(*self.order[len(per) :])
             carried = dict.fromkeys(level, F.lit(None))
             if self.cuts:
-                totals = F.broadcast(self._carried(basis, per, level))
+                totals = F.broadcast(self._carried(per, level))
                 result = join_on(result, totals, [*self.keys, *per, SLICE])
                 carried = {name: F.col(name) for name in level}
             result = result.withColumns(
@@ -139,30 +151,30 @@ class OrderedGroups:
                     for name, measure in level.items()
                 }
             )
-        return result.drop(SLICE)
+        return result
 
     def _is_cut(self) -> Column:
-        return key_hash(self.keys).isin(self.cuts.groups)
+        return hash_among(self.keys, self.cuts.groups)
 
-    def _slice(self) -> Column:
-        position = F.struct(key_hash(self.keys).alias(GROUP), *self.order)
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if SLICE in rows.columns:
+            return rows
+        position = F.struct(F.expr(f"{key_hash(self.keys)} AS {GROUP}"), *self.order)
         passed = count_leading(self.cuts.positions, self.cuts.count, lambda cut: cut < position)
-        return F.when(self._is_cut(), passed).otherwise(0)
+        return rows.withColumn(SLICE, F.when(self._is_cut(), passed).otherwise(0))
 
-    def _carried(
-        self, basis: DataFrame, per: Sequence[str], measures: Mapping[str, Measure]
-    ) -> DataFrame:
+    def _carried(self, per: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """What each slice inherits from the others.
 
         Only runs of equal ``per`` values that a cut passes through inherit anything, so there
         are at most two rows for each cut.
         """
-        split = basis.where(self._is_cut())
+        split = self._sliced(self.rows.where(self._is_cut()))
         if per:
-            cuts = basis.sparkSession.range(1).select(F.inline(self.cuts.positions))
-            grouped = split.withColumn(GROUP, key_hash(self.keys))
+            cuts = self.rows.sparkSession.range(1).select(F.inline(self.cuts.positions))
+            grouped = split.withColumn(GROUP, F.expr(key_hash(self.keys)))
             split = join_on(grouped, F.broadcast(cuts), [GROUP, *per], "left_semi")
-        totals = split.groupBy(*self.keys, *per, self._slice().alias(SLICE)).agg(
+        totals = split.groupBy(*self.keys, *per, SLICE).agg(
             *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
         )
         across = Window.partitionBy(*self.keys, *per).orderBy(SLICE)
@@ -171,7 +183,9 @@ class OrderedGroups:
         )
 
 
-def with_serial(frame: DataFrame, name: str, order: Sequence[str], first: int = 1) -> DataFrame:
+def with_serial(
+    frame: DataFrame, name: str, order: Sequence[str], first: int = 1, total_rows: int | None = None
+) -> DataFrame:
     """Number the rows of a stored or staged frame without gaps, from ``first``, in ``order``."""
-    numbered = OrderedGroups.of(frame, [], order).accumulate(frame, **{name: count_before()})
+    numbered = OrderedGroups.of(frame, [], order, total_rows).accumulate(**{name: count_before()})
     return numbered.withColumn(name, F.col(name) + first)

@@ -41,22 +41,12 @@ def _locate(buckets: Sequence[Bucket], position: int) -> tuple[Bucket, int]:
 
 
 class OrderStatistics:
-    """The sorted positions of an integer ``value`` in each of a few groups, such as classes.
-
-    A row with a ``weight`` stands for that many rows.
-    """
-
-    def __init__(
-        self,
-        frame: DataFrame,
-        value: Column,
-        group: str | None = None,
-        weight: str | None = None,
-    ):
+    """The sorted positions of an integer ``value`` in each of a few groups, such as classes."""
+
+    def __init__(self, frame: DataFrame, value: Column, group: str | None = None):
         self._values = frame.select(
             (F.col(group) if group else F.lit(None)).alias("group"),
             value.cast("long").alias("value"),
-            (F.col(weight) if weight else F.lit(1)).alias("weight"),
         )
         self._buckets = self._histograms(self._values, F.col("group"), F.expr(FIRST_BUCKET))
 
@@ -86,8 +76,8 @@ class OrderStatistics:
         for number, (group, bucket) in enumerate(ranges):
             shift = ((bucket.high - bucket.low) // BUCKETS).bit_length()
             inside = F.col("group").eqNullSafe(group) & value.between(bucket.low, bucket.high)
-            part = F.shiftright(value - bucket.low, shift)
-            places.append(F.when(inside, F.struct(F.lit(number).alias("range"), part.alias("part"))))
+            part = F.shiftright(value - bucket.low, shift).alias("part")
+            places.append(F.when(inside, F.struct(F.lit(number).alias("range"), part)))
         span = min(bucket.low for _, bucket in ranges), max(bucket.high for _, bucket in ranges)
         placed = self._values.where(value.between(*span)).withColumn("place", F.coalesce(*places))
         finer = self._histograms(placed, F.col("place.range"), F.col("place.part"))
@@ -96,7 +86,7 @@ class OrderStatistics:
     @staticmethod
     def _histograms(values: DataFrame, owner: Column, bucket: Column) -> dict[Hashable, list]:
         counted = values.groupBy(owner.alias("owner"), bucket.alias("bucket")).agg(
-            F.min("value"), F.max("value"), F.sum("weight")
+            F.min("value"), F.max("value"), F.count("*")
         )
         histograms = defaultdict(list)
         for name, _, *summary in counted.collect():
@@ -104,11 +94,9 @@ class OrderStatistics:
         return {name: sorted(buckets) for name, buckets in histograms.items()}
 
 
-def money_quantile(
-    frame: DataFrame, column: str, share: Decimal, weight: str | None = None
-) -> Decimal | None:
+def money_quantile(frame: DataFrame, column: str, share: Decimal) -> Decimal | None:
     """The exact quantile of amounts, interpolated linearly at position ``share * (n - 1)``."""
-    cents = OrderStatistics(frame, F.col(column) * 100, weight=weight)
+    cents = OrderStatistics(frame, F.col(column) * 100)
     if not cents.sizes:
         return None
     position = share * (cents.sizes[None] - 1)

@@ -6,14 +6,18 @@ Samples only decide how work is divided. Every row is processed and no result de
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from txrisk.operators.keyed import join_on
+from txrisk.runtime import checkpoint, measured, small_frame
+from txrisk.schemas import Columns
 
 BROADCAST_BYTES_SETTING = "spark.txrisk.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -40,68 +44,121 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(1, math.ceil(min(max(even_share, worth_splitting), total_rows / MIN_SLICES)))
 
 
-def slice_sample(frame: DataFrame) -> tuple[DataFrame, int]:
+def slice_sample(frame: DataFrame, total_rows: int | None = None) -> tuple[DataFrame, int]:
     """A sample of ``frame`` of bounded size, and how many of its rows stand for one slice."""
-    rows = slice_rows(frame.sparkSession, frame.count())
+    rows = slice_rows(frame.sparkSession, frame.count() if total_rows is None else total_rows)
     per_slice = min(SAMPLES_PER_SLICE, rows)
     return frame.sample(per_slice / rows, seed=0), per_slice
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """One number for a key of any columns. Keys that collide are merely split alike."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def key_hash(keys: Sequence[str]) -> str:
+    """SQL for one number per key of any columns. Keys that collide are merely split alike."""
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
+def hash_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Whether the :func:`key_hash` of a row is one of ``hashes``; never null."""
+    return F.expr(f"{key_hash(keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """The keys of a table that fill a slice or more, and the slices that the largest fills."""
+class Salting:
+    """Over how many tasks each key is spread in a join. Without hot keys it changes nothing."""
 
-    keys: tuple[str, ...]
-    hashes: tuple[int, ...]
-    slices: int
+    keys: Sequence[str]
+    counts: Column | None = None
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> HotKeys:
-        """Estimate them from a sample of ``frame``."""
-        sample, per_slice = slice_sample(frame.select(key_hash(keys).alias("key")))
-        sizes = dict(sample.groupBy("key").count().where(F.col("count") >= per_slice).collect())
-        return cls(tuple(keys), tuple(sizes), max(sizes.values(), default=0) // per_slice + 1)
+    def of(cls, facts: DataFrame, keys: Sequence[str], total_rows: int | None = None) -> Salting:
+        """Estimate from a sample which keys fill a slice or more.
+
+        Their counts are rounded up to powers of two and add up to about twice ``MAX_SLICES`` at
+        most.
+        """
+        sample, per_slice = slice_sample(facts.selectExpr(f"{key_hash(keys)} AS key"), total_rows)
+        tiers = defaultdict(list)
+        for key, rows in sample.groupBy("key").count().where(f"count >= {per_slice}").collect():
+            tiers[1 << (rows // per_slice).bit_length()].append(key)
+        counts = [F.when(hash_among(keys, hashes), salts) for salts, hashes in tiers.items()]
+        return cls(keys, F.coalesce(*counts, F.lit(1)) if counts else None)
 
     @property
-    def is_hot(self) -> Column:
-        """Whether a row belongs to one of the keys; never null."""
-        return key_hash(self.keys).isin(list(self.hashes))
+    def join_keys(self) -> list[str]:
+        """The columns on which to join the results of :meth:`spread` and :meth:`repeat`."""
+        return [*self.keys] if self.counts is None else [*self.keys, SALT]
+
+    def spread(self, facts: DataFrame, row_id: str) -> DataFrame:
+        """Give each fact one of its key's salts, the same one whenever its task is run."""
+        if self.counts is None:
+            return facts
+        return facts.withColumn(SALT, F.pmod(F.hash(row_id), self.counts))
+
+    def repeat(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each key's row once for each of its salts."""
+        if self.counts is None:
+            return dimension
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.counts - 1)))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a frame of scalar columns and say whether every executor can hold a copy."""
-    limit = frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+def total_bytes(frame: DataFrame) -> Column:
+    """An aggregate for the memory that a frame of scalar columns takes."""
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
     sizes = [f"coalesce(octet_length(`{name}`), 0)" for name in texts]
     row_bytes = " + ".join([f"{FIELD_BYTES * len(frame.columns)}L", *sizes])
-    return frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < int(limit)
-
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    row_id: str,
-    basis: DataFrame | None = None,
-) -> DataFrame:
-    """Left-join a dimension with one row per key to facts in which some keys may be hot.
-
-    The dimension is measured first, so it should be stored or staged. A small one is broadcast.
-    Otherwise the facts of hot keys are spread over tasks by their ``row_id``, and only those
-    keys' dimension rows are repeated. ``basis`` is a cheaper frame with the keys of ``facts``,
-    in which to look for hot keys.
-    """
-    if fits_broadcast(dimension):
-        return join_on(facts, F.broadcast(dimension), keys)
-    hot = HotKeys.find(facts if basis is None else basis, keys)
-    if not hot.hashes:
-        return join_on(facts, dimension, keys)
-    salts = F.when(hot.is_hot, hot.slices).otherwise(1).cast("long")
-    salted = facts.withColumn(SALT, F.pmod(F.xxhash64(row_id), salts))
-    repeated = dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, repeated, [*keys, SALT]).drop(SALT)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per key, of measured ``size``, for facts whose keys may be hot."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Measure a table that is cheap to read again."""
+        return cls(table, keys, table.agg(total_bytes(table)).first()[0])
+
+    @classmethod
+    def computed(cls, frame: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Compute ``frame`` once, measuring it on the way."""
+        rows, found = measured(checkpoint, frame, size=total_bytes(frame))
+        return cls(rows, keys, found["size"])
+
+    @classmethod
+    def of_rows(
+        cls,
+        spark: SparkSession,
+        rows: Sequence[Mapping[str, Any]],
+        columns: Columns,
+        keys: Sequence[str],
+    ) -> Lookup:
+        """Bookkeeping rows, measured without a Spark job."""
+        size = sum(FIELD_BYTES + len(str(value).encode()) for row in rows for value in row.values())
+        return cls(small_frame(spark, rows, columns), keys, size)
+
+    def widened(self, other: Lookup) -> Lookup:
+        """Add the columns of a lookup with the same keys, so that facts are joined only once."""
+        added = F.broadcast(other.rows) if other._fits_broadcast() else other.rows
+        return Lookup(join_on(self.rows, added, self.keys), self.keys, self.size + other.size)
+
+    def attach(
+        self, facts: DataFrame, row_id: str, how: str = "left", basis: DataFrame | None = None
+    ) -> DataFrame:
+        """Join this table to ``facts``; ``how`` is a join that keeps no unmatched row of it.
+
+        A small table is broadcast. Otherwise the facts of hot keys are spread over tasks by their
+        ``row_id``, and only those keys' rows are repeated. ``basis`` is a cheaper frame with the
+        keys of ``facts``, in which to look for hot keys.
+        """
+        if self._fits_broadcast():
+            return join_on(facts, F.broadcast(self.rows), self.keys, how)
+        salting = Salting.of(facts if basis is None else basis, self.keys)
+        spread, repeated = salting.spread(facts, row_id), salting.repeat(self.rows)
+        return join_on(spread, repeated, salting.join_keys, how).drop(SALT)
+
+    def _fits_broadcast(self) -> bool:
+        settings = self.rows.sparkSession.conf
+        return self.size < int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

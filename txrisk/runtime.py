@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import contextvars
+import math
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from datetime import datetime, timezone
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -17,9 +17,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from txrisk.errors import InvalidInputError
-from txrisk.sources import filesystem
+from txrisk.schemas import Columns, ddl
+from txrisk.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_TASK_ROWS = 20_000
+MAX_TASK_ROWS = 2_000_000
+MIN_TASKS = 4
+
+_scope: contextvars.ContextVar[ExitStack | None] = contextvars.ContextVar("scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,17 +46,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder in the shared folder. It is removed when the application ends."""
-    folder = filesystem.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """Make a new, empty folder in the shared folder.
+
+    It is removed at the end of the enclosing :func:`scratch_scope`, or else of the application.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block, or a decorated job, when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
-    Unlike a cache, the table survives the loss of executors, cuts the lineage, and gives later
-    readers column pruning, filter pushdown and a true size.
+    Unlike a cache, the table survives the loss of executors and cuts the lineage. It also gives
+    later readers column pruning and filter pushdown, which suits wide rows.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "stage")
@@ -58,11 +76,23 @@ def stage(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def stage_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Stage ``frame`` and compute the aggregate ``measures`` over it in the same pass."""
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like :func:`stage`, but cheaper for narrow results that are always read whole."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def measured(
+    save: Callable[[DataFrame], Any], frame: DataFrame, **measures: Column
+) -> tuple[Any, dict[str, Any]]:
+    """Call ``save`` on ``frame`` and compute the aggregate ``measures`` in the same pass.
+
+    Sums are exact as long as ``save`` does not shuffle: Spark counts a task of a job's last stage
+    once, however often it is run.
+    """
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return stage(frame.observe(observation, *named)), observation.get
+    return save(frame.observe(observation, *named)), observation.get
 
 
 @contextmanager
@@ -75,20 +105,25 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many partitions to keep ``rows`` in that an iterative job passes over many times."""
+    worth_starting = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return max(MIN_TASKS, worth_starting, math.ceil(rows / MAX_TASK_ROWS))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for job in jobs
+        ]
         return [future.result() for future in futures]
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: str) -> DataFrame:
-    """A frame of bookkeeping rows with the DDL ``columns``; absent fields are null."""
-    schema = StructType.fromDDL(columns)
-    table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
-
-
-def utc_now() -> datetime:
-    """The current UTC time without a zone, the form in which tables hold timestamps."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+def small_frame(
+    spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: Columns
+) -> DataFrame:
+    """A frame of bookkeeping rows; absent fields are null."""
+    schema = StructType.fromDDL(ddl(columns))
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -1,16 +1,20 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings; they only affect speed and memory.
+# No result depends on these settings; they only affect speed, memory and disk use.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,3 +28,26 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling of ``spark`` for loops, so that the caller's own settings stay as they are.
+
+    Without adaptive execution a checkpoint remembers how its rows are partitioned, which saves
+    the next iteration a shuffle.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
+def hand_over(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The rows of ``frame`` as a frame of a sibling ``session``. No data moves."""
+    name = f"txrisk_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

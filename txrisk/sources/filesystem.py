@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
+from txrisk.errors import MissingInputError
+
+PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]{0,119}"
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""
@@ -17,42 +23,62 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def resolve(spark: SparkSession, path: str):
+def safe_name(text: str | None) -> str:
+    """A folder name that stands for any text, or for null: the text if it is plain, else a hash."""
+    if text is None:
+        return "~null"
+    return text if re.fullmatch(PLAIN_NAME, text) else f"~{hashlib.sha1(text.encode()).hexdigest()}"
+
+
+def safe_name_sql(column: str) -> str:
+    """SQL for the :func:`safe_name` of a column."""
+    hashed = f"'~' || coalesce(sha1({column}), 'null')"
+    return rf"if({column} RLIKE r'^{PLAIN_NAME}\z', {column}, {hashed})"
+
+
+def _resolve(spark: SparkSession, path: str):
     """Hadoop's file system object and path object for ``path``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, hadoop_path = resolve(spark, path)
+    system, hadoop_path = _resolve(spark, path)
     return system.exists(hadoop_path)
 
 
-def has_content(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` exists and holds anything."""
-    system, hadoop_path = resolve(spark, folder)
-    return system.exists(hadoop_path) and system.listStatusIterator(hadoop_path).hasNext()
+def require(spark: SparkSession, path: str, what: str) -> None:
+    """Fail unless ``path`` exists; ``what`` says what should be there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"There is no {what} at {path}.")
 
 
-def file_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the files in ``folder``, without those that Spark treats as hidden."""
-    system, hadoop_path = resolve(spark, folder)
-    entries = system.listStatus(hadoop_path)
-    names = (entry.getPath().getName() for entry in entries if entry.isFile())
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, without those that Spark treats as hidden."""
+    system, hadoop_path = _resolve(spark, folder)
+    if not system.exists(hadoop_path):
+        return []
+    names = (entry.getPath().getName() for entry in system.listStatus(hadoop_path))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents unless they exist."""
-    system, hadoop_path = resolve(spark, folder)
+    system, hadoop_path = _resolve(spark, folder)
     system.mkdirs(hadoop_path)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make ``folder``, which must not exist yet, and have it removed when the application ends."""
-    system, hadoop_path = resolve(spark, folder)
-    if system.exists(hadoop_path):
-        raise FileExistsError(folder)
-    system.mkdirs(hadoop_path)
-    system.deleteOnExit(hadoop_path)
+class TemporaryFolder:
+    """A new folder with a random name, which lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = join(parent, f"{label}-{uuid.uuid4().hex}")
+        self._system, self._hadoop_path = _resolve(spark, self.path)
+        self._system.mkdirs(self._hadoop_path)
+        self._system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with everything written to it since."""
+        self._system.delete(self._hadoop_path, True)
+        self._system.cancelDeleteOnExit(self._hadoop_path)
