@@ -1,4 +1,4 @@
-"""Searching sorted arrays, and an array as a barrier against repeated work."""
+"""Searching sorted arrays, and one-element arrays as a guard against repeated work."""
 
 from __future__ import annotations
 
@@ -8,18 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def count_leading(array: Column, max_size: int, holds: Callable[[Column], Column]) -> Column:
-    """The number of elements for which ``holds`` is true, found by binary search.
-
-    Those elements must all come first, as the ones below some value do in a sorted array.
-    """
-    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
-
-    def advance(count: Column, step: Column) -> Column:
-        further = count + step
-        return F.when(holds(F.try_element_at(array, further)), further).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def computed_once(value: Column) -> Column:
@@ -28,3 +19,18 @@ def computed_once(value: Column) -> Column:
     For a costly parse with many users, that would repeat the parse for each of them.
     """
     return F.explode(F.array(value))
+
+
+def count_below(array: Column, max_size: int, value: Column, or_equal: bool = False) -> Column:
+    """How many elements of a sorted array lie below ``value``, by binary search; 0 for null."""
+    steps = F.lit([1 << bit for bit in reversed(range(max_size.bit_length()))])
+
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            element = F.try_element_at(array, count + step)
+            is_passed = element <= wanted if or_equal else element < wanted
+            return F.when(is_passed, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(value, search)

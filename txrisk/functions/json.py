@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
+from txrisk.functions.arrays import let
+
 NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 END_MARK = "_txrisk_end_of_text"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -30,7 +32,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
         is_object = (F.size(parsed) == 2) & body.isNotNull() & mark.isNotNull()
         return F.when(is_object, F.array(*(body[name] for name in names)))
 
-    return F.transform(F.array(F.from_json(listed, f"array<struct<{fields}>>", STRICT)), pick)[0]
+    return let(F.from_json(listed, f"array<struct<{fields}>>", STRICT), pick)
 
 
 def finite(number: Column) -> Column:

@@ -38,10 +38,10 @@ def distance_from_mean(amount: str, total: str, count: str) -> Column:
     return ratio(F.expr(f"double({amount} * {count} - {total})"), count)
 
 
-def z_score(amount: str, total: str, count: str, deviation: str) -> Column:
-    """How many standard deviations ``amount`` lies above the mean; 0 if amounts never differ."""
-    score = distance_from_mean(amount, total, count) / (F.col(deviation) + Z_SCORE_GUARD)
-    return F.when(F.col(deviation) > 0, score).otherwise(0.0)
+def z_score(distance: Column, deviation: str) -> Column:
+    """A ``distance`` from the mean in standard deviations; 0 if amounts never differ."""
+    spread = F.col(deviation)
+    return F.when(spread > 0, distance / (spread + Z_SCORE_GUARD)).otherwise(0.0)
 
 
 def kolmogorov_tail(distance: Column) -> Column:

@@ -26,6 +26,7 @@ from txrisk.models.scorer import DEFAULT_VERSION, require_features
 from txrisk.models.split import SEED, stratified_split
 from txrisk.runtime import checkpoint, task_count
 from txrisk.schemas import LABEL, MODEL_FEATURES
+from txrisk.session import hand_over, iteration_session
 from txrisk.sources import filesystem
 
 COLUMNS = {"labelCol": "label", "weightCol": "weight"}
@@ -56,7 +57,10 @@ class TrainingSet:
         vectors = assembler.transform(
             numbers.repartition(partitions, "transaction_id").sortWithinPartitions("transaction_id")
         ).selectExpr("transaction_id", LABEL, f"double({LABEL}) AS label", "features")
-        return cls(checkpoint(vectors), assembler, sizes[True], sizes[False])
+        # A fitted model refers to its session, which Spark 4.1 can no longer send to executors
+        # once it has observed any metrics. So fitting gets a session of its own.
+        session = iteration_session(labelled.sparkSession, partitions)
+        return cls(hand_over(checkpoint(vectors), session), assembler, sizes[True], sizes[False])
 
     @property
     def size(self) -> int:
@@ -171,7 +175,7 @@ class ForestRecipe(Recipe):
 
     def _stages(self, training: TrainingSet) -> list[Transformer]:
         rows = training.weighted(training.size / 2)
-        return [RandomForestClassifier(**COLUMNS, **self.settings).fit(rows)]
+        return [RandomForestClassifier(cacheNodeIds=True, **COLUMNS, **self.settings).fit(rows)]
 
 
 @dataclass(frozen=True)

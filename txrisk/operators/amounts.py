@@ -8,13 +8,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.functions.numbers import money_sum, z_score
+from txrisk.functions.numbers import distance_from_mean, money_sum, z_score
 from txrisk.operators.ordered import OrderedGroups, count_all, count_before
 from txrisk.operators.quantiles import money_quantile
+from txrisk.schemas import ACCOUNT_PROFILES, MODEL_FEATURES, MONEY
 
 HIGH_VALUE_SHARE = Decimal("0.95")
 ROUND_AMOUNT = 1000
 AMOUNT_ORDER = ["amount_usd", "transaction_id"]
+PROFILE_FEATURES = {name: f"from_{name}" for name in ACCOUNT_PROFILES if name != "from_account"}
 
 
 def high_value_threshold(transfers: DataFrame) -> Decimal | None:
@@ -35,21 +37,33 @@ def high_value_summary(transfers: DataFrame) -> DataFrame:
 
 def amount_flags(threshold: Decimal | None) -> dict[str, Column]:
     """Whether an amount is a multiple of 1000, and whether it reaches the high-value threshold."""
-    amount = F.col("amount_usd")
+    is_round = f"bigint(amount_usd) % {ROUND_AMOUNT} = 0 AND amount_usd = bigint(amount_usd)"
     return {
-        "is_round_amount": (amount % ROUND_AMOUNT == 0).cast("int"),
-        "is_high_value": (amount >= (threshold or 0)).cast("int"),
+        "is_round_amount": F.expr(f"int({is_round})"),
+        "is_high_value": (F.col("amount_usd") >= (threshold or 0)).cast("int"),
     }
 
 
-def amount_z_score() -> Column:
-    """The z-score of a transfer that has its sender's profile attached."""
-    return z_score(
-        "amount_usd",
-        "from_account_total_volume",
-        "from_account_total_transactions",
-        "from_account_std_amount",
+def as_sender_features(profiles: DataFrame) -> DataFrame:
+    """Profiles under their feature names and types, with what :func:`amount_z_score` needs.
+
+    The mean is split into whole cents and a remainder. An amount can then be compared with it
+    exactly, without arithmetic on wide decimals for every transfer.
+    """
+    total, count = "account_total_volume", "account_total_transactions"
+    split = profiles.withColumn("mean_in_cents", F.expr(f"CAST({total} / {count} AS {MONEY})"))
+    split = split.withColumn("mean_rounding", distance_from_mean("mean_in_cents", total, count))
+    features = (
+        f"CAST({name} AS {MODEL_FEATURES[feature]}) AS {feature}"
+        for name, feature in PROFILE_FEATURES.items()
     )
+    return split.selectExpr("*", *features).drop(*PROFILE_FEATURES)
+
+
+def amount_z_score() -> Column:
+    """The z-score of a transfer that has the row of :func:`as_sender_features` attached."""
+    distance = F.expr("double(amount_usd - mean_in_cents) + mean_rounding")
+    return z_score(distance, "from_account_std_amount")
 
 
 def in_amount_order(

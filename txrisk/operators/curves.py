@@ -15,7 +15,6 @@ from txrisk.operators.ordered import (
     sum_all,
     sum_before,
 )
-from txrisk.runtime import checkpoint, measured
 from txrisk.schemas import LABEL, LOGGED_SCORE
 
 VERSION = ("model_version",)
@@ -34,8 +33,7 @@ def _ascending(counts: DataFrame, keys: Sequence[str]) -> OrderedGroups:
     if dict(counts.dtypes)["score"] == LOGGED_SCORE:
         groups = OrderedGroups(counts, keys, ["score"])
     else:
-        counts, found = measured(checkpoint, counts, rows=F.count("*"))
-        groups = OrderedGroups.of(counts, keys, ["score"], found["rows"])
+        groups = OrderedGroups.computed(counts, keys, ["score"])
     return groups.extended(
         all_positives=sum_all("positives"),
         all_negatives=sum_all("negatives"),
@@ -69,7 +67,7 @@ def roc_auc() -> Column:
 def average_precision() -> Column:
     """An aggregate of operating points: the mean precision at which laundering is found.
 
-    Nothing is interpolated, so it differs from Spark ML's trapezoid area. Null without both classes.
+    Unlike Spark ML's trapezoid area it interpolates nothing. It is null without both classes.
     """
     found = "sum(positives * (flagged_positives / (flagged_positives + flagged_negatives)))"
     return F.expr(f"if(sum(negatives) > 0, try_divide({found}, sum(positives)), NULL)")
@@ -95,21 +93,22 @@ def both_curves(points: DataFrame) -> DataFrame:
     first curve and the start of the second.
     """
     is_highest = "lower_scores = all_scores - 1"
+    from_highest = "all_on_roc - lower_on_roc"
     recall = "coalesce(try_divide(flagged_positives, all_positives), 1)"
     precision = "flagged_positives / (flagged_positives + flagged_negatives)"
 
     def pr(exists: str, point_no: str, threshold: str, x: str, y: str) -> str:
         return f"{exists}, 'pr', all_scores + 1, {point_no}, {threshold}, {x}, {y}, NULL, NULL"
 
-    def roc(exists: str, point_no: str, threshold: str, wrong: str, right: str) -> str:
-        rates = f"try_divide({wrong}, all_negatives), try_divide({right}, all_positives)"
-        return f"{exists}, 'roc', all_on_roc + 1, {point_no}, {threshold}, {rates}, {wrong}, {right}"
+    def roc(exists: str, point_no: str, threshold: str, fp: str, tp: str) -> str:
+        rates = f"try_divide({fp}, all_negatives), try_divide({tp}, all_positives)"
+        return f"{exists}, 'roc', all_on_roc + 1, {point_no}, {threshold}, {rates}, {fp}, {tp}"
 
     rows = [
         pr("true", "lower_scores", "score", recall, precision),
         pr(is_highest, "all_scores", "NULL", "0D", "1D"),
         roc(is_highest, "0L", "NULL", "0L", "0L"),
-        roc("is_on_roc", "all_on_roc - lower_on_roc", "score", "flagged_negatives", "flagged_positives"),
+        roc("is_on_roc", from_highest, "score", "flagged_negatives", "flagged_positives"),
     ]
     names = """is_point, curve_name, curve_length, point_no, threshold, x_value, y_value,
         false_positives, true_positives"""

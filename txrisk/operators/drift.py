@@ -122,8 +122,8 @@ def daily_score_drift(scored: DataFrame, baseline_days: int = 7) -> DataFrame:
 
 def request_drift(trained_on: DataFrame, requested: DataFrame) -> DataFrame:
     """Test the features that callers send against those of the transfers a model was trained on."""
-    baseline = trained_on.withColumn("is_request", F.lit(None).cast("boolean"))
-    counts = value_counts(baseline, REQUEST_FEATURES, "is_request").unionByName(
-        value_counts(requested.withColumn("is_request", F.lit(True)), REQUEST_FEATURES, "is_request")
-    )
+    numbers = [f"double({name}) AS {name}" for name in REQUEST_FEATURES]
+    baseline = trained_on.selectExpr(*numbers, "NULL AS is_request")
+    both = baseline.unionByName(requested.selectExpr(*numbers, "true AS is_request"))
+    counts = value_counts(both, REQUEST_FEATURES, "is_request")
     return ks_tests(counts, "feature_name", "is_request").drop("is_request")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.arrays import count_leading
+from txrisk.functions.arrays import count_below
 from txrisk.operators import amounts, curves
 from txrisk.operators.keyed import join_on
 from txrisk.operators.ordered import OrderedGroups
@@ -58,13 +58,13 @@ def approx_high_value_thresholds(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _quantile_grid(column: str) -> str:
-    """SQL for an aggregate: sorted values that each stand for an equal share of ``column``.
+def _quantile_grid(column: str) -> Column:
+    """The aggregate ``grid``: sorted values that each stand for an equal share of ``column``.
 
     The share at or below any value is off by at most 0.25% for the grid plus 0.1% for the sketch.
     """
     shares = ", ".join(f"{(point + 0.5) / GRID_POINTS}D" for point in range(GRID_POINTS))
-    return f"percentile_approx(double({column}), array({shares}), {GRID_ACCURACY})"
+    return F.expr(f"percentile_approx(double({column}), array({shares}), {GRID_ACCURACY}) AS grid")
 
 
 def approx_amount_percentiles(transfers: DataFrame) -> DataFrame:
@@ -83,15 +83,14 @@ def approx_amount_percentiles(transfers: DataFrame) -> DataFrame:
     if salts is None:
         return ranked(transfers)
     hot = transfers.where(salts > 1)
-    grids = hot.groupBy(*sender).agg(
-        F.count("*").alias("ranked"), F.expr(f"{_quantile_grid('amount_usd')} AS grid")
-    )
+    grids = hot.groupBy(*sender).agg(F.count("*").alias("ranked"), _quantile_grid("amount_usd"))
     amount, grid = F.col("amount_usd").cast("double"), F.col("grid")
-    below = count_leading(grid, GRID_POINTS, lambda point: point < amount)
-    up_to = count_leading(grid, GRID_POINTS, lambda point: point <= amount)
+    below = count_below(grid, GRID_POINTS, amount)
+    up_to = count_below(grid, GRID_POINTS, amount, or_equal=True)
     estimate = F.least(50 * ((below + up_to) / GRID_POINTS + 1 / F.col("ranked")), F.lit(100.0))
-    estimated = join_on(hot, F.broadcast(grids), sender).withColumn(name, estimate)
-    return ranked(transfers.where(salts == 1)).unionByName(estimated.drop("ranked", "grid"))
+    placed = join_on(hot, F.broadcast(grids), sender)
+    estimated = placed.select(*transfers.columns, estimate.alias(name))
+    return ranked(transfers.where(salts == 1)).unionByName(estimated)
 
 
 def score_summary(counts: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
@@ -127,7 +126,7 @@ def approx_recent_drift(gold: DataFrame, features: Sequence[str], days: int = 7)
     grids = (
         numbers.unpivot("is_current", None, "feature_name", "value")
         .groupBy("feature_name", "is_current")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), F.expr(f"{_quantile_grid('value')} AS grid"))
+        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), _quantile_grid("value"))
     )
     lead = F.sum(F.expr("if(is_current, 1, -1)")).over(
         Window.partitionBy("feature_name").orderBy("value")

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from txrisk.errors import InvalidInputError
 from txrisk.functions.calendar import temporal_features
 from txrisk.operators import amounts
-from txrisk.operators.graph import transfer_edges
-from txrisk.operators.ordered import with_serial
+from txrisk.operators.graph import HAS_BOTH_ACCOUNTS, account_pairs, transfer_edges
+from txrisk.operators.keyed import join_on
+from txrisk.operators.ordered import OrderedGroups, with_serial
 from txrisk.operators.pagerank import pagerank
-from txrisk.operators.profiles import account_profiles
+from txrisk.operators.profiles import sender_totals, with_statistics
 from txrisk.operators.skew import Lookup
 from txrisk.operators.velocity import in_time_order, with_velocity
-from txrisk.runtime import concurrently, stage
+from txrisk.runtime import concurrently, counted_checkpoint, stage
 from txrisk.schemas import ACCOUNT_PROFILES, LABEL, MODEL_FEATURES, VELOCITY_FEATURES
 
-PROFILE_FEATURES = {name: f"from_{name}" for name in ACCOUNT_PROFILES if name != "from_account"}
 RANK_FEATURES = ["from_pagerank", "to_pagerank", "from_out_degree", "to_in_degree"]
 SIGNALS = [
     "is_unusual_hour",
@@ -43,11 +43,6 @@ def pagerank_ratio() -> Column:
     return F.col("from_pagerank") / (F.col("to_pagerank") + RANK_RATIO_GUARD)
 
 
-def signal_count() -> Column:
-    """How many of the six warning flags a transfer raises."""
-    return F.expr(" + ".join(f"int({name})" for name in SIGNALS))
-
-
 def rank_lookups(ranks: DataFrame, size: int) -> tuple[Lookup, Lookup]:
     """A rank table of ``size`` bytes as the features of senders and as those of receivers."""
 
@@ -74,34 +69,54 @@ def with_row_features(rows: DataFrame, high_value_threshold: Decimal | None) ->
 
     An account without a profile or a rank gets zeros.
     """
-    filled = rows.fillna(0, [*PROFILE_FEATURES.values(), *RANK_FEATURES])
-    own = {
-        **temporal_features(),
-        **amounts.amount_flags(high_value_threshold),
-        "amount_z_score": amounts.amount_z_score(),
-        "pagerank_ratio": pagerank_ratio(),
-    }
-    return in_model_types(filled.withColumns(own).withColumn("suspicious_signal_count", signal_count()))
+    filled = rows.fillna(0, [*amounts.PROFILE_FEATURES.values(), *RANK_FEATURES])
+    relative = {"amount_z_score": amounts.amount_z_score(), "pagerank_ratio": pagerank_ratio()}
+    return _with_signals(filled.withColumns(relative), high_value_threshold)
 
 
 def gold_features(transfers: DataFrame) -> DataFrame:
     """A stored silver table with all 33 model features.
 
-    The table-wide statistics are computed side by side. The rows are shuffled for the windows
-    while they are narrow, once unless a sender is hot, and widened afterwards.
+    The table-wide statistics are computed side by side before any row is shuffled.
     """
-    (sender_ranks, receiver_ranks), profiles, threshold, by_time, by_amount = concurrently(
+    (senders, receivers), threshold, by_time, by_amount = concurrently(
         transfers.sparkSession,
-        lambda: _ranks(transfers),
-        lambda: _profiles(transfers),
+        lambda: _account_lookups(transfers),
         lambda: amounts.high_value_threshold(transfers),
         lambda: in_time_order(transfers),
         lambda: amounts.in_amount_order(transfers),
     )
-    rows = amounts.with_amount_percentile(by_amount, with_velocity(by_time))
-    for accounts in (receiver_ranks, profiles.widened(sender_ranks)):
-        rows = accounts.attach(rows, "transaction_id", basis=transfers)
-    return with_row_features(rows, threshold)
+    rows = _with_sender_features(transfers, senders, by_time, by_amount)
+    return with_row_features(receivers.attach(rows, "transaction_id", basis=transfers), threshold)
+
+
+def _account_lookups(transfers: DataFrame) -> tuple[Lookup, Lookup]:
+    """The features of senders and of receivers. Profiles and graph share one grouping by pair."""
+    pairs, pair_count = counted_checkpoint(account_pairs(transfers).drop("transactions"))
+    ranking, profiles = concurrently(
+        transfers.sparkSession,
+        lambda: pagerank(pairs.where(HAS_BOTH_ACCOUNTS), pair_count),
+        lambda: _profiles(transfers, pairs),
+    )
+    sender_ranks, receiver_ranks = rank_lookups(ranking.accounts, ranking.size)
+    return profiles.widened(sender_ranks), receiver_ranks
+
+
+def _with_sender_features(
+    transfers: DataFrame, senders: Lookup, by_time: OrderedGroups, by_amount: OrderedGroups
+) -> DataFrame:
+    """Attach each sender's row and compute both of its windows.
+
+    For ordinary senders one shuffle serves all three. Only the rows of hot senders, whose number
+    is bounded, are sliced once by time and once by amount.
+    """
+    is_hot = by_time.is_cut() | by_amount.is_cut() | F.col("from_account").isNull()
+    ordinary = with_velocity(by_time.uncut(), transfers.where(~is_hot))
+    ordinary = amounts.with_amount_percentile(by_amount.uncut(), ordinary)
+    hot = amounts.with_amount_percentile(by_amount, with_velocity(by_time, transfers.where(is_hot)))
+    return ordinary.join(senders.join_side(), "from_account", "left").unionByName(
+        join_on(hot, F.broadcast(senders.rows.where(is_hot)), senders.keys)
+    )
 
 
 def amount_features(transfers: DataFrame) -> DataFrame:
@@ -120,8 +135,8 @@ def amount_features(transfers: DataFrame) -> DataFrame:
 
 def network_features(transfers: DataFrame) -> DataFrame:
     """Transfers with the rank and weighted degree of both accounts, 0 outside the graph."""
-    rows = transfers
-    for accounts in _ranks(transfers):
+    rows, ranking = transfers, pagerank(transfer_edges(transfers))
+    for accounts in rank_lookups(ranking.accounts, ranking.size):
         rows = accounts.attach(rows, "transaction_id", basis=transfers)
     return rows.fillna(0, RANK_FEATURES).withColumn("pagerank_ratio", pagerank_ratio())
 
@@ -133,9 +148,7 @@ def signal_features(transfers: DataFrame) -> DataFrame:
         lambda: amounts.high_value_threshold(transfers),
         lambda: in_time_order(transfers),
     )
-    own = {**temporal_features(), **amounts.amount_flags(threshold)}
-    flagged = with_velocity(by_time).withColumns(own)
-    return in_model_types(flagged.withColumn("suspicious_signal_count", signal_count()))
+    return _with_signals(with_velocity(by_time), threshold)
 
 
 def paged_features(transfers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -185,11 +198,12 @@ def describe_features(training: DataFrame) -> DataFrame:
     return long.select("feature_name", *counts, "summary.*")
 
 
-def _profiles(transfers: DataFrame) -> Lookup:
-    profiles = account_profiles(transfers).withColumnsRenamed(PROFILE_FEATURES)
-    return Lookup.computed(profiles, ["from_account"])
+def _with_signals(rows: DataFrame, high_value_threshold: Decimal | None) -> DataFrame:
+    flagged = rows.withColumns(temporal_features() | amounts.amount_flags(high_value_threshold))
+    count = F.expr(" + ".join(f"int({name})" for name in SIGNALS))
+    return in_model_types(flagged.withColumn("suspicious_signal_count", count))
 
 
-def _ranks(transfers: DataFrame) -> tuple[Lookup, Lookup]:
-    ranking = pagerank(transfer_edges(transfers))
-    return rank_lookups(ranking.accounts, ranking.size)
+def _profiles(transfers: DataFrame, pairs: DataFrame | None = None) -> Lookup:
+    profiles = with_statistics(sender_totals(transfers, pairs)).selectExpr(*ACCOUNT_PROFILES)
+    return Lookup.computed(amounts.as_sender_features(profiles), ["from_account"])

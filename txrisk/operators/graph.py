@@ -10,13 +10,14 @@ from txrisk.functions.numbers import money_sum
 HAS_BOTH_ACCOUNTS = "from_account IS NOT NULL AND to_account IS NOT NULL"
 
 
+def account_pairs(transfers: DataFrame) -> DataFrame:
+    """The dollars and transfers between each sender and receiver, unknown ones included."""
+    return add_edges(transfers.selectExpr("*", "amount_usd AS total_amount", "1 AS transactions"))
+
+
 def transfer_edges(transfers: DataFrame) -> DataFrame:
     """One edge per known sender and receiver. Self-transfers and edges of 0.00 are kept."""
-    return add_edges(
-        transfers.where(HAS_BOTH_ACCOUNTS).selectExpr(
-            "from_account", "to_account", "amount_usd AS total_amount", "1 AS transactions"
-        )
-    )
+    return account_pairs(transfers).where(HAS_BOTH_ACCOUNTS)
 
 
 def add_edges(edges: DataFrame) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from txrisk.functions.arrays import count_leading
+from txrisk.functions.arrays import count_below
 from txrisk.operators.keyed import join_on
 from txrisk.operators.skew import hash_among, key_hash, slice_sample
+from txrisk.runtime import counted_checkpoint
 
 GROUP = "_group"
 SLICE = "_slice"
@@ -120,6 +121,12 @@ class OrderedGroups:
         cuts = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
         return cls(rows, keys, order, Cuts(cuts, len(found), sorted({row[GROUP] for row in found})))
 
+    @classmethod
+    def computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Like :meth:`of`, for rows that are costly to compute and are checkpointed first."""
+        saved, total_rows = counted_checkpoint(rows)
+        return cls.of(saved, keys, order, total_rows)
+
     def accumulate(self, onto: DataFrame | None = None, **measures: Measure) -> DataFrame:
         """The rows with a column for each of ``measures``. They are shuffled once.
 
@@ -132,6 +139,14 @@ class OrderedGroups:
         """Add ``measures`` for further ones to build on, without a second shuffle of all rows."""
         return replace(self, rows=self._measure(self.rows, measures))
 
+    def is_cut(self) -> Column:
+        """Whether a row's group is cut; never null. There are no more such groups than cuts."""
+        return hash_among(self.keys, self.cuts.groups) if self.cuts else F.lit(False)
+
+    def uncut(self) -> OrderedGroups:
+        """The same order without cuts, for rows that exclude the groups that are cut."""
+        return replace(self, cuts=None)
+
     def _measure(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         slices = [SLICE] if self.cuts else []
         result = self._sliced(rows) if self.cuts else rows
@@ -153,15 +168,12 @@ class OrderedGroups:
             )
         return result
 
-    def _is_cut(self) -> Column:
-        return hash_among(self.keys, self.cuts.groups)
-
     def _sliced(self, rows: DataFrame) -> DataFrame:
         if SLICE in rows.columns:
             return rows
         position = F.struct(F.expr(f"{key_hash(self.keys)} AS {GROUP}"), *self.order)
-        passed = count_leading(self.cuts.positions, self.cuts.count, lambda cut: cut < position)
-        return rows.withColumn(SLICE, F.when(self._is_cut(), passed).otherwise(0))
+        passed = count_below(self.cuts.positions, self.cuts.count, position)
+        return rows.withColumn(SLICE, F.when(self.is_cut(), passed).otherwise(0))
 
     def _carried(self, per: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """What each slice inherits from the others.
@@ -169,7 +181,7 @@ class OrderedGroups:
         Only runs of equal ``per`` values that a cut passes through inherit anything, so there
         are at most two rows for each cut.
         """
-        split = self._sliced(self.rows.where(self._is_cut()))
+        split = self._sliced(self.rows.where(self.is_cut()))
         if per:
             cuts = self.rows.sparkSession.range(1).select(F.inline(self.cuts.positions))
             grouped = split.withColumn(GROUP, F.expr(key_hash(self.keys)))

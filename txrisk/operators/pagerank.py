@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from txrisk.errors import NotConvergedError
 from txrisk.operators.graph import node_degrees
 from txrisk.operators.skew import Salting, total_bytes
-from txrisk.runtime import cached, checkpoint, measured, task_count
+from txrisk.runtime import (
+    cached,
+    checkpoint,
+    concurrently,
+    counted_checkpoint,
+    measured,
+    task_count,
+)
 from txrisk.schemas import ACCOUNT_RANKS
 from txrisk.session import hand_over, iteration_session
 
@@ -42,7 +49,12 @@ class Ranking:
 
 @dataclass(frozen=True)
 class _Graph:
-    """A graph laid out for iteration."""
+    """A graph laid out for iteration.
+
+    A link carries a ``share`` of its sender's rank. Each account also has a link to itself that
+    carries nothing and alone has ``is_dangling`` set. It keeps the account in every result and
+    brings its previous rank along, which saves a join.
+    """
 
     nodes: DataFrame
     links: DataFrame
@@ -51,66 +63,80 @@ class _Graph:
     dangling: int
     size: int
 
-    def with_received(self, ranks: DataFrame, onto: DataFrame) -> DataFrame:
-        """Add to ``onto`` the damped rank that each account gets from the holders of ``ranks``."""
-        offers = ranks.where("out_weight > 0").selectExpr(
-            "account_id AS from_account", f"{DAMPING}D * pagerank / out_weight AS per_dollar"
-        )
-        received = (
-            self.links.join(self.salting.repeat(offers).hint("shuffle_hash"), self.salting.join_keys)
-            .groupBy(F.expr("to_account AS account_id"))
-            .agg(F.expr("sum(per_dollar * weight) AS received"))
+    def step(self, ranks: DataFrame, base: float) -> DataFrame:
+        """Each account's ``previous`` rank, and as its next one ``base`` plus what it receives."""
+        offers = self.salting.repeat(ranks.selectExpr("account_id AS from_account", "pagerank"))
+        return (
+            self.links.join(offers.hint("shuffle_hash"), self.salting.join_keys)
+            .groupBy("account_id")
+            .agg(
+                F.expr(f"{base}D + {DAMPING}D * sum(pagerank * share) AS pagerank"),
+                F.expr("max(if(is_dangling IS NULL, NULL, pagerank)) AS previous"),
+                F.expr("max(is_dangling) AS is_dangling"),
+            )
         )
-        return onto.join(received.hint("shuffle_hash"), "account_id", "left").fillna(0, "received")
 
 
 @contextmanager
-def _laid_out(edges: DataFrame) -> Iterator[_Graph]:
+def _laid_out(edges: DataFrame, saved_rows: int | None = None) -> Iterator[_Graph]:
     spark = edges.sparkSession
-    edges, counted = measured(checkpoint, edges.drop("transactions"), edges=F.count("*"))
-    edges = hand_over(edges, iteration_session(spark, task_count(spark, counted["edges"])))
+    if saved_rows is None:
+        edges, saved_rows = counted_checkpoint(edges.drop("transactions"))
+    edges = hand_over(edges, iteration_session(spark, task_count(spark, saved_rows)))
 
     weights = (f"double({name}) AS {name}" for name in ["in_degree", "out_degree", "out_weight"])
-    nodes = node_degrees(edges).selectExpr("account_id", *weights)
-    nodes, found = measured(
-        checkpoint,
-        nodes,
-        accounts=F.count("*"),
-        dangling=F.expr("count_if(out_weight = 0)"),
-        size=total_bytes(nodes),
+    degrees = node_degrees(edges).selectExpr("account_id", *weights)
+    measures = {
+        "accounts": F.count("*"),
+        "dangling": F.expr("count_if(out_weight = 0)"),
+        "size": total_bytes(degrees),
+    }
+    (nodes, found), salting = concurrently(
+        spark,
+        lambda: measured(checkpoint, degrees, **measures),
+        lambda: Salting.of(edges, ["from_account"], saved_rows),
     )
-    salting = Salting.of(edges, ["from_account"], counted["edges"])
-    links = edges.where("total_amount > 0").selectExpr(
-        "from_account", "to_account", "double(total_amount) AS weight"
+
+    paid = edges.where("total_amount > 0").withColumnRenamed("to_account", "account_id")
+    own = nodes.selectExpr("account_id AS from_account", "account_id", "0 AS total_amount")
+    senders = salting.repeat(nodes.selectExpr("account_id AS from_account", "out_weight"))
+    links = (
+        salting.spread(paid.unionByName(own), "account_id")
+        .join(senders.hint("shuffle_hash"), salting.join_keys)
+        .selectExpr(
+            *salting.join_keys,
+            "account_id",
+            "if(total_amount > 0, total_amount / out_weight, 0) AS share",
+            "if(total_amount > 0, NULL, out_weight = 0) AS is_dangling",
+        )
     )
-    with cached(salting.spread(links, "to_account").repartition(*salting.join_keys)) as links:
+    with cached(checkpoint(links)) as links:
         yield _Graph(nodes, links, salting, **found)
 
 
-def pagerank(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> Ranking:
+def pagerank(
+    edges: DataFrame, saved_rows: int | None = None, max_iterations: int = MAX_ITERATIONS
+) -> Ranking:
     """Iterate from equal ranks until they change by less than 1e-6 per account in all.
 
     The rank of dangling accounts is spread evenly. These are the ranks that the models know. The
     stop rule loosens as the graph grows; :func:`converged_pagerank` has one that does not.
+    ``edges`` are checkpointed first, unless ``saved_rows`` says that they are and about how many.
     """
-    with _laid_out(edges) as graph:
+    measures = {
+        "change": F.expr("coalesce(sum(abs(pagerank - previous)), 0)"),
+        "dangling_rank": F.expr("sum(if(is_dangling, pagerank, 0))"),
+    }
+    with _laid_out(edges, saved_rows) as graph:
         accounts = max(graph.accounts, 1)
         ranks = graph.nodes.withColumn("pagerank", F.lit(1 / accounts))
         dangling_rank = graph.dangling / accounts
         for iteration in range(1, max_iterations + 1):
             base = (1 - DAMPING + DAMPING * dangling_rank) / accounts
-            following = graph.with_received(ranks, onto=ranks).selectExpr(
-                *graph.nodes.columns, "pagerank AS previous", f"{base}D + received AS pagerank"
-            )
-            ranks, found = measured(
-                checkpoint,
-                following,
-                change=F.expr("coalesce(sum(abs(pagerank - previous)), 0)"),
-                dangling_rank=F.expr("sum(if(out_weight = 0, pagerank, 0))"),
-            )
+            ranks, found = measured(checkpoint, graph.step(ranks, base), **measures)
             if found["change"] < accounts * CHANGE_PER_ACCOUNT:
-                result = hand_over(ranks.selectExpr(*ACCOUNT_RANKS), edges.sparkSession)
-                return Ranking(result, graph.size, iteration)
+                ranked = ranks.join(graph.nodes, "account_id").selectExpr(*ACCOUNT_RANKS)
+                return Ranking(hand_over(ranked, edges.sparkSession), graph.size, iteration)
             dangling_rank = found["dangling_rank"]
     raise NotConvergedError(f"PageRank did not settle within {max_iterations} iterations.")
 
@@ -124,26 +150,25 @@ def converged_pagerank(
     ``x = 1 + received(x)``, whose solution is PageRank up to a factor. That needs no total of the
     dangling rank, so several steps run as one Spark job.
     """
+    measures = {
+        "change": F.expr("coalesce(max(abs(pagerank / previous - 1)), 0)"),
+        "total": F.sum("pagerank"),
+    }
     with _laid_out(edges) as graph:
-        nodes, ranks = _warm_start(graph, hand_over(earlier, graph.nodes.sparkSession))
-        step = [*nodes.columns, "1 + received AS pagerank"]
+        ranks = start = _warm_start(graph, earlier)
         for _ in range(MAX_CHECKPOINTS):
-            for _ in range(STEPS_PER_CHECKPOINT - 1):
-                ranks = graph.with_received(ranks, onto=nodes).selectExpr(*step)
-            ranks, found = measured(
-                checkpoint,
-                graph.with_received(ranks, onto=ranks).selectExpr("pagerank AS previous", *step),
-                change=F.expr("coalesce(max(abs(pagerank / previous - 1)), 0)"),
-                total=F.sum("pagerank"),
-            )
+            for _ in range(STEPS_PER_CHECKPOINT):
+                ranks = graph.step(ranks, base=1.0)
+            ranks, found = measured(checkpoint, ranks, **measures)
             if found["change"] <= _settled_change(graph.accounts, relative_error):
-                ranks = ranks.withColumn("pagerank", F.col("pagerank") / found["total"])
-                return hand_over(ranks.selectExpr(*ACCOUNT_RANKS, "is_new"), edges.sparkSession)
+                scaled = ranks.withColumn("pagerank", F.col("pagerank") / found["total"])
+                ranked = scaled.join(start.drop("pagerank"), "account_id")
+                return hand_over(ranked.selectExpr(*ACCOUNT_RANKS, "is_new"), edges.sparkSession)
     raise NotConvergedError(f"PageRank did not come within {relative_error} of its fixed point.")
 
 
-def _warm_start(graph: _Graph, earlier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The nodes marked as new or not, and their earlier ranks on the scale of ``x``."""
+def _warm_start(graph: _Graph, earlier: DataFrame) -> DataFrame:
+    """The nodes with their earlier ranks on the scale of ``x``, and marked as new without one."""
     known = graph.nodes.join(earlier.select("account_id", "pagerank"), "account_id", "left")
     known, found = measured(
         checkpoint,
@@ -151,8 +176,7 @@ def _warm_start(graph: _Graph, earlier: DataFrame) -> tuple[DataFrame, DataFrame
         dangling_rank=F.expr("coalesce(sum(if(out_weight = 0, pagerank, 0)), 0)"),
     )
     scale = graph.accounts / (1 - DAMPING + DAMPING * found["dangling_rank"])
-    start = F.greatest(F.col("pagerank") * scale, F.lit(1.0))
-    return known.drop("pagerank"), known.withColumn("pagerank", start)
+    return known.withColumn("pagerank", F.greatest(F.col("pagerank") * scale, F.lit(1.0)))
 
 
 def _settled_change(accounts: int, relative_error: float) -> float:

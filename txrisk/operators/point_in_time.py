@@ -57,6 +57,6 @@ def with_prior_features(transfers: DataFrame) -> DataFrame:
         "prior_cross_border_pct": percentage("cross_border", count),
         "prior_unusual_hour_pct": percentage("unusual_hour", count),
     }
-    score = z_score("amount_usd", "prior_volume", count, "prior_std_amount")
+    score = z_score(distance, "prior_std_amount")
     rows = with_velocity(timeline).withColumns(statistics).withColumn("prior_z_score", score)
     return rows.selectExpr(*transfers.columns, *PRIOR_FEATURES, *VELOCITY_FEATURES)

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.calendar import clock_hour, is_unusual_hour
 from txrisk.functions.numbers import money_sum, percentage
-from txrisk.operators.keyed import top_rows
+from txrisk.operators.keyed import join_on, top_rows
 from txrisk.schemas import ACCOUNT_PROFILES, LAST_INCREMENT
 
 COUNT = "account_total_transactions"
 MEAN = f"double(account_total_volume) / {COUNT}"
 
 
-def sender_totals(transfers: DataFrame) -> DataFrame:
-    """The sums from which :func:`with_statistics` derives each sender's profile."""
-    return transfers.groupBy("from_account").agg(
+def sender_totals(transfers: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The sums from which :func:`with_statistics` derives each sender's profile.
+
+    Where distinct sender-receiver ``pairs`` are at hand, the counterparties are counted from them,
+    which spares the largest shuffle.
+    """
+    totals = transfers.groupBy("from_account").agg(
         F.count("*").alias(COUNT),
         money_sum("amount_usd").alias("account_total_volume"),
         F.min("amount_usd").alias("account_min_amount"),
@@ -31,6 +35,11 @@ def sender_totals(transfers: DataFrame) -> DataFrame:
         F.count_if(is_unusual_hour()).alias("unusual_hour_transactions"),
         F.max(clock_hour()).alias("last_hour"),
     )
+    if pairs is None:
+        return totals
+    contacts = pairs.groupBy("from_account").agg(F.count("to_account").alias("contacts"))
+    counted = join_on(totals, contacts, ["from_account"])
+    return counted.withColumn("unique_counterparties", F.zeroifnull("contacts")).drop("contacts")
 
 
 def with_statistics(totals: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ ORPHAN_REASONS = ["missing_id", "unknown_id"]
 
 def current_scores(log: DataFrame) -> DataFrame:
     """The last usable score that each model version gave each transfer."""
-    return last_per_key(log.dropna(subset=SCORE_KEY).where(IS_PROBABILITY), SCORE_KEY, "prediction_id")
+    usable = log.dropna(subset=SCORE_KEY).where(IS_PROBABILITY)
+    return last_per_key(usable, SCORE_KEY, "prediction_id")
 
 
 def scored_transfers(log: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def labelled_scores(log: DataFrame, transfers: DataFrame) -> DataFrame:
 
 def with_rejection(log: DataFrame, transfers: DataFrame) -> DataFrame:
     """Every log row with the first ``reason`` why it cannot be used, null if there is none."""
-    known = Lookup.stored(transfers.selectExpr("transaction_id", "true AS known"), ["transaction_id"])
+    ids = transfers.selectExpr("transaction_id", "true AS known")
+    known = Lookup.stored(ids, ["transaction_id"])
     reason = f"""CASE
         WHEN transaction_id IS NULL THEN 'missing_id'
         WHEN known IS NULL THEN 'unknown_id'
@@ -51,7 +53,8 @@ def orphans(log: DataFrame, transfers: DataFrame) -> DataFrame:
 
 def risk_bands(scored: DataFrame) -> DataFrame:
     """Transfers, money and known laundering in each risk band of each model version."""
-    bands = scored.groupBy("model_version", risk_level("fraud_probability").alias("risk_level")).agg(
+    band = risk_level("fraud_probability").alias("risk_level")
+    bands = scored.groupBy("model_version", band).agg(
         F.count("*").alias("transactions"),
         money_sum("amount_usd").alias("volume_usd"),
         F.count_if(F.col("fraud_probability") >= DEFAULT_THRESHOLD).alias("alerts"),

@@ -140,9 +140,13 @@ class Lookup:
         return cls(small_frame(spark, rows, columns), keys, size)
 
     def widened(self, other: Lookup) -> Lookup:
-        """Add the columns of a lookup with the same keys, so that facts are joined only once."""
-        added = F.broadcast(other.rows) if other._fits_broadcast() else other.rows
-        return Lookup(join_on(self.rows, added, self.keys), self.keys, self.size + other.size)
+        """Add the columns of a lookup with no further keys, so that facts are joined only once."""
+        rows = join_on(self.rows, other.join_side(), self.keys)
+        return Lookup(rows, self.keys, self.size + other.size)
+
+    def join_side(self) -> DataFrame:
+        """The rows, to be broadcast if they are few enough, for facts that have no hot key."""
+        return F.broadcast(self.rows) if self._fits_broadcast() else self.rows
 
     def attach(
         self, facts: DataFrame, row_id: str, how: str = "left", basis: DataFrame | None = None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from txrisk.functions.calendar import clock_hour
 from txrisk.operators.ordered import OrderedGroups, count_before, max_before
 from txrisk.operators.skew import Lookup
-from txrisk.runtime import checkpoint, concurrently, measured
+from txrisk.runtime import concurrently
 
 # Stands for the gap before a sender's first transfer.
 NO_PREVIOUS_HOURS = 999
@@ -71,8 +71,7 @@ def velocity_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     rows = revisited.unionByName(stand_ins, allowMissingColumns=True).unionByName(
         new.select("from_account", *TIME_ORDER, *identity), allowMissingColumns=True
     )
-    rows, found = measured(checkpoint, rows, rows=F.count("*"))
-    timeline = OrderedGroups.of(rows, ["from_account"], [*TIME_ORDER, *identity], found["rows"])
+    timeline = OrderedGroups.computed(rows, ["from_account"], [*TIME_ORDER, *identity])
     is_same = "hours_since_last_txn <=> stored_gap AND txns_same_day <=> stored_count"
     changed = with_velocity(timeline).where(f"row_id IS NOT NULL AND NOT ({is_same})")
     return changed.drop("stored_gap", "stored_count")

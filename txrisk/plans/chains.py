@@ -46,9 +46,8 @@ def files_to_predictions(
         return _row_counts(ingest.load_transactions(warehouse, transactions_folder))
 
     def clean_transactions() -> RowCounts:
-        report = silver.build_silver(warehouse, warehouse.raw_transactions.read(), rates)
-        silver.build_accounts(warehouse, warehouse.raw_accounts.read(), warehouse.silver.read())
-        return report.raw_rows, report.invalid_amount_rows + report.error_rows
+        report = silver.rebuild_from_bronze(warehouse, rates)
+        return report.raw_rows, report.failed_rows
 
     def build_features() -> RowCounts:
         return gold.build_gold(warehouse), 0

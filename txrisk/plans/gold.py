@@ -79,11 +79,8 @@ def merge_profiles(warehouse: Warehouse, transfers: DataFrame, load_no: int) ->
     unknown = join_on(pairs, known, list(ACCOUNT_PAIR), "left_anti")
     warehouse.counterparties.replace_partitions(unknown.withColumn("load_no", F.lit(load_no)))
 
-    first_contacts = warehouse.counterparties.read([load_no]).groupBy("from_account").count()
-    totals = join_on(profiles.sender_totals(transfers), first_contacts, ["from_account"])
-    totals = totals.withColumns(
-        {"unique_counterparties": F.zeroifnull("count"), "first_load": F.lit(load_no)}
-    )
+    totals = profiles.sender_totals(transfers, pairs=warehouse.counterparties.read([load_no]))
+    totals = totals.withColumn("first_load", F.lit(load_no))
     warehouse.profiles.add_up(profiles.with_statistics(totals), load_no, profiles.add_profiles)
 
 
@@ -131,3 +128,13 @@ def follow_graph(warehouse: Warehouse, rank: Callable[[Warehouse], None] = build
     if loads := ranked.pending(warehouse.silver.partitions()):
         rank(warehouse)
         ranked.record(loads)
+
+
+def update_features(warehouse: Warehouse) -> None:
+    """Bring profiles, velocity, edges and fixed-point ranks up to date with silver."""
+    concurrently(
+        warehouse.spark,
+        lambda: follow_silver(warehouse, merge_profiles),
+        lambda: follow_silver(warehouse, merge_velocity),
+        lambda: follow_graph(warehouse, refresh_ranks),
+    )

@@ -15,7 +15,6 @@ from itertools import batched, count
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from txrisk.clock import IDS, utc_now
 from txrisk.errors import VerificationError
@@ -35,6 +34,7 @@ log = logging.getLogger(__name__)
 
 # Bounds the rows, one per file, that a pass collects and broadcasts.
 FILES_PER_PASS = 5_000
+PURGE_JOB = "purge_batches"
 FILE_KEY = {"file_name": "string"}
 
 
@@ -150,13 +150,16 @@ class Loader:
             log.info("Loaded %s: %d lines, %d quarantined", run.batch_id, found, run.rows_failed)
 
     def _last_attempts(self, names: Sequence[str]) -> dict[str, Run]:
+        """The latest run of each file, unless its batch has been purged since."""
         events = self._warehouse.run_events
-        if self.job_name not in events.partitions():
+        if self.job_name not in (jobs := events.partitions()):
             return {}
         listed = [{"file_name": name} for name in names]
         wanted = Lookup.of_rows(self._spark, listed, FILE_KEY, list(FILE_KEY))
         own = wanted.attach(events.read([self.job_name]), "event_id", "left_semi")
         latest = last_per_key(own, list(FILE_KEY), "event_id")
+        if PURGE_JOB in jobs:
+            latest = latest.join(events.read([PURGE_JOB]), "batch_id", "left_anti")
         rows = latest.selectExpr(*(field.name for field in fields(Run))).collect()
         return {row.file_name: Run(*row) for row in rows}
 

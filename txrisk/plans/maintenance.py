@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.keyed import join_on
 from txrisk.operators.runs import partial_batches, stored_batches
-from txrisk.plans.audit import Run
-from txrisk.plans.ingest import Loader
+from txrisk.plans.audit import Run, audited
+from txrisk.plans.ingest import PURGE_JOB, Loader
 from txrisk.runtime import checkpoint, small_frame
 from txrisk.sources import landing
 from txrisk.sources.filesystem import safe_name
@@ -21,27 +21,33 @@ from txrisk.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def purge_partial(bronze: Table, events: DataFrame) -> DataFrame:
-    """Delete the batches that failed or unfinished loads left behind, according to ``events``."""
-    return purge(bronze, partial_batches(events))
+def purge_partial(warehouse: Warehouse, events: DataFrame | None = None) -> DataFrame:
+    """Delete the batches that failed or unfinished loads left behind.
+
+    ``events`` is the change log that tells which those are, by default the warehouse's own.
+    """
+    events = warehouse.run_events.read() if events is None else events
+    return purge(warehouse, partial_batches(events))
 
 
-def purge_named(bronze: Table, batch_ids: Iterable[str | None]) -> DataFrame:
+def purge_named(warehouse: Warehouse, batch_ids: Iterable[str | None]) -> DataFrame:
     """Delete the given batches; ``None`` names the rows without a batch."""
     named = [{"batch_id": batch_id} for batch_id in set(batch_ids)]
-    return purge(bronze, small_frame(bronze.spark, named, {"batch_id": "string"}))
+    return purge(warehouse, small_frame(warehouse.spark, named, {"batch_id": "string"}))
 
 
-def purge_all(bronze: Table) -> DataFrame:
+def purge_all(warehouse: Warehouse) -> DataFrame:
     """Delete every batch."""
-    return purge(bronze, bronze.read().select("batch_id").distinct())
+    return purge(warehouse, warehouse.raw_transactions.read().select("batch_id").distinct())
 
 
-def purge(bronze: Table, chosen: DataFrame) -> DataFrame:
-    """Delete the rows of each distinct ``batch_id`` in ``chosen``. No other batch is rewritten.
+def purge(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
+    """Delete the bronze transfers of each distinct ``batch_id`` in ``chosen``.
 
-    Returns every batch that was there, with its rows before and, counted again, after.
+    No other batch is rewritten, and the files of the deleted ones can be loaded again. Returns
+    every batch that was there, with its rows before and, counted again, after.
     """
+    bronze = warehouse.raw_transactions
     marks = chosen.selectExpr("batch_id", "true AS chosen")
     listed = join_on(stored_batches(bronze.read()), marks, ["batch_id"])
     before = checkpoint(
@@ -49,7 +55,9 @@ def purge(bronze: Table, chosen: DataFrame) -> DataFrame:
     )
     sizes = dict(before.where("purged").select("batch_id", "rows_before").collect())
     log.info("Deleting these batches and their rows from %s: %s", bronze.path, sizes)
-    bronze.empty_partitions([safe_name(batch_id) for batch_id in sizes])
+    runs = [Run(batch_id, rows_processed=rows) for batch_id, rows in sizes.items()]
+    with audited(warehouse, PURGE_JOB, *runs):
+        bronze.empty_partitions([safe_name(batch_id) for batch_id in sizes])
     after = join_on(before, stored_batches(bronze.read()), ["batch_id"])
     return after.select(*before.columns, F.zeroifnull("stored_rows").alias("rows_after"))
 

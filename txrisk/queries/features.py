@@ -71,7 +71,7 @@ def temporal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the sender's profile to each transfer and measure how unusual its amount is."""
     own = ["amount_z_score", "amount_percentile", "is_round_amount", "is_high_value"]
-    profile = [name for name in MODEL_FEATURES if name in features.PROFILE_FEATURES.values()]
+    profile = [name for name in MODEL_FEATURES if name in amounts.PROFILE_FEATURES.values()]
     rows = features.amount_features(_transfers(spark, data_dir))
     return rows.selectExpr("transaction_id", *profile, *own)
 

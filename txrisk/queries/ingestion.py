@@ -82,9 +82,9 @@ def bronze_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the batches of failed and unfinished loads from a copy of bronze, and list all."""
-    bronze = Warehouse.temporary(spark).raw_transactions
-    bronze.replace(read_extract(spark, data_dir, "raw_transactions"))
-    return maintenance.purge_partial(bronze, read_extract(spark, data_dir, "run_events"))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.raw_transactions.replace(read_extract(spark, data_dir, "raw_transactions"))
+    return maintenance.purge_partial(warehouse, read_extract(spark, data_dir, "run_events"))
 
 
 def recreate_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:

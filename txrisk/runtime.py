@@ -13,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -95,6 +96,12 @@ def measured(
     return save(frame.observe(observation, *named)), observation.get
 
 
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` of ``frame`` and its number of rows."""
+    saved, found = measured(checkpoint, frame, rows=F.count("*"))
+    return saved, found["rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for a block. Partitions lost with an executor are recomputed."""
