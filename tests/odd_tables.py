@@ -34,7 +34,7 @@ ARROW_TYPES = {
     "decimal(7,6)": pa.decimal128(7, 6),
 }
 
-# The first of these is the hour that New York skips in spring.
+# This lies in the hour that New York skips in spring.
 START = datetime(2024, 3, 10, 2, 30)
 ALL_NINES = Decimal("9999999999999999.99")
 ACCOUNTS = [None, "", "a1", "A1 ", "Ä1", "😀", "it's", 'x,"y"\n', *(f"A{n}" for n in range(25))]
@@ -121,9 +121,10 @@ def transfers(draw: random.Random, count: int = 600) -> list[dict]:
 
 def raw_transfers(draw: random.Random) -> list[dict]:
     """Bronze transfers whose copies disagree, and whose batches mix their ids."""
+    times = [None, *(START + timedelta(hours=9 * step) for step in range(-9, 9))]
     keys = [
         {
-            "txn_timestamp": draw.choice([None, *(START + timedelta(hours=9 * n) for n in range(-9, 9))]),
+            "txn_timestamp": draw.choice(times),
             "from_account": draw.choice([*ACCOUNTS, "HOT", "HOT", "NEW", "R1", "SAME"]),
             "to_account": draw.choice([*ACCOUNTS, "NEWER"]),
             "amount_received": draw.choice([None, _amount(draw), _amount(draw), _amount(draw)]),

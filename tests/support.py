@@ -1,16 +1,24 @@
-"""Building small inputs, and comparing results with plain SQL."""
+"""Building small inputs, stopping jobs midway, and comparing results with plain SQL."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from txrisk.runtime import small_frame
+from txrisk.schemas import PROCESSED_TRANSACTIONS
 from txrisk.sources.extracts import EXTRACTS
+from txrisk.sources.tables import Table
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -68,3 +76,68 @@ def by_key(frame: DataFrame | pa.Table, key: str) -> Mapping:
     keyed = {row[key]: row for row in rows}
     assert len(keyed) == len(rows)
     return keyed
+
+
+def silver_rows(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """Silver transfers with the given column values, numbered from 1 and otherwise all alike."""
+    alike = {
+        "transaction_date": date(2024, 1, 1),
+        "transaction_hour": 12,
+        "from_account": "A",
+        "to_account": "B",
+        "amount_usd": 1,
+        "is_cross_border": False,
+        "currency_mismatch": False,
+    }
+    rows = [
+        {"transaction_id": number, **alike, **dict(zip(columns, values))}
+        for number, values in enumerate(zip(*columns.values(), strict=True), start=1)
+    ]
+    exact = [{**row, "amount_usd": Decimal(row["amount_usd"])} for row in rows]
+    return small_frame(spark, exact, PROCESSED_TRANSACTIONS)
+
+
+def column(frame: DataFrame, name: str, order: str = "transaction_id") -> list:
+    """The values of one column of a small result."""
+    return [row[name] for _, row in sorted(by_key(frame, order).items())]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan that Spark would start ``frame`` with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_of(table: Table) -> set[Path]:
+    """The data files of a table. Spark names every new one differently."""
+    return set(Path(table.path).rglob("*.parquet"))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def killed_after_writing(table: Table) -> Iterator[None]:
+    """Expect the block to die just after its first write to ``table``, and write nothing more."""
+    write, is_dead = DataFrameWriter.parquet, False
+
+    def write_until_dead(writer: DataFrameWriter, path: str) -> None:
+        nonlocal is_dead
+        if not is_dead:
+            write(writer, path)
+            is_dead = is_dead or Path(path).is_relative_to(table.path)
+        if is_dead:
+            raise RuntimeError("killed by the test")
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_until_dead):
+        with pytest.raises(Exception, match="killed by the test"):
+            yield

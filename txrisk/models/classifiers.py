@@ -180,15 +180,23 @@ class ForestRecipe(Recipe):
 
 @dataclass(frozen=True)
 class BoostingRecipe(Recipe):
-    """Boosted trees that stop when the loss on a held-out share of the training rows does."""
+    """Boosted trees that stop when the loss on held-out training rows no longer falls.
+
+    Spark stops at the first tree that does not help, which among the first few is mostly chance.
+    A fit that ends before ``min_trees`` is therefore repeated to wait for that many.
+    """
 
     validation_share: float = 0.2
+    min_trees: int = 25
 
     def _stages(self, training: TrainingSet) -> list[Transformer]:
         weighted = training.weighted(training.negatives)
         rows = stratified_split(weighted, self.validation_share, flag="held_out")
-        classifier = GBTClassifier(validationIndicatorCol="held_out", **COLUMNS, **self.settings)
-        return [classifier.fit(rows)]
+        classifier = GBTClassifier(**COLUMNS, **self.settings)
+        model = classifier.fit(rows, {classifier.validationIndicatorCol: "held_out"})
+        if model.getNumTrees < (trees := min(self.min_trees, classifier.getMaxIter())):
+            model = classifier.fit(rows.where("NOT held_out"), {classifier.maxIter: trees})
+        return [model]
 
 
 LOGISTIC_REGRESSION = LogisticRecipe("logistic_regression", {"maxIter": 1000})

@@ -6,6 +6,7 @@ Every row contributes to its summary, and each function states how far it can be
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,6 @@ from txrisk.operators import amounts, curves
 from txrisk.operators.keyed import join_on
 from txrisk.operators.ordered import OrderedGroups
 from txrisk.operators.skew import Salting
-from txrisk.runtime import checkpoint
 from txrisk.schemas import MONEY
 
 COUNTERPARTY_SKETCH_BITS = 13
@@ -110,15 +110,15 @@ def score_summary(counts: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     ).drop("bin_no")
 
 
-def approx_recent_drift(gold: DataFrame, features: Sequence[str], days: int = 7) -> DataFrame:
-    """The Kolmogorov-Smirnov distance of the last ``days`` from all earlier ones, within 0.007.
+def approx_recent_drift(
+    gold: DataFrame, features: Sequence[str], last_day: date | None, days: int = 7
+) -> DataFrame:
+    """How far the ``days`` up to ``last_day`` are from all earlier ones, for each feature.
 
-    One pass over the rows, without a shuffle of them, leaves a quantile grid for each feature and
-    sample. Counts and means are exact.
+    The Kolmogorov-Smirnov distance is off by at most 0.007; counts and means are exact. It takes
+    one pass over the rows and no shuffle of them, which leaves two quantile grids per feature.
     """
-    last_date = F.date_from_unix_date(
-        F.lit(gold.agg(F.max(F.unix_date("transaction_date"))).first()[0])
-    )
+    last_date = F.lit(last_day).cast("date")
     is_current = F.datediff(last_date, "transaction_date") < days
     numbers = gold.withColumn("is_current", is_current).selectExpr(
         "is_current", *(f"double({name}) AS {name}" for name in features)
@@ -131,7 +131,7 @@ def approx_recent_drift(gold: DataFrame, features: Sequence[str], days: int = 7)
     lead = F.sum(F.expr("if(is_current, 1, -1)")).over(
         Window.partitionBy("feature_name").orderBy("value")
     )
-    points = checkpoint(grids).withColumn("value", F.explode("grid")).withColumn("lead", lead)
+    points = grids.withColumn("value", F.explode("grid")).withColumn("lead", lead)
     tests = points.groupBy("feature_name").agg(
         last_date.alias("evaluation_date"),
         F.expr("max(size) FILTER (WHERE NOT is_current) AS reference_rows"),

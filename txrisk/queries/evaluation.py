@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.operators import curves, drift, estimates, metrics, requests, scores
-from txrisk.operators.features import signal_features
+from txrisk.operators.features import gold_features, signal_features
 from txrisk.plans import monitoring
-from txrisk.queries.features import warehouse_with_gold
 from txrisk.runtime import scratch_folder
 from txrisk.schemas import FEATURE_DRIFT, MODEL_FEATURES, PERFORMANCE_HISTORY
 from txrisk.sources.extracts import read_extract
@@ -111,5 +111,6 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all 33 model features for drift in the latest week, by an estimated distance."""
-    gold = warehouse_with_gold(spark, data_dir).gold.read()
-    return estimates.approx_recent_drift(gold, list(MODEL_FEATURES))
+    transfers = read_extract(spark, data_dir, "processed_transactions")
+    last_day = transfers.agg(F.max("transaction_date")).first()[0]
+    return estimates.approx_recent_drift(gold_features(transfers), list(MODEL_FEATURES), last_day)

@@ -16,6 +16,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# With a null marker that no file uses, a bare empty field is null and a quoted one is empty text.
+CSV_READ_OPTIONS = {"mode": "FAILFAST", "nullValue": "\0"}
 
 # Ids, names and raw times describe a transfer but must not be learnt from.
 NON_FEATURES = [name for name in SILVER_TRANSACTIONS if name not in [*MODEL_FEATURES, LABEL]]
@@ -46,7 +48,7 @@ def read_features(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     filesystem.require(spark, path, "feature table")
     if file_format == "parquet":
         return _in_gold_types(spark.read.parquet(filesystem.literal(path)))
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, mode="FAILFAST")
+    reader = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS, multiLine=multi_line)
     names = reader.csv(filesystem.literal(path)).columns
     schema = ddl({name: GOLD_FEATURES.get(name, "double") for name in names})
     return reader.schema(schema).csv(filesystem.literal(path))
