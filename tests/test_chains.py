@@ -77,6 +77,7 @@ def test_a_killed_refresh_scores_each_new_transfer_once(spark, built, tmp_path):
     [
         ("batches", "stored_rows"),
         ("runs", "train_models"),
+        ("compare", "pr_auc"),
         ("importances", "logistic_regression"),
         ("monitor", "multi-model-v1"),
     ],

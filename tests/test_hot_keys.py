@@ -11,7 +11,7 @@ from tests.support import as_tuples, assert_rows, plan_of, settings, silver_rows
 from txrisk.operators import ordered
 from txrisk.operators.keyed import top_per_key
 from txrisk.operators.ordered import OrderedGroups
-from txrisk.operators.quantiles import OrderStatistics, money_quantile
+from txrisk.operators.quantiles import OrderStatistics, money_quantile, page
 from txrisk.operators.skew import (
     BROADCAST_BYTES_SETTING,
     MIN_SLICE_ROWS_SETTING,
@@ -135,3 +135,9 @@ def test_order_statistics_are_exact_across_the_whole_range(spark):
 def test_money_quantile_interpolates(spark, amounts, expected):
     found = money_quantile(silver_rows(spark, amount_usd=amounts), "amount_usd", Decimal("0.95"))
     assert found == (expected and Decimal(expected))
+
+
+@pytest.mark.parametrize("offset, limit", [(0, 1), (1200, 500), (ROWS - 2, 9), (ROWS, 9), (5, 0)])
+def test_a_page_holds_the_rows_at_its_positions(skewed, offset, limit):
+    ids = as_tuples(skewed.select("id"))
+    assert_rows(page(skewed, "id", offset, limit).select("id"), ids[offset : offset + limit])

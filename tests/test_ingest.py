@@ -75,7 +75,11 @@ def test_a_killed_load_resumes_with_every_line_once(warehouse, folder, table):
     ingest.load_transactions(warehouse, str(folder))
     assert_rows(
         load_reports.transaction_outcomes(warehouse),
-        [("a.csv", "SUCCESS", 1, 2, 2), ("b.csv", "SUCCESS", 1, 1, 5), ("c.csv", "FAILED", 0, 0, 0)],
+        [
+            ("a.csv", "SUCCESS", 1, 2, 2),
+            ("b.csv", "SUCCESS", 1, 1, 5),
+            ("c.csv", "FAILED", 0, 0, 0),
+        ],
     )
     assert warehouse.transaction_quarantine.read().count() == 1
     attempts = current_runs(warehouse.run_events.read()).groupBy("run_status").count()

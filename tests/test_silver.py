@@ -3,8 +3,6 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-import pytest
-
 from tests.support import (
     as_tuples,
     assert_matches_sql,

@@ -186,6 +186,13 @@ def cross_validate(warehouse: Warehouse, _: Arguments) -> object:
     return validation.cross_validate(warehouse.gold.read())
 
 
+@command()
+def compare(warehouse: Warehouse, _: Arguments) -> object:
+    """List the test quality of the published model beside the others of its training."""
+    saved, _ = registry.published(warehouse)
+    return monitoring.summarise_documents(warehouse.spark, saved.folder())
+
+
 @command("--top")
 def importances(warehouse: Warehouse, args: Arguments) -> object:
     """List the features that the published model relies on most."""

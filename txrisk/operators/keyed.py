@@ -17,6 +17,15 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def in_range_of(rows: DataFrame, table: DataFrame, serial_id: str) -> DataFrame:
+    """The part of a stored ``table`` within the ids of some ``rows``, to be joined with them.
+
+    Recent rows refer to recent ids, so Parquet's statistics skip most of a large table.
+    """
+    first, last = rows.agg(F.min(serial_id), F.max(serial_id)).first()
+    return table.where(F.col(serial_id).between(first, last))
+
+
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The row of each key with the least value of the SQL expression ``order``.
 

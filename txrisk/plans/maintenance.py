@@ -15,7 +15,6 @@ from txrisk.plans.ingest import PURGE_JOB, Loader
 from txrisk.runtime import checkpoint, small_frame
 from txrisk.sources import landing
 from txrisk.sources.filesystem import safe_name
-from txrisk.sources.tables import Table
 from txrisk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

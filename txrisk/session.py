@@ -7,6 +7,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# These let all stages and sessions reuse each other's compiled code.
+SHARED_CODE = {
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 # No result depends on these settings; they only affect speed, memory and disk use.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +21,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    **SHARED_CODE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,9 +44,14 @@ def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
     the next iteration a shuffle.
     """
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": str(partitions),
+        **SHARED_CODE,
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txrisk.functions.calendar import clock_hour
 from txrisk.operators import profiles, scores
+from txrisk.operators.keyed import in_range_of
 from txrisk.operators.velocity import arrival_velocity
 from txrisk.runtime import concurrently
 from txrisk.schemas import SENDER_DAY
@@ -66,7 +67,7 @@ def start_alert_counts(
     alerts, counts = warehouse.alerts, warehouse.alert_counts.create()
 
     def update(delivery: DataFrame, _: int) -> None:
-        raised = scores.daily_alerts(delivery, transfers)
+        raised = scores.daily_alerts(delivery, in_range_of(delivery, transfers, "transaction_id"))
         weeks = alerts.upsert(raised, keep_greatest="max_probability")
         counts.replace_partitions(scores.alert_counts(alerts.read(weeks)))
 
