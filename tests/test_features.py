@@ -96,6 +96,7 @@ def test_ordinary_senders_share_one_shuffle_for_windows_and_profile(spark):
     down_to_ordinary_rows = plan.partition("LocalTableScan")[0]
     assert down_to_ordinary_rows.count("Exchange hashpartitioning(from_account") == 1
     assert down_to_ordinary_rows.count("Exchange") == 2
+    assert down_to_ordinary_rows.count("Sort [from_account") == 2
 
 
 @pytest.fixture

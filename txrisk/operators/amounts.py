@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import distance_from_mean, money_sum, z_score
@@ -16,6 +16,7 @@ from txrisk.schemas import ACCOUNT_PROFILES, MODEL_FEATURES, MONEY
 HIGH_VALUE_SHARE = Decimal("0.95")
 ROUND_AMOUNT = 1000
 AMOUNT_ORDER = ["amount_usd", "transaction_id"]
+RANKS = ["first_tie", "last_tie", "ranked"]
 PROFILE_FEATURES = {name: f"from_{name}" for name in ACCOUNT_PROFILES if name != "from_account"}
 
 
@@ -75,7 +76,8 @@ def in_amount_order(
 
 def with_amount_percentile(groups: OrderedGroups, onto: DataFrame | None = None) -> DataFrame:
     """Add each amount's rank in its group, from above 0 to 100. Ties share their average rank."""
-    return _with_rank(groups, onto, "amount_percentile", "100 * (lower + (tied + 1) / 2) / ranked")
+    percentile = F.expr("50 * (first_tie + last_tie) / ranked")
+    return _with_ranks(groups, onto).withColumn("amount_percentile", percentile).drop(*RANKS)
 
 
 def with_group_high_value(groups: OrderedGroups, onto: DataFrame | None = None) -> DataFrame:
@@ -84,17 +86,23 @@ def with_group_high_value(groups: OrderedGroups, onto: DataFrame | None = None)
     Those are the amounts whose last tie stands at or after the percentile's position, so no
     threshold has to be interpolated or joined back.
     """
-    reaches = f"int(lower + tied - 1 >= {HIGH_VALUE_SHARE} * (ranked - 1))"
-    return _with_rank(groups, onto, "is_high_value", reaches)
+    reaches = F.expr(f"int(last_tie - 1 >= {HIGH_VALUE_SHARE} * (ranked - 1))")
+    return _with_ranks(groups, onto).withColumn("is_high_value", reaches).drop(*RANKS)
 
 
-def _with_rank(groups: OrderedGroups, onto: DataFrame | None, name: str, formula: str) -> DataFrame:
-    same = ["amount_usd"]
+def _with_ranks(groups: OrderedGroups, onto: DataFrame | None) -> DataFrame:
+    """Add the ranks, from 1, of the first and the last equal amount, and the size of the group."""
+    if groups.cuts is None:
+        rising = Window.partitionBy(*groups.keys).orderBy("amount_usd")
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranks = F.rank().over(rising), F.count("*").over(rising), F.count("*").over(whole)
+        return (groups.rows if onto is None else onto).withColumns(dict(zip(RANKS, ranks)))
     counts = {
         "earlier": count_before(),
-        "earlier_ties": count_before(per=same),
-        "tied": count_all(per=same),
-        "ranked": count_all(),
+        "earlier_ties": count_before(per=["amount_usd"]),
+        "ties": count_all(per=["amount_usd"]),
     }
-    counted = groups.accumulate(onto, **counts).selectExpr("*", "earlier - earlier_ties AS lower")
-    return counted.withColumn(name, F.expr(formula)).drop("lower", *counts)
+    counted = groups.accumulate(onto, ranked=count_all(), **counts)
+    below = F.expr("earlier - earlier_ties")
+    ranks = {"first_tie": below + 1, "last_tie": below + F.col("ties")}
+    return counted.withColumns(ranks).drop(*counts)

@@ -110,10 +110,14 @@ def _with_sender_features(
     For ordinary senders one shuffle serves all three. Only the rows of hot senders, whose number
     is bounded, are sliced once by time and once by amount.
     """
+
+    def with_windows(rows: DataFrame, ranked: OrderedGroups, timeline: OrderedGroups) -> DataFrame:
+        # In the other order, Spark would interleave the windows and sort twice for each.
+        return with_velocity(timeline, amounts.with_amount_percentile(ranked, rows))
+
     is_hot = by_time.is_cut() | by_amount.is_cut() | F.col("from_account").isNull()
-    ordinary = with_velocity(by_time.uncut(), transfers.where(~is_hot))
-    ordinary = amounts.with_amount_percentile(by_amount.uncut(), ordinary)
-    hot = amounts.with_amount_percentile(by_amount, with_velocity(by_time, transfers.where(is_hot)))
+    ordinary = with_windows(transfers.where(~is_hot), by_amount.uncut(), by_time.uncut())
+    hot = with_windows(transfers.where(is_hot), by_amount, by_time)
     return ordinary.join(senders.join_side(), "from_account", "left").unionByName(
         join_on(hot, F.broadcast(senders.rows.where(is_hot)), senders.keys)
     )

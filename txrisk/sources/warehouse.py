@@ -104,7 +104,7 @@ class Warehouse:
             "silver/processed_accounts", schemas.PROCESSED_ACCOUNTS, WHOLE, ["account_id"]
         )
         self.distinct_transactions = self._table(
-            "silver/distinct_transactions", schemas.RAW_TRANSACTIONS
+            "silver/distinct_transactions", schemas.RAW_TRANSACTIONS | DELIVERY, BY_DELIVERY
         )
 
     def _declare_features(self) -> None:

@@ -12,7 +12,7 @@ from txrisk.plans.silver import merge_transfers
 from txrisk.sources import filesystem, landing
 from txrisk.sources.tables import Table
 from txrisk.sources.warehouse import Warehouse
-from txrisk.streaming.runner import for_each_delivery, resumable
+from txrisk.streaming.runner import for_each_delivery
 
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -64,14 +64,24 @@ def start_bounded_dedup(
 
     This never reads its own output, so its cost does not grow. In exchange, a row that is
     ``horizon_hours`` or more behind the latest one may be dropped, as are rows without a time.
+    The state is that of an aggregate because, unlike ``dropDuplicates``, an aggregate shrinks a
+    flood of copies before the shuffle. A transfer is new while only one delivery has had it.
     """
-    distinct = (
-        bronze.read_stream()
-        .dropna(subset=["txn_timestamp"])
-        .withColumn("event_time", F.timestamp_micros(F.expr(EVENT_MICROS)))
+    distinct = warehouse.distinct_transactions.create()
+    timed = bronze.read_stream().dropna(subset=["txn_timestamp"])
+    times = {"event_time": F.timestamp_micros(F.expr(EVENT_MICROS)), "delivered_at": F.now()}
+    transfers = (
+        timed.withColumns(times)
         .withWatermark("event_time", f"{horizon_hours} hours")
-        .dropDuplicates(["event_time", *TRANSFER_KEY])
-        .drop("event_time")
+        .groupBy("event_time", *TRANSFER_KEY)
+        .agg(
+            F.min_by(F.struct(*timed.columns), "id").alias("first_copy"),
+            (F.min("delivered_at") == F.max("delivered_at")).alias("is_new"),
+        )
     )
-    writer = resumable(distinct, warehouse, "bounded_dedup", interval).format("parquet")
-    return writer.start(warehouse.distinct_transactions.create().path)
+
+    def append(updated: DataFrame, number: int) -> None:
+        new = updated.where("is_new").select("first_copy.*", F.lit(number).alias("delivery_no"))
+        distinct.replace_partitions(new)
+
+    return for_each_delivery(transfers, warehouse, "bounded_dedup", append, interval)
