@@ -8,6 +8,7 @@ from functools import partial
 import pytest
 
 from tests.odd_tables import write_odd_tables
+from tests.support import AS_IF_LARGE, settings
 from txrisk.session import build_session
 from txrisk.sources.extracts import read_extract
 from txrisk.sources.warehouse import Warehouse
@@ -53,6 +54,13 @@ def odd(spark, odd_dir):
     return partial(read_extract, spark, odd_dir)
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Has the test's hot keys sliced and salted, small as they are."""
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse."""

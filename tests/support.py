@@ -15,11 +15,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from txrisk.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from txrisk.runtime import small_frame
 from txrisk.schemas import PROCESSED_TRANSACTIONS
 from txrisk.sources.extracts import EXTRACTS
 from txrisk.sources.tables import Table
 
+# With these, tables of a few hundred rows take the paths that are meant for very large ones.
+AS_IF_LARGE = {BROADCAST_BYTES_SETTING: "0", MIN_SLICE_ROWS_SETTING: "40"}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the exported tables of a folder."""

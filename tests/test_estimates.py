@@ -58,6 +58,7 @@ def test_a_threshold_is_an_amount_that_occurs(spark, odd_dir, odd):
     assert daily.count() == 49 and daily.subtract(occurring).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_percentiles_of_a_huge_sender_are_close_and_in_order(many):
     tied = many.withColumn("amount_usd", F.greatest("amount_usd", F.lit(30_000)))
     estimated = estimates.approx_amount_percentiles(tied).toArrow().to_pandas()
@@ -68,6 +69,7 @@ def test_percentiles_of_a_huge_sender_are_close_and_in_order(many):
     assert len(rows) == 120_000
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_percentiles_of_odd_senders_are_close(spark, odd_dir):
     exact = run_sql(features_sql.AMOUNT_FEATURES, odd_dir)
     found = features.approx_amount_percentile(spark, odd_dir)

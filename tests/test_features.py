@@ -22,7 +22,7 @@ from txrisk.errors import InvalidInputError, MissingInputError
 from txrisk.functions.calendar import temporal_features
 from txrisk.operators import features, velocity
 from txrisk.operators.point_in_time import with_prior_features
-from txrisk.operators.skew import BROADCAST_BYTES_SETTING
+from txrisk.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTING
 from txrisk.plans import gold
 from txrisk.queries import features_sql
 from txrisk.schemas import ACCOUNT_PROFILES, LABEL, VELOCITY_FEATURES
@@ -60,6 +60,7 @@ def test_a_late_row_takes_its_place_in_time(spark):
     assert_rows(found.select("transaction_id", *VELOCITY_FEATURES), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("page_size", [1, 21, 250])
 def test_each_page_is_its_own_table(odd, odd_dir, page_size):
     found = features.paged_features(odd("processed_transactions"), page_size)
@@ -68,7 +69,9 @@ def test_each_page_is_its_own_table(odd, odd_dir, page_size):
 
 def test_prior_deviation_stays_exact_for_huge_close_amounts(spark):
     amounts = [ALL_NINES - Decimal(cents) / 100 for cents in [0, 0, 0, 3, 1, 4, 1, 5, 9, 2, 6]]
-    found = column(with_prior_features(silver_rows(spark, amount_usd=amounts)), "prior_std_amount")
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "3"}):
+        rows = with_prior_features(silver_rows(spark, amount_usd=amounts))
+    found = column(rows, "prior_std_amount")
     expected = [float(statistics.stdev(amounts[:at])) for at in range(2, len(amounts))]
     assert found[:4] == [0, 0, 0, 0] and found[2:] == pytest.approx(expected, rel=1e-12)
 
@@ -122,6 +125,7 @@ def test_merged_profiles_equal_fresh_ones(warehouse, loads, odd_dir, table):
     assert_matches_sql(stored, features_sql.ACCOUNT_PROFILES, odd_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_merged_velocity_equals_fresh_velocity(warehouse, loads, odd_dir):
     merge_with_a_stop(gold.merge_velocity, warehouse, loads, warehouse.velocity)
     stored = warehouse.velocity.read().selectExpr("row_id AS transaction_id", *VELOCITY_FEATURES)

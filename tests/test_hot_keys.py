@@ -25,6 +25,12 @@ COLUMNS = {"key": "string", "day": "int", "id": "bigint", "value": "bigint"}
 ROWS = 3000
 
 
+@pytest.fixture(autouse=True)
+def small_slices(spark):
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "600"}):
+        yield
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Half of the rows have one key and a quarter none; most fall on one day."""
@@ -53,7 +59,7 @@ def brute_force(rows):
             yield *row, at, sum(values), max(values, default=None), len(group), *in_day
 
 
-@pytest.mark.parametrize("min_slice_rows", ["1", "50000"])
+@pytest.mark.parametrize("min_slice_rows", ["1", "600"])
 def test_sliced_windows_equal_whole_ones(spark, skewed, min_slice_rows):
     measures = {
         "before": ordered.count_before(),

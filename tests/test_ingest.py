@@ -86,6 +86,15 @@ def test_a_killed_load_resumes_with_every_line_once(warehouse, folder, table):
     assert_rows(attempts, [("FAILED", 4), ("SUCCESS", 2)])
 
 
+def test_a_file_repaired_after_a_killed_load_leaves_nothing_in_quarantine(warehouse, folder):
+    with killed_after_writing(warehouse.transaction_quarantine):
+        ingest.load_transactions(warehouse, str(folder))
+    (folder / "a.csv").write_bytes(transfer_file(1, 1, 2))
+    ingest.load_transactions(warehouse, str(folder))
+    assert amounts_in(warehouse) == [1, 1, 2, 5]
+    assert warehouse.transaction_quarantine.read().isEmpty()
+
+
 def test_lines_that_go_missing_fail_the_run(warehouse, folder):
     with mock.patch.object(Table, "replace_partitions"), pytest.raises(VerificationError):
         ingest.load_transactions(warehouse, str(folder))

@@ -55,6 +55,7 @@ def test_the_fixed_point_is_reached_from_a_bad_start(spark, edges):
     assert column(ranks, "is_new", "account_id") == [True, False, True, True, True]
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_refreshed_ranks_are_within_a_thousandth(spark, odd_dir):
     expected = by_key(run_sql(features_sql.FIXED_POINT_RANKS, odd_dir), "account_id")
     for row in expected.values():

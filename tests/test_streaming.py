@@ -20,16 +20,16 @@ from txrisk.runtime import small_frame
 from txrisk.schemas import ACCOUNT_PROFILES, RAW_TRANSACTIONS
 from txrisk.sources import replay
 from txrisk.streaming import aggregates, ingest, scoring
-from txrisk.streaming.runner import new_inbox
+from txrisk.streaming.runner import deliver, new_inbox
 
 
 def deliver_with_a_kill(rows, start, table):
     """Deliver ``rows`` in two halves, killing the job once while it works on the second."""
     first, second = replay.by_id_range(rows.where(rows[0] < 10**6), rows.columns[0], 2)
     inbox = new_inbox(rows)
-    inbox.append(first)
+    deliver(inbox, first)
     start(inbox).awaitTermination()
-    inbox.append(second.union(rows.where(rows[0] >= 10**6)))
+    deliver(inbox, second.union(rows.where(rows[0] >= 10**6)))
     with killed_after_writing(table):
         start(inbox).awaitTermination()
     start(inbox).awaitTermination()
@@ -98,7 +98,7 @@ def test_bounded_dedup_forgets_and_takes_times_before_1970(spark, warehouse):
     times = [datetime(1960, 1, 1) + timedelta(days) for days in [0, 0, 1, 10]]
     rows = [{"id": number, "txn_timestamp": time} for number, time in enumerate(times)]
     inbox = new_inbox(delivery := small_frame(spark, rows, RAW_TRANSACTIONS))
-    inbox.append(delivery)
+    deliver(inbox, delivery)
     stream = ingest.start_bounded_dedup(warehouse, inbox)
     stream.awaitTermination()
     assert warehouse.distinct_transactions.read().count() == 3
@@ -111,7 +111,7 @@ def test_live_scoring_follows_the_stream_and_the_published_model(warehouse, odd,
     training.train_and_select(warehouse, [LOGISTIC_REGRESSION])
     first, second = replay.by_id_range(odd("raw_transactions"), "id", 2)
     bronze, rates = new_inbox(first), odd("exchange_rates")
-    bronze.append(first)
+    deliver(bronze, first)
     with killed_after_writing(warehouse.arrival_predictions):
         scoring.start_live_scoring(warehouse, bronze, rates).awaitTermination()
 
@@ -119,7 +119,7 @@ def test_live_scoring_follows_the_stream_and_the_published_model(warehouse, odd,
     try:
         stream.processAllAvailable()
         training.train_and_select(warehouse, [BOOSTED_TREES.tuned(maxIter=1)])
-        bronze.append(second)
+        deliver(bronze, second)
         stream.processAllAvailable()
     finally:
         stream.stop()

@@ -1,5 +1,6 @@
 """Stored tables, scratch space, and what survives a failure."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -63,6 +64,13 @@ def test_a_failed_update_leaves_the_table_as_it_was(table):
     assert_rows(table.read(), before)
 
 
+def test_an_append_does_not_commit_the_remains_of_a_killed_one(spark, table):
+    week = f"week={MONDAY}"
+    shutil.copytree(Path(table.path, week), Path(table.path, "_temporary/0/task_0_m_0", week))
+    table.append(rows_of(spark, ("b", MONDAY, 3, 0)))
+    assert table.read().count() == 3
+
+
 def test_rewrite_empties_the_partitions_that_get_no_rows(table):
     table.rewrite([MONDAY, NEXT_MONDAY], table.read().where("key = 'a'"))
     assert_rows(table.read(), [("a", MONDAY, 1, 0)])

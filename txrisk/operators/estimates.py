@@ -21,7 +21,7 @@ from txrisk.schemas import MONEY
 COUNTERPARTY_SKETCH_BITS = 13
 AMOUNT_SKETCH_SIZE = 8192
 GRID_POINTS = 200
-GRID_ACCURACY = 1000
+GRID_SKETCH_SIZE = 4096
 SCORE_BINS = 4000
 
 
@@ -61,14 +61,17 @@ def approx_high_value_thresholds(transfers: DataFrame) -> DataFrame:
 def _quantile_grid(column: str) -> Column:
     """The aggregate ``grid``: sorted values that each stand for an equal share of ``column``.
 
-    The share at or below any value is off by at most 0.25% for the grid plus 0.1% for the sketch.
+    The share at or below any value is off by at most 0.25% for the grid, and by under 0.1% more for
+    the KLL sketch in all but about one case of a thousand.
     """
-    shares = ", ".join(f"{(point + 0.5) / GRID_POINTS}D" for point in range(GRID_POINTS))
-    return F.expr(f"percentile_approx(double({column}), array({shares}), {GRID_ACCURACY}) AS grid")
+    shares = [(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)]
+    sketch = f"kll_sketch_agg_double(double({column}), {GRID_SKETCH_SIZE})"
+    listed = f"from_json('{shares}', 'array<double>')"
+    return F.expr(f"kll_sketch_get_quantile_double({sketch}, {listed}) AS grid")
 
 
 def approx_amount_percentiles(transfers: DataFrame) -> DataFrame:
-    """Each amount's percentile within its sender, off by at most 0.35 on the scale to 100.
+    """Each amount's percentile within its sender, off by up to 0.35 on the scale to 100.
 
     The rows of hot senders are never shuffled or sorted: each looks itself up in its sender's
     quantile grid. Sampling bounds the number of those grids. Other senders are ranked exactly.
@@ -115,18 +118,18 @@ def approx_recent_drift(
 ) -> DataFrame:
     """How far the ``days`` up to ``last_day`` are from all earlier ones, for each feature.
 
-    The Kolmogorov-Smirnov distance is off by at most 0.007; counts and means are exact. It takes
+    The Kolmogorov-Smirnov distance is off by up to 0.007; counts and means are exact. It takes
     one pass over the rows and no shuffle of them, which leaves two quantile grids per feature.
     """
     last_date = F.lit(last_day).cast("date")
-    is_current = F.datediff(last_date, "transaction_date") < days
-    numbers = gold.withColumn("is_current", is_current).selectExpr(
-        "is_current", *(f"double({name}) AS {name}" for name in features)
+    samples = gold.groupBy((F.datediff(last_date, "transaction_date") < days).alias("is_current"))
+    summaries = (
+        F.struct(F.avg(name).alias("mean"), _quantile_grid(name)).alias(name) for name in features
     )
     grids = (
-        numbers.unpivot("is_current", None, "feature_name", "value")
-        .groupBy("feature_name", "is_current")
-        .agg(F.count("*").alias("size"), F.avg("value").alias("mean"), _quantile_grid("value"))
+        samples.agg(F.count("*").alias("size"), *summaries)
+        .unpivot(["is_current", "size"], None, "feature_name", "summary")
+        .select("feature_name", "is_current", "size", "summary.*")
     )
     lead = F.sum(F.expr("if(is_current, 1, -1)")).over(
         Window.partitionBy("feature_name").orderBy("value")

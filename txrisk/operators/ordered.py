@@ -17,8 +17,8 @@ from pyspark.sql.types import ArrayType
 
 from txrisk.functions.arrays import count_below
 from txrisk.operators.keyed import join_on
-from txrisk.operators.skew import hash_among, key_hash, slice_sample
-from txrisk.runtime import counted_checkpoint
+from txrisk.operators.skew import hash_among, key_hash, slice_rows, slice_sample
+from txrisk.runtime import MIN_TASKS, counted_checkpoint
 
 GROUP = "_group"
 SLICE = "_slice"
@@ -82,8 +82,29 @@ class Cuts:
     """The sorted positions at which hot groups are cut; about ``skew.MAX_SLICES`` at most."""
 
     positions: Column
-    count: int
-    groups: list[int]
+    is_cut: Column
+    slice_no: Column
+
+    @classmethod
+    def every(
+        cls, rows_per_slice: int, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> Cuts | None:
+        """Cuts about ``rows_per_slice`` apart in each group, or ``None`` if none is that large."""
+        group = f"{key_hash(keys)} AS {GROUP}"
+        sample, per_slice = slice_sample(rows.selectExpr(group, *order), rows_per_slice)
+        place = F.row_number().over(Window.partitionBy(GROUP).orderBy(*order))
+        found = (
+            sample.select(GROUP, F.to_json(F.struct("*")).alias("cut"), place.alias("place"))
+            .where(f"place % {per_slice} = 0")
+            .collect()
+        )
+        if not found:
+            return None
+        listed = F.lit(f"[{','.join(row.cut for row in found)}]")
+        positions = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
+        is_cut = hash_among(keys, sorted({row[GROUP] for row in found}))
+        passed = count_below(positions, len(found), F.struct(F.expr(group), *order))
+        return cls(positions, is_cut, F.when(is_cut, passed).otherwise(0))
 
 
 @dataclass(frozen=True)
@@ -107,19 +128,7 @@ class OrderedGroups:
         total_rows: int | None = None,
     ) -> OrderedGroups:
         """Sample ``rows``, which should be stored or staged, and cut their hot groups."""
-        positions = rows.selectExpr(f"{key_hash(keys)} AS {GROUP}", *order)
-        sample, per_slice = slice_sample(positions, total_rows)
-        place = F.row_number().over(Window.partitionBy(GROUP).orderBy(*order))
-        found = (
-            sample.select(GROUP, F.to_json(F.struct("*")).alias("cut"), place.alias("place"))
-            .where(f"place % {per_slice} = 0")
-            .collect()
-        )
-        if not found:
-            return cls(rows, keys, order)
-        listed = F.lit(f"[{','.join(row.cut for row in found)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(sample.schema)))
-        return cls(rows, keys, order, Cuts(cuts, len(found), sorted({row[GROUP] for row in found})))
+        return cls(rows, keys, order).cut(rows.count() if total_rows is None else total_rows)
 
     @classmethod
     def computed(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -139,9 +148,15 @@ class OrderedGroups:
         """Add ``measures`` for further ones to build on, without a second shuffle of all rows."""
         return replace(self, rows=self._measure(self.rows, measures))
 
+    def cut(self, total_rows: int) -> OrderedGroups:
+        """The same order with cuts in the groups that are too large for one task."""
+        limit = slice_rows(self.rows.sparkSession, total_rows)
+        cuts = Cuts.every(limit, self.rows, self.keys, self.order) if total_rows > limit else None
+        return replace(self, cuts=cuts)
+
     def is_cut(self) -> Column:
         """Whether a row's group is cut; never null. There are no more such groups than cuts."""
-        return hash_among(self.keys, self.cuts.groups) if self.cuts else F.lit(False)
+        return self.cuts.is_cut if self.cuts else F.lit(False)
 
     def uncut(self) -> OrderedGroups:
         """The same order without cuts, for rows that exclude the groups that are cut."""
@@ -169,11 +184,7 @@ class OrderedGroups:
         return result
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        if SLICE in rows.columns:
-            return rows
-        position = F.struct(F.expr(f"{key_hash(self.keys)} AS {GROUP}"), *self.order)
-        passed = count_below(self.cuts.positions, self.cuts.count, position)
-        return rows.withColumn(SLICE, F.when(self.is_cut(), passed).otherwise(0))
+        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.cuts.slice_no)
 
     def _carried(self, per: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """What each slice inherits from the others.
@@ -183,7 +194,8 @@ class OrderedGroups:
         """
         split = self._sliced(self.rows.where(self.is_cut()))
         if per:
-            cuts = self.rows.sparkSession.range(1).select(F.inline(self.cuts.positions))
+            one_row = self.rows.sparkSession.range(1, numPartitions=1)
+            cuts = one_row.select(F.inline(self.cuts.positions))
             grouped = split.withColumn(GROUP, F.expr(key_hash(self.keys)))
             split = join_on(grouped, F.broadcast(cuts), [GROUP, *per], "left_semi")
         totals = split.groupBy(*self.keys, *per, SLICE).agg(
@@ -198,6 +210,11 @@ class OrderedGroups:
 def with_serial(
     frame: DataFrame, name: str, order: Sequence[str], first: int = 1, total_rows: int | None = None
 ) -> DataFrame:
-    """Number the rows of a stored or staged frame without gaps, from ``first``, in ``order``."""
-    numbered = OrderedGroups.of(frame, [], order, total_rows).accumulate(**{name: count_before()})
-    return numbered.withColumn(name, F.col(name) + first)
+    """Number the rows of a stored or staged frame without gaps, from ``first``, in ``order``.
+
+    The whole frame is one group, so it is cut whatever its size.
+    """
+    total_rows = frame.count() if total_rows is None else total_rows
+    limit = min(slice_rows(frame.sparkSession, total_rows), total_rows // MIN_TASKS + 1)
+    whole = OrderedGroups(frame, [], order, Cuts.every(limit, frame, [], order))
+    return whole.accumulate(**{name: count_before()}).withColumn(name, F.col(name) + first)

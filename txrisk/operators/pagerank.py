@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ def _laid_out(edges: DataFrame, saved_rows: int | None = None) -> Iterator[_Grap
     spark = edges.sparkSession
     if saved_rows is None:
         edges, saved_rows = counted_checkpoint(edges.drop("transactions"))
+    find_hubs = partial(Salting.of, edges, ["from_account"], saved_rows)
     edges = hand_over(edges, iteration_session(spark, task_count(spark, saved_rows)))
 
     weights = (f"double({name}) AS {name}" for name in ["in_degree", "out_degree", "out_weight"])
@@ -92,9 +94,7 @@ def _laid_out(edges: DataFrame, saved_rows: int | None = None) -> Iterator[_Grap
         "size": total_bytes(degrees),
     }
     (nodes, found), salting = concurrently(
-        spark,
-        lambda: measured(checkpoint, degrees, **measures),
-        lambda: Salting.of(edges, ["from_account"], saved_rows),
+        spark, partial(measured, checkpoint, degrees, **measures), find_hubs
     )
 
     paid = edges.where("total_amount > 0").withColumnRenamed("to_account", "account_id")

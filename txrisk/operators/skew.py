@@ -25,30 +25,32 @@ MIN_SLICE_ROWS_SETTING = "spark.txrisk.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 
 SLICES_PER_PARTITION = 8
-MIN_SLICES = 5
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 64
 FIELD_BYTES = 16
 SALT = "_salt"
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which dividing a key costs more than it saves."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a task may take: a small part of a shuffle partition.
 
-    A table is always worth between ``MIN_SLICES`` and ``MAX_SLICES`` slices. The upper limit
-    bounds everything that is collected or broadcast about hot keys.
+    No table is worth more than ``MAX_SLICES`` slices, which bounds everything that is collected or
+    broadcast about hot keys.
     """
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    worth_splitting = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     even_share = total_rows / min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    return max(1, math.ceil(min(max(even_share, worth_splitting), total_rows / MIN_SLICES)))
+    return max(1, math.ceil(even_share), min_slice_rows(spark))
 
 
-def slice_sample(frame: DataFrame, total_rows: int | None = None) -> tuple[DataFrame, int]:
+def slice_sample(frame: DataFrame, rows_per_slice: int) -> tuple[DataFrame, int]:
     """A sample of ``frame`` of bounded size, and how many of its rows stand for one slice."""
-    rows = slice_rows(frame.sparkSession, frame.count() if total_rows is None else total_rows)
-    per_slice = min(SAMPLES_PER_SLICE, rows)
-    return frame.sample(per_slice / rows, seed=0), per_slice
+    per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
+    return frame.sample(per_slice / rows_per_slice, seed=0), per_slice
 
 
 def key_hash(keys: Sequence[str]) -> str:
@@ -75,7 +77,10 @@ class Salting:
         Their counts are rounded up to powers of two and add up to about twice ``MAX_SLICES`` at
         most.
         """
-        sample, per_slice = slice_sample(facts.selectExpr(f"{key_hash(keys)} AS key"), total_rows)
+        total_rows = facts.count() if total_rows is None else total_rows
+        if total_rows <= (limit := slice_rows(facts.sparkSession, total_rows)):
+            return cls(keys)
+        sample, per_slice = slice_sample(facts.selectExpr(f"{key_hash(keys)} AS key"), limit)
         tiers = defaultdict(list)
         for key, rows in sample.groupBy("key").count().where(f"count >= {per_slice}").collect():
             tiers[1 << (rows // per_slice).bit_length()].append(key)

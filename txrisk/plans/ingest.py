@@ -121,10 +121,11 @@ class Loader:
         columns = {**dict(described.dtypes), **LOAD_STAMP, "id_base": "bigint"}
         stamped = Lookup.of_rows(self._spark, stamps, columns, list(FILE_KEY))
         parsed = parse_lines(lines, stamped, self._feed).selectExpr("*", "id_base + line_no AS id")
+        batches = [safe_name(run.batch_id) for run in runs]
         concurrently(
             self._spark,
-            lambda: self._bronze.replace_partitions(parsed.where("reason IS NULL")),
-            lambda: self._quarantine.replace_partitions(parsed.where("reason IS NOT NULL")),
+            lambda: self._bronze.rewrite(batches, parsed.where("reason IS NULL")),
+            lambda: self._quarantine.rewrite(batches, parsed.where("reason IS NOT NULL")),
         )
         return files
 

@@ -8,6 +8,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from txrisk.sources import filesystem
 
 # With more partitions than this in one write, rows are gathered by partition to avoid small files.
 MAX_FILES_PER_TASK = 4
+ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 FOLDER_VALUES = {"bigint": int, "date": date.fromisoformat, "string": str}
 
 
@@ -89,8 +91,13 @@ class Table:
         return frame.selectExpr("*", *(f"NULL AS {name}" for name in missing))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``."""
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add ``rows``.
+
+        Each call has its own attempt id. With the default one, Hadoop would also commit whatever
+        the finished tasks of a killed job have left behind.
+        """
+        writer = self._writer(rows).option(ATTEMPT_SETTING, secrets.randbelow(2**31))
+        writer.mode("append").parquet(self.path)
 
     def record(self, entries: Sequence[Mapping[str, Any]], partition: str | None = None) -> None:
         """Add a few log ``entries`` as one file, so that all or none of them appear.
@@ -111,10 +118,12 @@ class Table:
 
     def rewrite(self, partitions: Collection[Any], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none."""
-        _, found = measured(
-            self.replace_partitions, rows, filled=F.collect_set(self.partitioning.value)
-        )
-        self.empty_partitions(set(partitions) - set(found["filled"]))
+        if occupied := set(partitions) & set(self.partitions()):
+            filled = F.collect_set(self.partitioning.value)
+            _, found = measured(self.replace_partitions, rows, filled=filled)
+            self.empty_partitions(occupied - set(found["filled"]))
+        else:
+            self.replace_partitions(rows)
 
     def empty_partitions(self, partitions: Collection[Any]) -> None:
         """Delete all rows of ``partitions``, one partition after the other."""
