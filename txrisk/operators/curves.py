@@ -86,65 +86,68 @@ def curve_points(counts: DataFrame) -> DataFrame:
     return _with_flagged(points).withColumn("is_on_roc", on_roc == 1)
 
 
-def both_curves(points: DataFrame) -> DataFrame:
-    """The rows of the curves ``pr`` (recall, precision) and ``roc`` (fpr, tpr) as x and y values.
-
-    The row of the highest score also yields the two points without a threshold: the end of the
-    first curve and the start of the second.
-    """
-    is_highest = "lower_scores = all_scores - 1"
-    from_highest = "all_on_roc - lower_on_roc"
-    recall = "coalesce(try_divide(flagged_positives, all_positives), 1)"
-    precision = "flagged_positives / (flagged_positives + flagged_negatives)"
-
-    def pr(exists: str, point_no: str, threshold: str, x: str, y: str) -> str:
-        return f"{exists}, 'pr', all_scores + 1, {point_no}, {threshold}, {x}, {y}, NULL, NULL"
-
-    def roc(exists: str, point_no: str, threshold: str, fp: str, tp: str) -> str:
-        rates = f"try_divide({fp}, all_negatives), try_divide({tp}, all_positives)"
-        return f"{exists}, 'roc', all_on_roc + 1, {point_no}, {threshold}, {rates}, {fp}, {tp}"
-
-    rows = [
-        pr("true", "lower_scores", "score", recall, precision),
-        pr(is_highest, "all_scores", "NULL", "0D", "1D"),
-        roc(is_highest, "0L", "NULL", "0L", "0L"),
-        roc("is_on_roc", from_highest, "score", "flagged_negatives", "flagged_positives"),
-    ]
-    names = """is_point, curve_name, curve_length, point_no, threshold, x_value, y_value,
-        false_positives, true_positives"""
-    stacked = points.selectExpr(*VERSION, f"stack({len(rows)}, {', '.join(rows)}) AS ({names})")
-    return stacked.where("is_point").drop("is_point")
-
-
 def precision_recall_curve(points: DataFrame) -> DataFrame:
     """One point per distinct score, ascending, and a closing one of full precision."""
-    curve = both_curves(points).where("curve_name = 'pr'")
-    return curve.selectExpr(
-        *VERSION, "point_no", "threshold", "y_value AS precision_score", "x_value AS recall_score"
+    scores = points.selectExpr(
+        *VERSION,
+        "lower_scores AS point_no",
+        "score AS threshold",
+        "flagged_positives / (flagged_positives + flagged_negatives) AS precision_score",
+        "coalesce(try_divide(flagged_positives, all_positives), 1) AS recall_score",
+        "all_scores AS last_point",
     )
+    closing = {"point_no": "last_point", "precision_score": "1", "recall_score": "0"}
+    return _with_end_point(scores, "point_no = 0", closing)
 
 
 def roc_curve(points: DataFrame) -> DataFrame:
     """A starting point at the origin, then the points that shape the curve, descending by score."""
-    curve = both_curves(points).where("curve_name = 'roc'")
-    counts = ["false_positives", "true_positives"]
-    return curve.selectExpr(
-        *VERSION, "point_no", "threshold", *counts, "x_value AS fpr", "y_value AS tpr"
+    scores = points.where("is_on_roc").selectExpr(
+        *VERSION,
+        "all_on_roc - lower_on_roc AS point_no",
+        "score AS threshold",
+        "flagged_negatives AS false_positives",
+        "flagged_positives AS true_positives",
+        "try_divide(flagged_negatives, all_negatives) AS fpr",
+        "try_divide(flagged_positives, all_positives) AS tpr",
+        "all_on_roc AS last_point",
     )
+    measures = ["point_no", "false_positives", "true_positives", "fpr", "tpr"]
+    return _with_end_point(scores, "point_no = 1", {name: f"0 * {name}" for name in measures})
 
 
-def downsampled_curves(points: DataFrame, samples: int = CURVE_POINTS) -> DataFrame:
-    """Both curves thinned to at most ``samples`` evenly spaced whole points, both ends included.
+def _with_end_point(curves: DataFrame, once_per_curve: str, values: dict[str, str]) -> DataFrame:
+    """Give each curve a point without a threshold, by doubling one of its rows.
 
-    Each point works out for itself, in integers, whether it is the one nearest to a sample.
+    A union would compute all points a second time.
     """
+    copies = f"explode(if({once_per_curve}, array(false, true), array(false))) AS is_end"
+    replaced = {
+        name: F.expr(f"if(is_end, {value}, {name})")
+        for name, value in {**values, "threshold": "NULL"}.items()
+    }
+    return curves.selectExpr("*", copies).withColumns(replaced).drop("is_end")
 
-    def nearest(numerator: str, denominator: str) -> str:
-        return f"(2 * {numerator} + {denominator}) div (2 * {denominator})"
 
-    last_point, last_sample = "(curve_length - 1)", f"(least(curve_length, {samples}) - 1)"
-    sample_no = nearest(f"point_no * {last_sample}", last_point)
-    placed = both_curves(points).withColumn("sample_no", F.expr(f"int({sample_no})"))
-    kept = placed.where(f"point_no = {nearest(f'sample_no * {last_point}', last_sample)}")
-    place = ["curve_name", "sample_no", "point_no"]
-    return kept.selectExpr(*VERSION, *place, "threshold", "x_value", "y_value")
+def downsampled_curves(points: DataFrame, samples: int = CURVE_POINTS) -> DataFrame:
+    """Both curves of saved points, thinned to at most ``samples`` evenly spaced whole points.
+
+    Both ends stay. Each point works out for itself, in integers, whether it is nearest to a sample.
+    """
+
+    def as_x_and_y(curve: DataFrame, name: str, x: str, y: str) -> DataFrame:
+        axes = [f"'{name}' AS curve_name", f"{x} AS x_value", f"{y} AS y_value"]
+        return curve.selectExpr(*VERSION, "point_no", "last_point", "threshold", *axes)
+
+    def nearest(numerator: str, denominator: str) -> Column:
+        return F.expr(f"(2 * {numerator} + {denominator}) div (2 * {denominator})")
+
+    pr = as_x_and_y(precision_recall_curve(points), "pr", "recall_score", "precision_score")
+    roc = as_x_and_y(roc_curve(points), "roc", "fpr", "tpr")
+    last_sample = f"least(last_point, {samples - 1})"
+    return (
+        pr.unionByName(roc)
+        .withColumn("sample_no", nearest(f"point_no * {last_sample}", "last_point").cast("int"))
+        .where(F.col("point_no") == nearest("sample_no * last_point", last_sample))
+        .select(*VERSION, "curve_name", "sample_no", "point_no", "threshold", "x_value", "y_value")
+    )

@@ -103,9 +103,12 @@ def score_summary(counts: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     bunched. So the ROC area moves by under ``0.5 / bins``, and average precision by that share
     times the logarithm of the number of scores.
     """
-    share = f"coalesce(({{}}) * {bins} div nullif(all_positives, 0), 0)".format
-    bin_no = F.expr(f"{share('lower_positives')} + {share('lower_positives + positives')}")
-    merged = curves.operating_points(counts).groupBy(*curves.VERSION, bin_no.alias("bin_no"))
+    # The sum of the bins in which a score's laundering begins and ends. Scores within one bin share
+    # it, and a score that crosses into another bin has it to itself.
+    begins = f"lower_positives * {bins} div greatest(all_positives, 1)"
+    ends = f"(lower_positives + positives) * {bins} div greatest(all_positives, 1)"
+    bin_no = F.expr(f"{begins} + {ends} AS bin_no")
+    merged = curves.operating_points(counts).groupBy(*curves.VERSION, bin_no)
     return merged.agg(
         F.min("score").alias("score"),
         F.sum("positives").alias("positives"),

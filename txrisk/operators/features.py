@@ -77,16 +77,19 @@ def with_row_features(rows: DataFrame, high_value_threshold: Decimal | None) ->
 def gold_features(transfers: DataFrame) -> DataFrame:
     """A stored silver table with all 33 model features.
 
-    The table-wide statistics are computed side by side before any row is shuffled.
+    The table-wide statistics are computed side by side before any row is shuffled. For ordinary
+    senders one shuffle then serves both windows and the join with their statistics. Only the rows
+    of hot senders, whose number is bounded, are sliced once by amount and once by time.
     """
-    (senders, receivers), threshold, by_time, by_amount = concurrently(
+    (senders, receivers), threshold, (ordinary, hot, is_hot) = concurrently(
         transfers.sparkSession,
         lambda: _account_lookups(transfers),
         lambda: amounts.high_value_threshold(transfers),
-        lambda: in_time_order(transfers),
-        lambda: amounts.in_amount_order(transfers),
+        lambda: _sender_windows(transfers),
+    )
+    rows = ordinary.join(senders.join_side(), "from_account", "left").unionByName(
+        join_on(hot, F.broadcast(senders.rows.where(is_hot)), senders.keys)
     )
-    rows = _with_sender_features(transfers, senders, by_time, by_amount)
     return with_row_features(receivers.attach(rows, "transaction_id", basis=transfers), threshold)
 
 
@@ -102,14 +105,15 @@ def _account_lookups(transfers: DataFrame) -> tuple[Lookup, Lookup]:
     return profiles.widened(sender_ranks), receiver_ranks
 
 
-def _with_sender_features(
-    transfers: DataFrame, senders: Lookup, by_time: OrderedGroups, by_amount: OrderedGroups
-) -> DataFrame:
-    """Attach each sender's row and compute both of its windows.
+def _sender_windows(transfers: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+    """Percentile and velocity for ordinary and for hot senders, and the test that parts them.
 
-    For ordinary senders one shuffle serves all three. Only the rows of hot senders, whose number
-    is bounded, are sliced once by time and once by amount.
+    The null sender counts as hot, so that the others can be joined by plain equality, which is
+    what lets Spark reuse their partitioning.
     """
+    total_rows = transfers.count()
+    by_amount = amounts.in_amount_order(transfers, total_rows=total_rows)
+    by_time = in_time_order(transfers, total_rows=total_rows)
 
     def with_windows(rows: DataFrame, ranked: OrderedGroups, timeline: OrderedGroups) -> DataFrame:
         # In the other order, Spark would interleave the windows and sort twice for each.
@@ -117,10 +121,7 @@ def _with_sender_features(
 
     is_hot = by_time.is_cut() | by_amount.is_cut() | F.col("from_account").isNull()
     ordinary = with_windows(transfers.where(~is_hot), by_amount.uncut(), by_time.uncut())
-    hot = with_windows(transfers.where(is_hot), by_amount, by_time)
-    return ordinary.join(senders.join_side(), "from_account", "left").unionByName(
-        join_on(hot, F.broadcast(senders.rows.where(is_hot)), senders.keys)
-    )
+    return ordinary, with_windows(transfers.where(is_hot), by_amount, by_time), is_hot
 
 
 def amount_features(transfers: DataFrame) -> DataFrame:
@@ -184,14 +185,13 @@ def paged_features(transfers: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 
 def describe_features(training: DataFrame) -> DataFrame:
     """One row per feature of a table of features and the label: its range, mean and row counts."""
-    value = "double(`{0}`)".format
-    summaries = [
-        F.expr(f"struct(min({value(name)}), max({value(name)}), avg({value(name)}))")
-        .cast("struct<min_value: double, max_value: double, mean_value: double>")
-        .alias(name)
-        for name in training.columns
-        if name != LABEL
-    ]
+
+    def summary(name: str) -> Column:
+        value = F.col(name).cast("double")
+        parts = {"min_value": F.min(value), "max_value": F.max(value), "mean_value": F.avg(value)}
+        return F.struct(*(part.alias(label) for label, part in parts.items())).alias(name)
+
+    summaries = [summary(name) for name in training.columns if name != LABEL]
     counts = {
         "row_count": F.count("*"),
         "labelled_rows": F.count(LABEL),

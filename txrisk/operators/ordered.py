@@ -139,8 +139,8 @@ class OrderedGroups:
     def accumulate(self, onto: DataFrame | None = None, **measures: Measure) -> DataFrame:
         """The rows with a column for each of ``measures``. They are shuffled once.
 
-        ``onto`` is a frame of the same rows with more columns, to be extended in their place. The
-        totals of slices take a further scan, which still reads the cheaper original.
+        ``onto`` holds whole groups of the same rows with more columns, to be extended in their
+        place. The totals of slices take a further scan, which still reads the cheaper original.
         """
         return self._measure(self.rows if onto is None else onto, measures).drop(SLICE)
 

@@ -8,9 +8,7 @@ edges for one task are salted. Ranks are checkpointed as the iterations go.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -74,12 +72,20 @@ class _Graph:
                 F.expr(f"{base}D + {DAMPING}D * sum(pagerank * share) AS pagerank"),
                 F.expr("max(if(is_dangling IS NULL, NULL, pagerank)) AS previous"),
                 F.expr("max(is_dangling) AS is_dangling"),
+                F.expr("sum(if(from_account = account_id, share, 0)) AS own_share"),
             )
         )
 
+    def jacobi_step(self, ranks: DataFrame, base: float) -> DataFrame:
+        """A step with the same fixed point that settles at once what an account pays to itself.
 
-@contextmanager
-def _laid_out(edges: DataFrame, saved_rows: int | None = None) -> Iterator[_Graph]:
+        Accounts that mostly pay themselves are otherwise the last to settle.
+        """
+        settled = f"previous + (pagerank - previous) / (1 - {DAMPING}D * own_share) AS pagerank"
+        return self.step(ranks, base).selectExpr("account_id", "previous", settled)
+
+
+def _lay_out(edges: DataFrame, saved_rows: int | None = None) -> _Graph:
     spark = edges.sparkSession
     if saved_rows is None:
         edges, saved_rows = counted_checkpoint(edges.drop("transactions"))
@@ -110,8 +116,7 @@ def _laid_out(edges: DataFrame, saved_rows: int | None = None) -> Iterator[_Grap
             "if(total_amount > 0, NULL, out_weight = 0) AS is_dangling",
         )
     )
-    with cached(checkpoint(links)) as links:
-        yield _Graph(nodes, links, salting, **found)
+    return _Graph(nodes, links, salting, **found)
 
 
 def pagerank(
@@ -127,10 +132,11 @@ def pagerank(
         "change": F.expr("coalesce(sum(abs(pagerank - previous)), 0)"),
         "dangling_rank": F.expr("sum(if(is_dangling, pagerank, 0))"),
     }
-    with _laid_out(edges, saved_rows) as graph:
-        accounts = max(graph.accounts, 1)
-        ranks = graph.nodes.withColumn("pagerank", F.lit(1 / accounts))
-        dangling_rank = graph.dangling / accounts
+    graph = _lay_out(edges, saved_rows)
+    accounts = max(graph.accounts, 1)
+    ranks = graph.nodes.withColumn("pagerank", F.lit(1 / accounts))
+    dangling_rank = graph.dangling / accounts
+    with cached(graph.links):
         for iteration in range(1, max_iterations + 1):
             base = (1 - DAMPING + DAMPING * dangling_rank) / accounts
             ranks, found = measured(checkpoint, graph.step(ranks, base), **measures)
@@ -154,16 +160,18 @@ def converged_pagerank(
         "change": F.expr("coalesce(max(abs(pagerank / previous - 1)), 0)"),
         "total": F.sum("pagerank"),
     }
-    with _laid_out(edges) as graph:
-        ranks = start = _warm_start(graph, earlier)
-        for _ in range(MAX_CHECKPOINTS):
-            for _ in range(STEPS_PER_CHECKPOINT):
-                ranks = graph.step(ranks, base=1.0)
-            ranks, found = measured(checkpoint, ranks, **measures)
-            if found["change"] <= _settled_change(graph.accounts, relative_error):
-                scaled = ranks.withColumn("pagerank", F.col("pagerank") / found["total"])
-                ranked = scaled.join(start.drop("pagerank"), "account_id")
-                return hand_over(ranked.selectExpr(*ACCOUNT_RANKS, "is_new"), edges.sparkSession)
+    graph = _lay_out(edges)
+    # A job of several steps names the links several times, and Spark's cache serves only the first.
+    graph = replace(graph, links=checkpoint(graph.links))
+    ranks = start = _warm_start(graph, earlier)
+    for _ in range(MAX_CHECKPOINTS):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            ranks = graph.jacobi_step(ranks, base=1.0)
+        ranks, found = measured(checkpoint, ranks, **measures)
+        if found["change"] <= _settled_change(graph.accounts, relative_error):
+            scaled = ranks.withColumn("pagerank", F.col("pagerank") / found["total"])
+            ranked = scaled.join(start.drop("pagerank"), "account_id")
+            return hand_over(ranked.selectExpr(*ACCOUNT_RANKS, "is_new"), edges.sparkSession)
     raise NotConvergedError(f"PageRank did not come within {relative_error} of its fixed point.")
 
 
@@ -182,9 +190,10 @@ def _warm_start(graph: _Graph, earlier: DataFrame) -> DataFrame:
 def _settled_change(accounts: int, relative_error: float) -> float:
     """The greatest relative change in one step that still proves ``relative_error``.
 
-    No later step changes any rank by a greater share than this one did. After ``horizon`` more
-    steps, damping has also shrunk the change of the whole graph below that share of the least
-    rank, and the rest is a geometric series. Scaling the ranks to sum to 1 can double the error.
+    The error is the sum of all later changes, and none of those is a greater share of its rank.
+    After ``horizon`` more steps, damping has also shrunk the change of the whole graph below that
+    share of the least rank, and the rest is a geometric series.
+    Scaling the ranks to sum to 1 can double the error.
     """
     horizon = math.log(max(accounts, 1) / (1 - DAMPING), 1 / DAMPING)
     return relative_error / (2 * (1 + relative_error) * (horizon + 1 / (1 - DAMPING)))

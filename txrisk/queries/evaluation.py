@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txrisk.operators import curves, drift, estimates, metrics, requests, scores
 from txrisk.operators.features import gold_features, signal_features
 from txrisk.plans import monitoring
-from txrisk.runtime import scratch_folder
+from txrisk.runtime import checkpoint, scratch_folder
 from txrisk.schemas import FEATURE_DRIFT, MODEL_FEATURES, PERFORMANCE_HISTORY
 from txrisk.sources.extracts import read_extract
 from txrisk.sources.warehouse import Warehouse
@@ -52,17 +52,18 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each version's whole precision-recall curve, one point per distinct score."""
-    return curves.precision_recall_curve(curves.curve_points(_counts(spark, data_dir)))
+    points = curves.operating_points(_counts(spark, data_dir))
+    return curves.precision_recall_curve(points).drop("last_point")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each version's ROC curve without the points that do not shape it."""
-    return curves.roc_curve(curves.curve_points(_counts(spark, data_dir)))
+    return curves.roc_curve(curves.curve_points(_counts(spark, data_dir))).drop("last_point")
 
 
 def downsampled_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin both curves of each version to at most 200 evenly spaced points, for plotting."""
-    return curves.downsampled_curves(curves.curve_points(_counts(spark, data_dir)))
+    return curves.downsampled_curves(checkpoint(curves.curve_points(_counts(spark, data_dir))))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

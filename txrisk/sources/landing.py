@@ -1,8 +1,8 @@
 """A landing folder of delivered CSV files, read as numbered lines.
 
 A delivery is one file, plain or compressed. One too large for a single writer may instead be a
-folder ``delivery=<URL-encoded file name>`` of chunks that follow each other in name order, of
-which only the first has the header. Either must appear whole, by a rename.
+folder ``delivery=<URL-encoded file name>`` of consecutively numbered chunks, of which only the
+first has the header. Either must appear whole, by a rename.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     entry = entry_of(F.col("uri"))
     chunked_name = F.url_decode(_unescape(F.substr(entry, F.lit(len(CHUNKED) + 2))))
     name = F.when(entry.startswith(f"{CHUNKED}="), chunked_name).otherwise(entry)
-    through_split = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*split))
+    in_file = Window.partitionBy("file_name").orderBy(F.length("uri"), *split)
+    through_split = F.sum("lines").over(in_file)
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_no").alias("last_row"))
