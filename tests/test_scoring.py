@@ -10,10 +10,10 @@ from tests.support import assert_matches_sql, assert_rows, column, killed_after_
 from txrisk.errors import InvalidInputError
 from txrisk.functions.risk import decision
 from txrisk.models.linear import LinearModel, Term
-from txrisk.operators import metrics, scores
+from txrisk.operators import curves, metrics, scores
 from txrisk.plans import audit, monitoring, scoring
 from txrisk.queries import evaluation_sql, ingestion_sql, scoring_sql
-from txrisk.runtime import small_frame
+from txrisk.runtime import checkpoint, small_frame
 from txrisk.schemas import SCORE_RESPONSES
 from txrisk.sources import replay
 from txrisk.sources.documents import write_documents
@@ -119,6 +119,16 @@ def test_ratios_of_a_very_rare_class(spark):
     assert_rows(found, [(0.01, 0.75, 60 / 3040)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_curves_of_unrounded_scores_are_sliced_and_the_same(odd, odd_dir):
+    labelled = scores.labelled_scores(odd("prediction_log"), odd("processed_transactions"))
+    unrounded = labelled.withColumn("fraud_probability", labelled.fraud_probability.cast("double"))
+    points = checkpoint(curves.curve_points(curves.score_counts(unrounded)))
+    stated = f"""SELECT * REPLACE (threshold::DOUBLE AS threshold)
+        FROM ({evaluation_sql.DOWNSAMPLED_CURVES})"""
+    assert_matches_sql(curves.downsampled_curves(points), stated, odd_dir)
+
+
 def test_infinite_numbers_become_null_at_any_depth(spark, tmp_path):
     nested = """named_struct('curve', array(1D, double('inf'), NULL),
         'by', map('k', array(named_struct('x', float('-inf'))))) AS nested"""

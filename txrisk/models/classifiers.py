@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
+import random
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 from typing import Any
 
+import numpy as np
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
+    ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -24,7 +28,7 @@ from txrisk.errors import InvalidInputError
 from txrisk.models.linear import LinearModel, Term
 from txrisk.models.scorer import DEFAULT_VERSION, require_features
 from txrisk.models.split import SEED, stratified_split
-from txrisk.runtime import checkpoint, task_count
+from txrisk.runtime import checkpoint, concurrently, task_count
 from txrisk.schemas import LABEL, MODEL_FEATURES
 from txrisk.session import hand_over, iteration_session
 from txrisk.sources import filesystem
@@ -96,10 +100,17 @@ class FittedModel:
         """The columns that the model reads, in vector order."""
         return self.pipeline.stages[0].getInputCols()
 
+    @property
+    def classifiers(self) -> list[ProbabilisticClassificationModel]:
+        """The stages whose probabilities are averaged: one, or the groves of a forest."""
+        stages = self.pipeline.stages
+        return [stage for stage in stages if isinstance(stage, ProbabilisticClassificationModel)]
+
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with an unrounded ``fraud_probability``."""
         require_features(rows, self.features)
-        probability = vector_to_array("probability")[1].alias("fraud_probability")
+        votes = [vector_to_array(part.getProbabilityCol())[1] for part in self.classifiers]
+        probability = (sum(votes) / len(votes)).alias("fraud_probability")
         return self.pipeline.transform(rows).select(*rows.columns, probability)
 
     def importances(self) -> list[tuple[str, float]]:
@@ -107,11 +118,14 @@ class FittedModel:
 
         That is the size of a standardised coefficient, or a share of the trees' impurity reduction.
         """
-        classifier = self.pipeline.stages[-1]
-        is_linear = isinstance(classifier, LogisticRegressionModel)
-        weights = classifier.coefficients if is_linear else classifier.featureImportances
-        sizes = [round(abs(float(weight)), IMPORTANCE_DECIMALS) for weight in weights.toArray()]
-        return sorted(zip(self.features, sizes), key=lambda entry: -entry[1])
+
+        def weights(part: ProbabilisticClassificationModel) -> np.ndarray:
+            is_linear = isinstance(part, LogisticRegressionModel)
+            return np.abs((part.coefficients if is_linear else part.featureImportances).toArray())
+
+        mean = np.mean([weights(part) for part in self.classifiers], axis=0)
+        rounded = zip(self.features, mean.round(IMPORTANCE_DECIMALS).tolist())
+        return sorted(rounded, key=lambda entry: -entry[1])
 
 
 @dataclass(frozen=True)
@@ -171,11 +185,27 @@ class LogisticRecipe(Recipe):
 
 @dataclass(frozen=True)
 class ForestRecipe(Recipe):
-    """A random forest in which both classes carry the same total weight."""
+    """A random forest in which both classes carry the same total weight.
+
+    Its trees are independent, so they are grown as equal groves side by side. A task then holds the
+    split statistics of one grove only, which is much kinder to memory and processor caches.
+    """
+
+    max_groves: int = 6
 
     def _stages(self, training: TrainingSet) -> list[Transformer]:
         rows = training.weighted(training.size / 2)
-        return [RandomForestClassifier(cacheNodeIds=True, **COLUMNS, **self.settings).fit(rows)]
+        trees, seed = self.settings["numTrees"], self.settings["seed"]
+        groves = math.gcd(trees, self.max_groves)
+
+        def grow(number: int, grove_seed: int) -> Transformer:
+            settings = {**self.settings, "numTrees": trees // groves, "seed": grove_seed}
+            outputs = {**COLUMNS, "probabilityCol": f"probability_{number}"}
+            outputs |= {"rawPredictionCol": f"votes_{number}", "predictionCol": f"class_{number}"}
+            return RandomForestClassifier(cacheNodeIds=True, **outputs, **settings).fit(rows)
+
+        seeds = random.Random(seed).sample(range(2**31), groves)
+        return concurrently(rows.sparkSession, *(partial(grow, *each) for each in enumerate(seeds)))
 
 
 @dataclass(frozen=True)

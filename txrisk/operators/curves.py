@@ -15,6 +15,7 @@ from txrisk.operators.ordered import (
     sum_all,
     sum_before,
 )
+from txrisk.runtime import counted_checkpoint
 from txrisk.schemas import LABEL, LOGGED_SCORE
 
 VERSION = ("model_version",)
@@ -33,7 +34,8 @@ def _ascending(counts: DataFrame, keys: Sequence[str]) -> OrderedGroups:
     if dict(counts.dtypes)["score"] == LOGGED_SCORE:
         groups = OrderedGroups(counts, keys, ["score"])
     else:
-        groups = OrderedGroups.computed(counts, keys, ["score"])
+        counts, total_rows = counted_checkpoint(counts)
+        groups = OrderedGroups(counts, keys, ["score"]).cut_counts(total_rows)
     return groups.extended(
         all_positives=sum_all("positives"),
         all_negatives=sum_all("negatives"),

@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import kolmogorov_tail
 from txrisk.operators.ordered import OrderedGroups, sum_all, sum_before
-from txrisk.operators.skew import Lookup, min_slice_rows
+from txrisk.operators.skew import Lookup
 from txrisk.operators.velocity import in_time_order, with_velocity
 from txrisk.runtime import checkpoint, concurrently, measured
 from txrisk.schemas import DRIFT_TEST
 
 SIGNIFICANCE = 0.05
-# Value counts are so narrow that one task is quicker through this many slices than cutting is.
-UNCUT_SLICES = 5
 
 MONITORED_FEATURES = [
     "amount_usd",
@@ -56,14 +53,9 @@ def ks_tests(counts: DataFrame, key: str, period: str) -> DataFrame:
     """
     counts, found = measured(checkpoint, counts, rows=F.count("*"), later=F.count(period))
     is_later = F.col(period).isNotNull()
-    everything = OrderedGroups(counts, [key], ["value", period])
-    periods = OrderedGroups(counts.where(is_later), [key, period], ["value"])
-    if found["rows"] > UNCUT_SLICES * min_slice_rows(counts.sparkSession):
-        everything, periods = concurrently(
-            counts.sparkSession,
-            partial(everything.cut, found["rows"]),
-            partial(periods.cut, found["later"]),
-        )
+    everything = OrderedGroups(counts, [key], ["value", period]).cut_counts(found["rows"])
+    later = counts.where(is_later)
+    periods = OrderedGroups(later, [key, period], ["value"]).cut_counts(found["later"])
     baseline = F.when(~is_later, F.col("count"))
     placed = everything.accumulate(
         reference_up_to=sum_before(baseline),

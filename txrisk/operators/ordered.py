@@ -17,11 +17,12 @@ from pyspark.sql.types import ArrayType
 
 from txrisk.functions.arrays import count_below
 from txrisk.operators.keyed import join_on
-from txrisk.operators.skew import hash_among, key_hash, slice_rows, slice_sample
+from txrisk.operators.skew import hash_among, key_hash, min_slice_rows, slice_rows, slice_sample
 from txrisk.runtime import MIN_TASKS, counted_checkpoint
 
 GROUP = "_group"
 SLICE = "_slice"
+UNCUT_COUNT_SLICES = 5
 
 
 @dataclass(frozen=True)
@@ -154,6 +155,11 @@ class OrderedGroups:
         cuts = Cuts.every(limit, self.rows, self.keys, self.order) if total_rows > limit else None
         return replace(self, cuts=cuts)
 
+    def cut_counts(self, total_rows: int) -> OrderedGroups:
+        """Like :meth:`cut`, for counts per value, which are so narrow that cutting pays later."""
+        few = total_rows <= UNCUT_COUNT_SLICES * min_slice_rows(self.rows.sparkSession)
+        return self if few else self.cut(total_rows)
+
     def is_cut(self) -> Column:
         """Whether a row's group is cut; never null. There are no more such groups than cuts."""
         return self.cuts.is_cut if self.cuts else F.lit(False)

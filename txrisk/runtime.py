@@ -22,7 +22,7 @@ from txrisk.schemas import Columns, ddl
 from txrisk.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MIN_TASK_ROWS = 20_000
+MIN_TASK_ROWS = 50_000
 MAX_TASK_ROWS = 2_000_000
 MIN_TASKS = 4
 
