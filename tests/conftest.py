@@ -14,14 +14,19 @@ from txrisk.sources.extracts import read_extract
 from txrisk.sources.warehouse import Warehouse
 
 # The tests run thousands of tiny jobs, for which the JVM's optimising compiler only costs time.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g -XX:MetaspaceSize=1g"
+)
 
 
 @pytest.fixture(scope="session")
 def spark():
     """A local session in which a failed task is tried once more, as on a cluster."""
     options = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": QUICK_JVM,
     }

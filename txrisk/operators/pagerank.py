@@ -192,8 +192,8 @@ def _settled_change(accounts: int, relative_error: float) -> float:
 
     The error is the sum of all later changes, and none of those is a greater share of its rank.
     After ``horizon`` more steps, damping has also shrunk the change of the whole graph below that
-    share of the least rank, and the rest is a geometric series.
-    Scaling the ranks to sum to 1 can double the error.
+    share of the least rank, and the rest is a geometric series. Scaling the ranks to sum to 1 can
+    double the error.
     """
     horizon = math.log(max(accounts, 1) / (1 - DAMPING), 1 / DAMPING)
     return relative_error / (2 * (1 + relative_error) * (horizon + 1 / (1 - DAMPING)))
