@@ -8,8 +8,8 @@ from functools import partial
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import AS_IF_LARGE, settings
-from txrisk.session import build_session
+from tests.support import AS_IF_LARGE
+from txrisk.session import build_session, settings
 from txrisk.sources.extracts import read_extract
 from txrisk.sources.warehouse import Warehouse
 

@@ -116,19 +116,6 @@ def files_of(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 @contextmanager
 def killed_after_writing(table: Table) -> Iterator[None]:
     """Expect the block to die just after its first write to ``table``, and write nothing more."""

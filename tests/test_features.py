@@ -15,7 +15,6 @@ from tests.support import (
     column,
     killed_after_writing,
     plan_of,
-    settings,
     silver_rows,
 )
 from txrisk.errors import InvalidInputError, MissingInputError
@@ -26,6 +25,7 @@ from txrisk.operators.skew import BROADCAST_BYTES_SETTING, MIN_SLICE_ROWS_SETTIN
 from txrisk.plans import gold
 from txrisk.queries import features_sql
 from txrisk.schemas import ACCOUNT_PROFILES, LABEL, VELOCITY_FEATURES
+from txrisk.session import settings
 from txrisk.sources import feature_files
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, assert_rows, plan_of, settings, silver_rows
+from tests.support import as_tuples, assert_rows, plan_of, silver_rows
 from txrisk.operators import ordered
 from txrisk.operators.keyed import top_per_key
 from txrisk.operators.ordered import OrderedGroups
@@ -20,6 +20,7 @@ from txrisk.operators.skew import (
     Salting,
 )
 from txrisk.runtime import small_frame, stage
+from txrisk.session import settings
 
 COLUMNS = {"key": "string", "day": "int", "id": "bigint", "value": "bigint"}
 ROWS = 3000

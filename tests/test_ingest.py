@@ -7,10 +7,11 @@ from unittest import mock
 import pytest
 
 from tests.odd_tables import ACCOUNT_HEADER, TRANSFER_HEADER
-from tests.support import assert_rows, column, files_of, killed_after_writing, settings
+from tests.support import assert_rows, column, files_of, killed_after_writing
 from txrisk.errors import MissingInputError, VerificationError
 from txrisk.operators.runs import current_runs
 from txrisk.plans import ingest, load_reports, maintenance
+from txrisk.session import settings
 from txrisk.sources import landing
 from txrisk.sources.tables import Table
 

@@ -36,6 +36,11 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table that measures ``size`` bytes may be sent to every executor."""
+    return size < int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one key a task may take: a small part of a shuffle partition.
 
@@ -169,5 +174,4 @@ class Lookup:
         return join_on(spread, repeated, salting.join_keys, how).drop(SALT)
 
     def _fits_broadcast(self) -> bool:
-        settings = self.rows.sparkSession.conf
-        return self.size < int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return fits_broadcast(self.rows.sparkSession, self.size)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,15 +30,31 @@ SETTINGS = {
 
 
 def build_session(
-    app_name: str = "txrisk", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "txrisk", master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(options or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def iteration_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A sibling of ``spark`` for loops, so that the caller's own settings stay as they are.
 

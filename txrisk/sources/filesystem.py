@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,19 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, so that it means the same anywhere."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.makeQualified(hadoop_path).toString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; fail if there is one already."""
+    system, hadoop_path = _resolve(spark, path)
+    with closing(system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, hadoop_path = _resolve(spark, path)
