@@ -11,22 +11,63 @@ from txrisk.schemas import EXCHANGE_RATES
 from txrisk.sources.tables import Table
 
 # Approximate US dollars per unit, by ISO code and by the names that transfer files use.
-DEFAULT_USD_RATES = """
-    USD 1.0, EUR 1.08, GBP 1.27, JPY 0.0067, CAD 0.74, AUD 0.65, CHF 1.13, CNY 0.14, INR 0.012,
-    BRL 0.20, MXN 0.058, SGD 0.74, HKD 0.128, NZD 0.60, SEK 0.095, KRW 0.00075, NOK 0.095,
-    PLN 0.25, ZAR 0.055, THB 0.029,
-    US Dollar 1.0, Euro 1.08, Bitcoin 45000.0, Australian Dollar 0.65, Yen 0.0067, Yuan 0.14,
-    Rupee 0.012, Real 0.20, Peso 0.058, Pound Sterling 1.27, Canadian Dollar 0.74,
-    Swiss Franc 1.13, Ringgit 0.22, Ruble 0.011, Rupiah 0.000065, Won 0.00075, Rand 0.055,
-    Lira 0.033, Dong 0.000040, Shekel 0.27, Baht 0.029, Krone 0.095, Zloty 0.25, Riyal 0.27,
-    Saudi Riyal 0.27, Dirham 0.27, Dinar 3.25, UK Pound 1.27, Mexican Peso 0.058, Brazil Real 0.20
-"""
+DEFAULT_USD_RATES = {
+    "USD": Decimal("1.0"),
+    "EUR": Decimal("1.08"),
+    "GBP": Decimal("1.27"),
+    "JPY": Decimal("0.0067"),
+    "CAD": Decimal("0.74"),
+    "AUD": Decimal("0.65"),
+    "CHF": Decimal("1.13"),
+    "CNY": Decimal("0.14"),
+    "INR": Decimal("0.012"),
+    "BRL": Decimal("0.20"),
+    "MXN": Decimal("0.058"),
+    "SGD": Decimal("0.74"),
+    "HKD": Decimal("0.128"),
+    "NZD": Decimal("0.60"),
+    "SEK": Decimal("0.095"),
+    "KRW": Decimal("0.00075"),
+    "NOK": Decimal("0.095"),
+    "PLN": Decimal("0.25"),
+    "ZAR": Decimal("0.055"),
+    "THB": Decimal("0.029"),
+    "US Dollar": Decimal("1.0"),
+    "Euro": Decimal("1.08"),
+    "Bitcoin": Decimal("45000.0"),
+    "Australian Dollar": Decimal("0.65"),
+    "Yen": Decimal("0.0067"),
+    "Yuan": Decimal("0.14"),
+    "Rupee": Decimal("0.012"),
+    "Real": Decimal("0.20"),
+    "Peso": Decimal("0.058"),
+    "Pound Sterling": Decimal("1.27"),
+    "Canadian Dollar": Decimal("0.74"),
+    "Swiss Franc": Decimal("1.13"),
+    "Ringgit": Decimal("0.22"),
+    "Ruble": Decimal("0.011"),
+    "Rupiah": Decimal("0.000065"),
+    "Won": Decimal("0.00075"),
+    "Rand": Decimal("0.055"),
+    "Lira": Decimal("0.033"),
+    "Dong": Decimal("0.000040"),
+    "Shekel": Decimal("0.27"),
+    "Baht": Decimal("0.029"),
+    "Krone": Decimal("0.095"),
+    "Zloty": Decimal("0.25"),
+    "Riyal": Decimal("0.27"),
+    "Saudi Riyal": Decimal("0.27"),
+    "Dirham": Decimal("0.27"),
+    "Dinar": Decimal("3.25"),
+    "UK Pound": Decimal("1.27"),
+    "Mexican Peso": Decimal("0.058"),
+    "Brazil Real": Decimal("0.20"),
+}
 
 
 def read_rates(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The Parquet table of ``currency`` and ``usd_rate`` at ``path``, or the default rates."""
     if path is not None:
         return Table(spark, path, EXCHANGE_RATES).read()
-    entries = (entry.strip().rsplit(" ", 1) for entry in DEFAULT_USD_RATES.split(","))
-    rows = [{"currency": currency, "usd_rate": Decimal(rate)} for currency, rate in entries]
+    rows = [{"currency": name, "usd_rate": rate} for name, rate in DEFAULT_USD_RATES.items()]
     return small_frame(spark, rows, EXCHANGE_RATES)
