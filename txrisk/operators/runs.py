@@ -18,7 +18,8 @@ EVENT_ORDER = f"struct(run_status IN ('{SUCCESS}', '{FAILED}'), event_id)"
 
 def current_runs(events: DataFrame) -> DataFrame:
     """The deciding event of each run, with the run's whole seconds if it has finished."""
-    duration = F.timestamp_diff("SECOND", "started_at", "finished_at")
+    # A subtraction, unlike timestampdiff, does not pass through the session's time zone.
+    duration = F.expr("(finished_at - started_at) div INTERVAL 1 SECOND")
     return last_per_key(events, ["run_id"], EVENT_ORDER).withColumn("duration_seconds", duration)
 
 
