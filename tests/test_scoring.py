@@ -10,11 +10,11 @@ from tests.support import assert_matches_sql, assert_rows, column, killed_after_
 from txrisk.errors import InvalidInputError
 from txrisk.functions.risk import decision
 from txrisk.models.linear import LinearModel, Term
-from txrisk.operators import curves, metrics, scores
+from txrisk.operators import curves, metrics, requests, scores
 from txrisk.plans import audit, monitoring, scoring
 from txrisk.queries import evaluation_sql, ingestion_sql, scoring_sql
 from txrisk.runtime import checkpoint, small_frame
-from txrisk.schemas import SCORE_RESPONSES
+from txrisk.schemas import SCORE_REQUESTS, SCORE_RESPONSES
 from txrisk.sources import replay
 from txrisk.sources.documents import write_documents
 
@@ -81,6 +81,24 @@ def test_requests_are_answered_and_quarantined_once(warehouse, odd, odd_dir, tab
     assert_matches_sql(quarantined, invalid, odd_dir)
 
 
+def test_only_one_well_formed_object_gives_numbers(spark):
+    # The payloads are made up for the test. Each has the amount that it should give.
+    payloads = {
+        '{"amount_usd": true, "a": "x\\"true", "b": -Infinity, "c": "+INF"}': 1.0,
+        '{"amount_usd": "true", "amount_usd":false}': 0.0,
+        '{"amount_usd": true, "amount_usd": "true"}': None,
+        '{"amount_usd": "tru\\u0065"}': None,
+        '{"amount_usd": 1true}': None,
+        '{"amount_usd": 2, "a": +INF}': None,
+        '{"amount_usd": 2, "a": [+Infinity]}': None,
+        '{"amount_usd": 2},{"_txrisk_end_of_text":1}] junk': None,
+        '{"a": "%s", "b": [%s], "amount_usd": true}' % ("x\\n" * 50_000, "1, " * 50_000 + "1"): 1.0,
+    }
+    rows = [{"request_id": number, "payload": text} for number, text in enumerate(payloads)]
+    vectors = requests.feature_vectors(small_frame(spark, rows, SCORE_REQUESTS))
+    assert column(vectors, "amount_usd", "request_id") == list(payloads.values())
+
+
 def test_logged_scores_merge_in_any_order_and_any_number_of_times(warehouse, odd, odd_dir):
     log, transfers = odd("prediction_log"), odd("processed_transactions")
     earlier, later = replay.by_id_range(log, "prediction_id", 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,8 +12,15 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapTyp
 from txrisk.functions.arrays import let
 
 NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-END_MARK = "_txrisk_end_of_text"
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Spark's parser takes these for infinities too, besides the accepted Infinity and -Infinity.
+OTHER_INFINITIES = r"INF|\+Infinity"
+
+
+def _bare(words: str) -> str:
+    """A pattern for the next of ``words`` outside any string; group 1 is the text before it."""
+    return rf'\G((?:{STRING}|(?!{words})[^"])*+)(?:{words})'
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
@@ -20,19 +28,22 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
 
     The array itself is null unless ``text`` is exactly one well-formed object. Spark's parser
     ignores whatever follows a value, so the text is parsed as the first element of a list whose
-    second, a marker, has to be reached. It also gives true and "true" the same text, so the
-    quoted words are spoilt beforehand.
+    second, a random marker, has to be reached. It also gives true and "true" the same text, so the
+    boolean tokens are read as the numbers 1 and 0.
     """
-    unambiguous = F.regexp_replace(text, '"(true|false)"', '"$1 "')
-    listed = F.concat(F.lit("["), unambiguous, F.lit(f',{{"{END_MARK}":1}}]'))
-    fields = ", ".join(f"`{name}` string" for name in [*names, END_MARK])
+    end_mark, numeric = secrets.token_hex(16), text
+    for word, number in {"true": 1, "false": 0}.items():
+        numeric = F.regexp_replace(numeric, _bare(word), f"$1 {number} ")
+    listed = F.concat(F.lit("["), numeric, F.lit(f',{{"{end_mark}":1}}]'))
+    fields = ", ".join(f"`{name}` string" for name in [*names, end_mark])
 
     def pick(parsed: Column) -> Column:
-        body, mark = F.get(parsed, 0), F.get(parsed, 1)[END_MARK]
+        body, mark = F.get(parsed, 0), F.get(parsed, 1)[end_mark]
         is_object = (F.size(parsed) == 2) & body.isNotNull() & mark.isNotNull()
         return F.when(is_object, F.array(*(body[name] for name in names)))
 
-    return let(F.from_json(listed, f"array<struct<{fields}>>", STRICT), pick)
+    picked = let(F.from_json(listed, f"array<struct<{fields}>>", STRICT), pick)
+    return F.when(~text.rlike(_bare(OTHER_INFINITIES)), picked)
 
 
 def finite(number: Column) -> Column:
@@ -41,9 +52,8 @@ def finite(number: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite number that a field's text states, with 1 for true and 0 for false."""
-    number = F.when(text.rlike(NUMBER), finite(text.try_cast("double")))
-    return number.when(text == "true", 1.0).when(text == "false", 0.0)
+    """The finite number that a field's text states, if it states one."""
+    return F.when(text.rlike(NUMBER), finite(text.try_cast("double")))
 
 
 def finite_throughout(value: Column, data_type: DataType) -> Column:
