@@ -38,16 +38,18 @@ def write_features(features: DataFrame, path: str) -> None:
     _in_gold_types(features).write.format(file_format).options(**options).save(path)
 
 
-def read_features(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Load a feature table. Both formats give known columns their gold types.
 
-    Further CSV columns are read as doubles. Where no text holds a line break, pass
-    ``multi_line=False`` so that one large CSV file is read in parallel splits.
+    Further CSV columns are read as doubles. A large CSV file is read in parallel splits, unless a
+    quoted field holds a line break: then a split cannot know where its first record begins.
     """
     file_format = format_of(path)
     filesystem.require(spark, path, "feature table")
     if file_format == "parquet":
         return _in_gold_types(spark.read.parquet(filesystem.literal(path)))
+    lines = spark.read.text(filesystem.literal(path))
+    multi_line = not lines.where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
     reader = spark.read.options(**CSV_OPTIONS, **CSV_READ_OPTIONS, multiLine=multi_line)
     names = reader.csv(filesystem.literal(path)).columns
     schema = ddl({name: GOLD_FEATURES.get(name, "double") for name in names})
