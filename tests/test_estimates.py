@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import ALL_NINES
-from tests.support import as_tuples, assert_rows, by_key, run_sql, silver_rows
+from tests.support import AS_IF_LARGE, as_tuples, assert_rows, by_key, plan_of, run_sql, silver_rows
 from txrisk.operators import curves, estimates, metrics
 from txrisk.queries import evaluation, evaluation_sql, features, features_sql
+from txrisk.session import settings
 
 
 @pytest.fixture
@@ -77,15 +78,23 @@ def test_percentiles_of_odd_senders_are_close(spark, odd_dir):
     assert_rows(found.select("transaction_id", "approx_percentile"), expected, tolerance=1.0)
 
 
+def test_percentiles_do_not_depend_on_how_the_work_is_divided(spark, odd_dir):
+    undivided = as_tuples(features.approx_amount_percentile(spark, odd_dir))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "7"}):
+        assert as_tuples(features.approx_amount_percentile(spark, odd_dir)) == undivided
+
+
 def test_a_summary_of_bunched_scores_is_small_and_close(spark):
     labelled = spark.range(200_000).selectExpr(
         "'v' AS model_version",
+        "id AS transaction_id",
         "id % 7 = 0 AS is_laundering",
         "CAST(0.5 + pmod(hash(id), 30000) / 1e6 + if(id % 7 = 0, 0.01, 0) AS decimal(7,6))"
         " AS fraud_probability",
     )
     counts = curves.score_counts(labelled)
-    summary = estimates.score_summary(counts)
+    summary = estimates.score_summary(labelled)
+    assert "Window" not in plan_of(summary)
     assert summary.count() <= 2 * estimates.SCORE_BINS + 1 < counts.count()
     exact, estimated = (
         metrics.quality(curves.operating_points(rows)).select("positives", "roc_auc", "pr_auc")

@@ -8,21 +8,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.arrays import count_below
 from txrisk.operators import amounts, curves
-from txrisk.operators.keyed import join_on
-from txrisk.operators.ordered import OrderedGroups
-from txrisk.operators.skew import Salting
-from txrisk.schemas import MONEY
+from txrisk.operators.skew import FIELD_BYTES, Lookup, total_bytes
+from txrisk.runtime import checkpoint, measured
+from txrisk.schemas import LABEL, MONEY
 
 COUNTERPARTY_SKETCH_BITS = 13
 AMOUNT_SKETCH_SIZE = 8192
 GRID_POINTS = 200
 GRID_SKETCH_SIZE = 4096
 SCORE_BINS = 4000
+SCORE_CELLS = 1000
 
 
 def approx_counterparties(transfers: DataFrame) -> DataFrame:
@@ -71,49 +71,51 @@ def _quantile_grid(column: str) -> Column:
 
 
 def approx_amount_percentiles(transfers: DataFrame) -> DataFrame:
-    """Each amount's percentile within its sender, off by up to 0.35 on the scale to 100.
+    """Each amount's percentile within its sender, by one method for senders of any size.
 
-    The rows of hot senders are never shuffled or sorted: each looks itself up in its sender's
-    quantile grid. Sampling bounds the number of those grids. Other senders are ranked exactly.
+    No task ranks a whole large sender: it is ranked in slices, which are then shifted by each
+    other's sizes. That takes the one shuffle that a sketch per sender would need too, and has no
+    error, so the values depend neither on a sample nor on how the rows are divided.
     """
-    sender, name = ["from_account"], "approx_percentile"
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        groups = OrderedGroups(rows, sender, amounts.AMOUNT_ORDER)
-        return amounts.with_amount_percentile(groups).withColumnRenamed("amount_percentile", name)
-
-    salts = Salting.of(transfers, sender).counts
-    if salts is None:
-        return ranked(transfers)
-    hot = transfers.where(salts > 1)
-    grids = hot.groupBy(*sender).agg(F.count("*").alias("ranked"), _quantile_grid("amount_usd"))
-    amount, grid = F.col("amount_usd").cast("double"), F.col("grid")
-    below = count_below(grid, GRID_POINTS, amount)
-    up_to = count_below(grid, GRID_POINTS, amount, or_equal=True)
-    estimate = F.least(50 * ((below + up_to) / GRID_POINTS + 1 / F.col("ranked")), F.lit(100.0))
-    placed = join_on(hot, F.broadcast(grids), sender)
-    estimated = placed.select(*transfers.columns, estimate.alias(name))
-    return ranked(transfers.where(salts == 1)).unionByName(estimated)
-
-
-def score_summary(counts: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
-    """Score counts merged into at most ``2 * bins + 1`` rows per model version.
-
-    A row is either one score or holds under ``1 / bins`` of the laundering, however the scores are
-    bunched. So the ROC area moves by under ``0.5 / bins``, and average precision by that share
-    times the logarithm of the number of scores.
+    ranked = amounts.with_amount_percentile(amounts.in_amount_order(transfers))
+    return ranked.withColumnRenamed("amount_percentile", "approx_percentile")
+
+
+def _score_cuts(labelled: DataFrame, bins: int) -> Lookup:
+    """Quantiles of each version's laundering scores, filed by ``cell`` to keep searches short."""
+    shares = [step / (bins - 1) for step in range(bins)]
+    quantiles = f"approx_percentile(score, from_json('{shares}', 'array<double>'), {10 * bins})"
+    grids = labelled.where(LABEL).groupBy(*curves.VERSION).agg(
+        F.array_distinct(F.expr(quantiles)).alias("grid")
+    )
+
+    def cuts_of(cell: Column) -> Column:
+        before, through = (count_below(F.col("grid"), bins, cell + step) for step in (0, 1))
+        cuts = F.slice("grid", before + 1, through - before)
+        return F.struct(cell.alias("cell"), before.alias("cuts_before"), cuts.alias("cuts"))
+
+    cells = F.inline(F.transform(F.sequence(F.lit(0), F.lit(SCORE_CELLS)), cuts_of))
+    filed = grids.select(*curves.VERSION, cells)
+    size = total_bytes(filed) + FIELD_BYTES * F.zeroifnull(F.sum(F.size("cuts")))
+    rows, found = measured(checkpoint, filed, size=size)
+    return Lookup(rows, [*curves.VERSION, "cell"], found["size"])
+
+
+def score_summary(labelled: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
+    """The :func:`curves.score_counts` of labelled scores in at most ``2 * bins + 1`` bins a version.
+
+    A sketch of the laundering scores gives the cuts, and each score finds its bin without a sort or
+    a window. A bin is either one score or holds about ``1 / bins`` of the laundering at most,
+    however the scores are bunched. So the ROC area moves by under ``0.6 / bins``, and average
+    precision by that share times the logarithm of the number of scores.
     """
-    # The sum of the bins in which a score's laundering begins and ends. Scores within one bin share
-    # it, and a score that crosses into another bin has it to itself.
-    begins = f"lower_positives * {bins} div greatest(all_positives, 1)"
-    ends = f"(lower_positives + positives) * {bins} div greatest(all_positives, 1)"
-    bin_no = F.expr(f"{begins} + {ends} AS bin_no")
-    merged = curves.operating_points(counts).groupBy(*curves.VERSION, bin_no)
-    return merged.agg(
-        F.min("score").alias("score"),
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-    ).drop("bin_no")
+    scaled = f"double(fraud_probability) * {SCORE_CELLS} AS score"
+    rows = checkpoint(labelled.selectExpr(*curves.VERSION, LABEL, scaled, "transaction_id"))
+    rows = rows.withColumn("cell", F.col("score").cast("int"))
+    passed = "aggregate(cuts, 0, (passed, cut) -> passed + int(cut < score) + int(cut <= score))"
+    bin_no = F.expr(f"coalesce(2 * cuts_before + {passed}, 0)")
+    binned = _score_cuts(rows, bins).attach(rows, "transaction_id")
+    return curves.score_counts(binned.withColumn("fraud_probability", bin_no))
 
 
 def approx_recent_drift(

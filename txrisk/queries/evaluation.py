@@ -44,7 +44,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each version's ROC area and average precision from a compact score summary."""
-    summary = estimates.score_summary(_counts(spark, data_dir))
+    summary = estimates.score_summary(scores.labelled_scores(*log_and_transfers(spark, data_dir)))
     return metrics.quality(curves.operating_points(summary)).selectExpr(
         *VERSION_SIZE, "roc_auc AS approx_roc_auc", "pr_auc AS approx_pr_auc"
     )
