@@ -70,10 +70,14 @@ def with_notes(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -
     return noted.unionByName(rows.join(keys, key, "left_anti"), allowMissingColumns=True)
 
 
+def _quoted(frame: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in frame.columns]
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not in ``dropped``."""
     unique = one_row_per_id(docs, "doc_id", "text")
-    return match_ids(unique, save(dropped.select("doc_id")), "left_anti").to(docs.schema)
+    return match_ids(unique, save(dropped.select("doc_id")), "left_anti").select(_quoted(docs))
 
 
 def bundled(docs: DataFrame) -> DataFrame:
@@ -82,11 +86,10 @@ def bundled(docs: DataFrame) -> DataFrame:
     Inside the struct no column can clash with the working columns of an operator.
     """
     unique = one_row_per_id(docs, "doc_id", "text")
-    names = (name.replace("`", "``") for name in unique.drop("text").columns)
     return unique.select(
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
-        F.struct(*(f"`{name}`" for name in names)).alias("other"),
+        F.struct(_quoted(unique.drop("text"))).alias("other"),
     )
 
 
@@ -95,4 +98,4 @@ def unbundled(rows: DataFrame, like: DataFrame) -> DataFrame:
     edited = rows.select("other.*", "text")
     if "n_chars" in like.columns:
         edited = edited.withColumn("n_chars", F.length("text").cast("long"))
-    return edited.select(*(f"`{name.replace('`', '``')}`" for name in like.columns))
+    return edited.select(_quoted(like))
