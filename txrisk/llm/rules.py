@@ -19,7 +19,7 @@ from txrisk.llm.measurements import measure
 RULES = {
     "too_few_words": "n_words < 10",
     "repeated_windows": "100 * n_repeat_words > 20 * n_words",
-    "symbols": "100 * n_symbols > 10 * word_chars",
+    "symbols": "100 * n_symbols > 25 * n_words",
     "capitals": "100 * n_capitals > 50 * word_chars",
     "stutter": "100 * n_stutters > 30 * n_words",
     "dominant_word": "100 * n_top_word > 30 * n_words",
