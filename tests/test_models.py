@@ -1,6 +1,8 @@
 """Splits, the three classifiers with their full settings, and what a training leaves behind."""
 
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -102,6 +104,46 @@ def test_a_training_documents_its_best_model(spark, trained):
             saved.top_features(count)
 
 
+def test_a_report_is_fetched_by_name(spark, trained):
+    saved, best = registry.published(trained)
+    assert monitoring.model_report(spark, saved.folder()).first().model_name == best
+    run = by_key(trained.model_runs.read(), "model_name")["logistic_regression"]
+    report = monitoring.model_report(spark, saved.folder(), "logistic_regression")
+    laundering = report.where("report_line = 'laundering'").first()
+    assert (laundering.support, laundering.pr_auc) == (run["test_positives"], run["pr_auc"])
+    assert laundering.recall_score == run["true_positives"] / run["test_positives"]
+    with pytest.raises(InvalidInputError, match="choose from boosted_trees, logistic_regression"):
+        monitoring.model_report(spark, saved.folder(), "oracle")
+
+
+def test_boosting_waits_through_unhelpful_rounds_and_keeps_the_earliest_best():
+    losses = [5, 4, 6, 4, 3, 3, 7, 8, 1]
+    assert classifiers.best_rounds(losses) == [1, 2, 2, 2, 5, 5, 5, 5, 9]
+    assert [classifiers.stopping_round(losses, patience) for patience in (1, 3, 4)] == [3, 8, None]
+
+
+def test_the_saved_trees_are_those_of_the_best_round(trained):
+    saved, _ = registry.published(trained)
+    round_no, losses, best_round = zip(*as_tuples(saved.rounds("boosted_trees")))
+    assert round_no == tuple(range(1, min(best_round[-1] + 50, 500) + 1))
+    assert saved.load("boosted_trees").classifiers[0].getNumTrees == np.argmin(losses) + 1
+
+
+def test_boosting_sees_no_test_label_and_refitting_changes_no_round(spark, warehouse, small_dir):
+    gold = warehouse_with_gold(spark, small_dir).gold.read()
+    labelled = split.stratified_split(gold)
+    flipped = labelled.withColumn(LABEL, F.col(LABEL) != F.col("is_test"))
+    recipe = replace(classifiers.BOOSTED_TREES.tuned(maxIter=8), patience=3)
+    warehouse.gold.create()
+
+    def scores(rows, first_rounds):
+        with mock.patch.object(training, "stratified_split", return_value=rows):
+            scored = training.train_model(warehouse, replace(recipe, first_rounds=first_rounds))
+        return scored.select("transaction_id", "fraud_probability")
+
+    assert_rows(scores(flipped, first_rounds=2), as_tuples(scores(labelled, first_rounds=8)))
+
+
 def test_the_serving_model_answers_odd_requests(trained, odd):
     scoring.answer_requests(trained, odd("score_requests"), registry.serving_model(trained))
     responses = by_key(trained.responses.read(), "request_id").values()

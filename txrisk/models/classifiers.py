@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 import random
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
 import numpy as np
+from py4j.java_collections import JavaArray
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
@@ -28,13 +32,14 @@ from txrisk.errors import InvalidInputError
 from txrisk.models.linear import LinearModel, Term
 from txrisk.models.scorer import DEFAULT_VERSION, require_features
 from txrisk.models.split import SEED, stratified_split
-from txrisk.runtime import checkpoint, concurrently, task_count
+from txrisk.runtime import MIN_TASKS, checkpoint, concurrently
 from txrisk.schemas import LABEL, MODEL_FEATURES
 from txrisk.session import hand_over, iteration_session
 from txrisk.sources import filesystem
 
 COLUMNS = {"labelCol": "label", "weightCol": "weight"}
 IMPORTANCE_DECIMALS = 4
+PARTITION_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -48,12 +53,16 @@ class TrainingSet:
 
     @classmethod
     def of(cls, labelled: DataFrame, features: Collection[str] = MODEL_FEATURES) -> TrainingSet:
-        """Lay labelled rows out for fitting, in even partitions and a repeatable order."""
+        """Lay labelled rows out for fitting, in even partitions and a repeatable order.
+
+        Spark seeds its samples per partition, so their number follows from the rows alone and a
+        seed gives the same model on any cluster.
+        """
         require_features(labelled, features)
         sizes = dict(labelled.groupBy(LABEL).count().collect())
         if set(sizes) != {True, False}:
             raise InvalidInputError("Training needs both laundering and legitimate transfers.")
-        partitions = task_count(labelled.sparkSession, sum(sizes.values()))
+        partitions = max(MIN_TASKS, math.ceil(sum(sizes.values()) / PARTITION_ROWS))
         numbers = labelled.selectExpr(
             "transaction_id", LABEL, *(f"double({name}) AS {name}" for name in features)
         )
@@ -79,11 +88,15 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A fitted pipeline whose first stage holds the feature order."""
+    """A fitted pipeline whose first stage holds the feature order.
+
+    Boosted trees that were just fitted also know their ``validation_losses``, round by round.
+    """
 
     name: str
     pipeline: PipelineModel
     version: str = DEFAULT_VERSION
+    validation_losses: Sequence[float] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, name: str, path: str) -> FittedModel:
@@ -144,13 +157,16 @@ class Recipe(ABC):
         own = asdict(self)
         return own.pop("settings") | own
 
+    @abstractmethod
+    def headline(self, training: TrainingSet) -> dict[str, Any]:
+        """The main settings under the names that most learning libraries give them."""
+
+    @abstractmethod
     def fit(self, training: TrainingSet) -> FittedModel:
         """Fit on ``training`` alone."""
-        return FittedModel(self.name, PipelineModel([training.assembler, *self._stages(training)]))
 
-    @abstractmethod
-    def _stages(self, training: TrainingSet) -> list[Transformer]:
-        """The fitted stages that lead from the feature vector to a probability."""
+    def _model(self, training: TrainingSet, *stages: Transformer) -> FittedModel:
+        return FittedModel(self.name, PipelineModel([training.assembler, *stages]))
 
 
 @dataclass(frozen=True)
@@ -159,6 +175,13 @@ class LogisticRecipe(Recipe):
 
     loss_weight: float = 0.1
 
+    def headline(self, training: TrainingSet) -> dict[str, Any]:
+        iterations = self.settings["maxIter"]
+        return {"C": self.loss_weight, "max_iter": iterations, "class_weight": "balanced"}
+
+    def fit(self, training: TrainingSet) -> FittedModel:
+        return self._model(training, *self._stages(training))
+
     def _stages(self, training: TrainingSet) -> list[Transformer]:
         rows = training.weighted(training.size / 2)
         scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(rows)
@@ -193,7 +216,11 @@ class ForestRecipe(Recipe):
 
     max_groves: int = 6
 
-    def _stages(self, training: TrainingSet) -> list[Transformer]:
+    def headline(self, training: TrainingSet) -> dict[str, Any]:
+        trees, depth = self.settings["numTrees"], self.settings["maxDepth"]
+        return {"n_estimators": trees, "max_depth": depth, "class_weight": "balanced"}
+
+    def fit(self, training: TrainingSet) -> FittedModel:
         rows = training.weighted(training.size / 2)
         trees, seed = self.settings["numTrees"], self.settings["seed"]
         groves = math.gcd(trees, self.max_groves)
@@ -205,28 +232,89 @@ class ForestRecipe(Recipe):
             return RandomForestClassifier(cacheNodeIds=True, **outputs, **settings).fit(rows)
 
         seeds = random.Random(seed).sample(range(2**31), groves)
-        return concurrently(rows.sparkSession, *(partial(grow, *each) for each in enumerate(seeds)))
+        growers = (partial(grow, *each) for each in enumerate(seeds))
+        return self._model(training, *concurrently(rows.sparkSession, *growers))
+
+
+def best_rounds(losses: Sequence[float]) -> list[int]:
+    """After each round, counted from 1, the earliest round with the lowest loss so far."""
+    ranked = accumulate(((loss, round_no) for round_no, loss in enumerate(losses, start=1)), min)
+    return [round_no for _, round_no in ranked]
+
+
+def stopping_round(losses: Sequence[float], patience: int) -> int | None:
+    """The first round that lies ``patience`` after the best one before it, if any does."""
+    rounds = enumerate(best_rounds(losses), start=1)
+    return next((round_no for round_no, best in rounds if round_no - best >= patience), None)
+
+
+def _first_trees(model: GBTClassificationModel, count: int, spark: SparkSession) -> Transformer:
+    """The model as it was after ``count`` rounds. Only the JVM's constructor can make it."""
+    fitted = model._java_obj
+
+    def head(values: JavaArray) -> JavaArray:
+        kind = values.getClass().getComponentType()
+        first = getattr(spark._jvm, "java.lang.reflect.Array").newInstance(kind, count)
+        getattr(spark._jvm, "java.lang.System").arraycopy(values, 0, first, 0, count)
+        return first
+
+    parts = head(fitted.trees()), head(fitted.treeWeights())
+    construct = getattr(spark._jvm, fitted.getClass().getName())
+    return GBTClassificationModel(construct(model.uid, *parts, model.numFeatures, model.numClasses))
 
 
 @dataclass(frozen=True)
 class BoostingRecipe(Recipe):
-    """Boosted trees that stop when the loss on held-out training rows no longer falls.
+    """Boosted trees that stop ``patience`` rounds after their best validation loss.
 
-    Spark stops at the first tree that does not help, which among the first few is mostly chance.
-    A fit that ends before ``min_trees`` is therefore repeated to wait for that many.
+    The model of the best round is kept. Spark can neither wait nor resume, so ``first_rounds`` are
+    fitted, and three times as many while the rule is not met. Those are the same trees each time,
+    so the result does not depend on ``first_rounds``.
+
+    Every tree takes several passes over the rows. So each class is fitted on about
+    ``max_class_rows`` of its rows at most, which carry the weight of the whole class. All rows of
+    the validation share are used.
     """
 
     validation_share: float = 0.2
-    min_trees: int = 25
+    patience: int = 50
+    first_rounds: int = 170
+    max_class_rows: int = 20_000
+
+    def headline(self, training: TrainingSet) -> dict[str, Any]:
+        ratio = Decimal(training.negatives) / training.positives
+        return {
+            "n_estimators": self.settings["maxIter"],
+            "learning_rate": self.settings["stepSize"],
+            "feature_fraction": float(self.settings["featureSubsetStrategy"]),
+            "scale_pos_weight": float(ratio.quantize(Decimal("0.01"), ROUND_HALF_UP)),
+        }
 
-    def _stages(self, training: TrainingSet) -> list[Transformer]:
+    def fit(self, training: TrainingSet) -> FittedModel:
         weighted = training.weighted(training.negatives)
         rows = stratified_split(weighted, self.validation_share, flag="held_out")
+        fitted_on = checkpoint(self._bounded(rows.where("NOT held_out"), training))
+        held_out = rows.where("held_out")
         classifier = GBTClassifier(**COLUMNS, **self.settings)
-        model = classifier.fit(rows, {classifier.validationIndicatorCol: "held_out"})
-        if model.getNumTrees < (trees := min(self.min_trees, classifier.getMaxIter())):
-            model = classifier.fit(rows.where("NOT held_out"), {classifier.maxIter: trees})
-        return [model]
+        most, rounds = classifier.getMaxIter(), self.first_rounds
+        while True:
+            model = classifier.fit(fitted_on, {classifier.maxIter: min(rounds, most)})
+            # Spark states twice the log loss.
+            losses = [loss / 2 for loss in model.evaluateEachIteration(held_out)]
+            if (last := stopping_round(losses, self.patience)) or rounds >= most:
+                break
+            rounds *= 3
+        best = _first_trees(model, best_rounds(losses[:last])[-1], rows.sparkSession)
+        return replace(self._model(training, best), validation_losses=losses[:last])
+
+    def _bounded(self, rows: DataFrame, training: TrainingSet) -> DataFrame:
+        class_rows = F.when(F.col(LABEL), training.positives).otherwise(training.negatives)
+        share = F.least(self.max_class_rows / ((1 - self.validation_share) * class_rows), F.lit(1))
+        draw = F.pmod(F.hash("transaction_id"), F.lit(1 << 30)) / (1 << 30)
+        partitions = math.ceil(2 * self.max_class_rows / PARTITION_ROWS)
+        sample = rows.where(draw < share).withColumn("weight", F.col("weight") / share)
+        gathered = sample.repartition(partitions, "transaction_id")
+        return gathered.sortWithinPartitions("transaction_id")
 
 
 LOGISTIC_REGRESSION = LogisticRecipe("logistic_regression", {"maxIter": 1000})
@@ -249,7 +337,6 @@ BOOSTED_TREES = BoostingRecipe(
         "minInstancesPerNode": 20,
         "subsamplingRate": 0.8,
         "featureSubsetStrategy": "0.8",
-        "validationTol": 0.0,
         "seed": SEED,
     },
 )

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.clock import IDS
 from txrisk.errors import InvalidInputError, MissingInputError
-from txrisk.models.classifiers import FittedModel
+from txrisk.models.classifiers import FittedModel, best_rounds
 from txrisk.runtime import small_frame
 from txrisk.sources.documents import read_documents, write_documents
 from txrisk.sources.warehouse import Warehouse
@@ -23,6 +23,7 @@ IMPORTANCES = {
     "model_name": "string",
     "features": "array<struct<feature_name: string, importance: double>>",
 }
+ROUNDS = {"round_no": "int", "validation_loss": "double", "best_round": "int"}
 MAX_TOP_FEATURES = 100
 
 
@@ -43,8 +44,17 @@ class Training:
         return self.warehouse.folder("models", str(self.training_id), *names)
 
     def save(self, model: FittedModel) -> None:
-        """Store a model under its name."""
+        """Store a model under its name, and its validation losses if it has any."""
         model.save(self.folder(model.name))
+        if losses := model.validation_losses:
+            rounds = zip(range(1, len(losses) + 1), losses, best_rounds(losses))
+            rows = [dict(zip(ROUNDS, entry)) for entry in rounds]
+            history = small_frame(self.warehouse.spark, rows, ROUNDS).coalesce(1)
+            write_documents(history, self.folder("rounds", model.name))
+
+    def rounds(self, model_name: str) -> DataFrame:
+        """A boosted model's validation loss and best round so far, round by round."""
+        return read_documents(self.warehouse.spark, self.folder("rounds", model_name), ROUNDS)
 
     def load(self, model_name: str) -> FittedModel:
         """Load a model with its feature order."""
@@ -87,3 +97,24 @@ def serving_model(warehouse: Warehouse) -> FittedModel:
     """Load the serving model from storage."""
     training, model_name = published(warehouse)
     return training.load(model_name)
+
+
+def run_log(warehouse: Warehouse) -> DataFrame:
+    """The logged models of all trainings, which are numbered from 1 as ``training_no``.
+
+    ``serving_model`` and ``serving_training_no`` say what served right after each training, from
+    the publications. Both tables have a few rows per training.
+    """
+    runs, in_order = warehouse.model_runs.create().read(), Window.orderBy("training_id")
+    firsts = warehouse.published_models.create().read().groupBy("training_id").agg(
+        F.min_by("model_name", "publication_id").alias("published")
+    )
+    trainings = runs.select("training_id").distinct().join(firsts, "training_id", "left")
+    published_no = F.when(F.col("published").isNotNull(), F.col("training_no"))
+    serving = trainings.withColumn("training_no", F.row_number().over(in_order)).select(
+        "training_id",
+        "training_no",
+        F.last("published", ignorenulls=True).over(in_order).alias("serving_model"),
+        F.max(published_no).over(in_order).alias("serving_training_no"),
+    )
+    return runs.join(serving, "training_id")

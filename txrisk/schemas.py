@@ -280,11 +280,18 @@ TRAINING_RESULTS = {
     **MODEL_QUALITY,
     "is_best": "boolean",
 }
+TRAINING_SETTINGS = {
+    "params": "string",
+    "random_state": "int",
+    "test_size": "double",
+    "n_features": "int",
+    "selection_metric": "string",
+}
 MODEL_RUNS = {
     "training_id": "bigint",
     **TRAINING_RESULTS,
+    **TRAINING_SETTINGS,
     "parameters": "map<string,string>",
-    "selection_metric": "string",
     "trained_at": "timestamp_ntz",
 }
 
