@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
@@ -116,6 +117,18 @@ def files_of(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
+def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def killed_after_writing(table: Table) -> Iterator[None]:
     """Expect the block to die just after its first write to ``table``, and write nothing more."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import TRANSFER_HEADER
-from tests.support import assert_matches_sql, files_of, killed_after_writing
+from tests.support import assert_matches_sql, column, files_of, killed_after_writing
 from txrisk import cli
 from txrisk.models.classifiers import LOGISTIC_REGRESSION
 from txrisk.models.registry import serving_model
@@ -78,6 +78,9 @@ def test_a_killed_refresh_scores_each_new_transfer_once(spark, built, tmp_path):
         ("batches", "stored_rows"),
         ("runs", "train_models"),
         ("compare", "pr_auc"),
+        ("trainings", "serving_model"),
+        ("report", "weighted_avg"),
+        ("page", "transaction_id"),
         ("importances", "logistic_regression"),
         ("monitor", "multi-model-v1"),
     ],
@@ -93,6 +96,12 @@ def test_a_stream_can_follow_the_warehouses_own_silver(built):
     assert counted == built.silver.read().count()
 
 
+def test_a_report_can_be_written_whole(spark, built, tmp_path):
+    output = os.path.join(tmp_path, "page")
+    assert cli.main(["page", built.root, "--offset=5", "--limit=150", "--output", output]) == 0
+    assert column(spark.read.parquet(output), "transaction_id") == list(range(6, 156))
+
+
 def test_a_query_can_be_written_out(spark, small_dir, tmp_path):
     output = os.path.join(tmp_path, "senders")
     assert cli.main(["query", "cleaning.top_senders", small_dir, "--output", output]) == 0

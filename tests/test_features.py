@@ -3,6 +3,7 @@
 import statistics
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,16 @@ def test_a_rerun_replaces_gold(spark, warehouse):
     assert_rows(warehouse.gold.read().select("from_account", "from_pagerank"), [("A", 0)])
 
 
+def test_gold_is_partitioned_by_load_and_survives_a_failed_rebuild(spark, warehouse):
+    rows = silver_rows(spark, to_account="AAA").withColumn("load_no", F.col("transaction_id"))
+    gold.build_gold(warehouse, rows)
+    failing = warehouse.gold.read().withColumn("hour_sin", F.raise_error("midway"))
+    with mock.patch.object(gold, "gold_features", return_value=failing):
+        with pytest.raises(Exception, match="midway"):
+            gold.build_gold(warehouse, rows)
+    assert warehouse.gold.partitions() == column(warehouse.gold.read(), "load_no") == [1, 2, 3]
+
+
 def test_ordinary_senders_share_one_shuffle_for_windows_and_profile(spark):
     accounts = [f"A{number % 50}" for number in range(200)]
     rows = silver_rows(spark, from_account=accounts, to_account=accounts)
@@ -144,6 +155,14 @@ def test_both_file_formats_give_back_what_was_written(spark, odd, tmp_path):
     assert feature_files.training_columns(loaded).columns == kept
 
 
+def test_one_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("from_bank,amount_usd\n" + '"a ""b"", c",1.5\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        loaded = feature_files.read_features(spark, str(tmp_path / "one.csv"))
+        assert loaded.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(loaded, [('a "b", c', 1.5)] * 500)
+
+
 def test_other_feature_files_are_refused(spark, tmp_path):
     with pytest.raises(InvalidInputError, match="must end in"):
         feature_files.read_features(spark, str(tmp_path / "features.json"))

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_tuples, assert_rows, plan_of, silver_rows
+from txrisk.errors import InvalidInputError
 from txrisk.operators import ordered
 from txrisk.operators.keyed import top_per_key
 from txrisk.operators.ordered import OrderedGroups
-from txrisk.operators.quantiles import OrderStatistics, money_quantile, page
+from txrisk.operators.pages import all_pages, page
+from txrisk.operators.quantiles import OrderStatistics, money_quantile
 from txrisk.operators.skew import (
     BROADCAST_BYTES_SETTING,
     MIN_SLICE_ROWS_SETTING,
@@ -148,3 +150,13 @@ def test_money_quantile_interpolates(spark, amounts, expected):
 def test_a_page_holds_the_rows_at_its_positions(skewed, offset, limit):
     ids = as_tuples(skewed.select("id"))
     assert_rows(page(skewed, "id", offset, limit).select("id"), ids[offset : offset + limit])
+
+
+def test_all_pages_leave_nothing_out_and_negative_bounds_are_refused(spark):
+    rows = spark.range(7).selectExpr("100 - 3 * id AS id")
+    places = [(0, 1, 3), (0, 2, 3), (0, 3, 3), (3, 1, 3), (3, 2, 3), (3, 3, 3), (6, 1, 1)]
+    assert_rows(all_pages(rows, "id", 3), [(*at, 82 + 3 * n) for n, at in enumerate(places)])
+    assert [row.id for row in page(rows, "id", 3, 3).collect()] == [91, 94, 97]
+    for offset, limit in [(-1, 3), (3, -1)]:
+        with pytest.raises(InvalidInputError, match="negative"):
+            page(rows, "id", offset, limit)

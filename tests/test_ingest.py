@@ -2,6 +2,7 @@
 
 import gzip
 import re
+from datetime import datetime
 from unittest import mock
 
 import pytest
@@ -11,6 +12,9 @@ from tests.support import assert_rows, column, files_of, killed_after_writing
 from txrisk.errors import MissingInputError, VerificationError
 from txrisk.operators.runs import current_runs
 from txrisk.plans import ingest, load_reports, maintenance
+from txrisk.queries import ingestion
+from txrisk.runtime import small_frame
+from txrisk.schemas import DELIVERED_LINES, RUN_EVENTS
 from txrisk.session import settings
 from txrisk.sources import landing
 from txrisk.sources.tables import Table
@@ -69,6 +73,49 @@ def test_a_repeat_loads_only_the_repaired_file(warehouse, folder):
     assert amounts_in(warehouse) == [1, 1, 5, 9]
 
 
+def test_a_known_name_is_loaded_again_from_another_folder_or_when_changed(
+    warehouse, tmp_path, caplog
+):
+    for day, amounts in [("d1", [1, 2]), ("d2", [3, 4, 5]), ("d1", [1, 2])]:
+        (tmp_path / "in" / day).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / day / "t.csv").write_bytes(transfer_file(*amounts))
+        ingest.load_transactions(warehouse, str(tmp_path / "in" / day))
+    assert amounts_in(warehouse) == [1, 2, 3, 4, 5, 1, 2]
+    assert len(warehouse.raw_transactions.partitions()) == 3
+    with caplog.at_level("INFO", "txrisk"):
+        assert ingest.load_transactions(warehouse, str(tmp_path / "in")) == []
+    assert caplog.text.count("Skipped") == 2
+
+
+def test_restored_files_keep_marks_and_long_names(spark, tmp_path):
+    header, line = transfer_file(1).decode().split("\n")
+    long_name = "取引" * 60 + ".csv"
+    # Byte-order marks are made up for the test: they are text here, and spoil a header and a time.
+    files = {
+        "marked.csv": [f"﻿{header}", line, line],
+        long_name: [header, f"﻿{line}", line],
+    }
+    rows = [
+        {"file_name": name, "line_no": number, "line_text": text}
+        for name, lines in files.items()
+        for number, text in enumerate(lines)
+    ]
+    path = str(tmp_path / "transaction_csv.parquet")
+    small_frame(spark, rows, DELIVERED_LINES).write.parquet(path)
+    assert_rows(
+        ingestion.load_reconciliation(spark, str(tmp_path)),
+        [("marked.csv", 2, 0, 0, 2, False), (long_name, 2, 1, 1, 0, False)],
+    )
+
+
+def test_a_duration_ignores_the_sessions_daylight_saving(spark):
+    start, end = datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 10)
+    times = {"started_at": start, "finished_at": end}
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        runs = current_runs(small_frame(spark, [{"run_id": 1, "event_id": 1, **times}], RUN_EVENTS))
+        assert_rows(runs.select("duration_seconds"), [(2400,)])
+
+
 @pytest.mark.parametrize("table", ["run_events", "raw_transactions", "transaction_quarantine"])
 def test_a_killed_load_resumes_with_every_line_once(warehouse, folder, table):
     with killed_after_writing(getattr(warehouse, table)):
@@ -144,8 +191,9 @@ def test_purged_files_can_be_loaded_again(warehouse, folder):
     first, *_ = ingest.load_transactions(warehouse, str(folder))
     maintenance.purge_named(warehouse, [first.batch_id, "unknown"])
     assert amounts_in(warehouse) == [5]
-    ingest.load_transactions(warehouse, str(folder))
-    assert amounts_in(warehouse) == [5, 1, 1]
+    again, *_ = ingest.load_transactions(warehouse, str(folder))
+    assert amounts_in(warehouse) == [5, 1, 1] and again.batch_id != first.batch_id
+    assert_rows(warehouse.transaction_quarantine.read().select("batch_id"), [(again.batch_id,)])
     maintenance.purge_all(warehouse)
     assert amounts_in(warehouse) == []
 

@@ -1,8 +1,10 @@
 """Cleaning bronze into silver, at once and load by load."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.support import (
     as_tuples,
     assert_matches_sql,
@@ -12,8 +14,9 @@ from tests.support import (
     killed_after_writing,
     silver_rows,
 )
+from tests.test_ingest import transfer_file
 from txrisk.operators.cleaning import rate_lookup
-from txrisk.plans import silver
+from txrisk.plans import ingest, maintenance, silver
 from txrisk.queries import cleaning, cleaning_sql
 from txrisk.runtime import small_frame
 from txrisk.schemas import RAW_TRANSACTIONS
@@ -89,6 +92,62 @@ def test_a_killed_merge_doubles_nothing_and_leaves_the_history_alone(spark, ware
     assert history <= files_of(warehouse.silver)
 
 
+def test_a_file_completed_after_a_stop_and_a_merge_reaches_silver(spark, warehouse, tmp_path):
+    (folder := tmp_path / "in").mkdir()
+    (folder / "t.csv").write_bytes(transfer_file(1))
+    with killed_after_writing(warehouse.raw_transactions):
+        ingest.load_transactions(warehouse, str(folder))
+    silver.merge_new_batches(warehouse, read_rates(spark))
+    (folder / "t.csv").write_bytes(transfer_file(1, 2, 3))
+    ingest.load_transactions(warehouse, str(folder))
+    silver.merge_new_batches(warehouse, read_rates(spark))
+    assert column(warehouse.silver.read(), "original_amount") == [1, 2, 3]
+
+
+def test_a_merge_opens_no_load_of_other_dates(spark, warehouse):
+    def merge(number, day):
+        rows = bronze(spark, (number, "5", "USD"))
+        dated = rows.withColumn("txn_timestamp", rows.txn_timestamp + timedelta(day))
+        return silver.merge_transfers(warehouse, dated, rate_lookup(read_rates(spark)))
+
+    merge(1, day=0)
+    first_load = files_of(warehouse.silver)
+    merge(2, day=1)
+    for path in first_load:
+        path.write_text("Made unreadable for the test.")
+    assert merge(3, day=1) == 0
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_a_purge_leaves_what_the_remaining_bronze_gives(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    changes = cleaning.propagate_purge(spark, data_dir).toArrow()
+    stated = cleaning_sql.SILVER_CHANGES_BY_PURGE
+    assert_matches_sql(changes.drop("transaction_id"), stated, data_dir)
+    final = [row for row in changes.to_pylist() if row["change_kind"] != "removed"]
+    assert len({row["transaction_id"] for row in final} - {None}) == len(final)
+    assert all(row["old_transaction_id"] in (None, row["transaction_id"]) for row in final)
+
+
+def test_a_killed_correction_restores_hidden_copies_and_never_reuses_an_id(spark, warehouse):
+    rates = read_rates(spark)
+    purged = bronze(spark, (2, "5", "USD"), (3, HUGE, "Bitcoin"), (4, "6", "USD"), batch_id="bad")
+    staying = bronze(spark, (1, "4", "USD"), (5, "5", "Euro"), (6, HUGE, "USD"))
+    warehouse.raw_transactions.append(purged.union(staying))
+    silver.merge_new_batches(warehouse, rates)
+    maintenance.purge_named(warehouse, ["bad"])
+    with killed_after_writing(warehouse.silver):
+        silver.propagate_purge(warehouse, rates)
+    assert [silver.propagate_purge(warehouse, rates) for _ in range(2)] == [3, 0]
+    ids = warehouse.silver.read().select("raw_id", "transaction_id", "original_currency")
+    assert_rows(ids, [(1, 1, "USD"), (5, 2, "Euro"), (6, 4, "USD")])
+
+    maintenance.purge_all(warehouse)
+    silver.propagate_purge(warehouse, rates)
+    silver.merge_transfers(warehouse, bronze(spark, (7, "9", "USD")), rate_lookup(rates))
+    assert column(warehouse.silver.read(), "transaction_id") == [5]
+
+
 def test_accounts_are_updated_and_inserted(warehouse, odd, odd_dir):
     register, transfers = odd("raw_accounts"), odd("processed_transactions")
     silver.build_accounts(warehouse, register.where("id < 100"), transfers.limit(0))

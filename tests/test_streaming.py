@@ -1,6 +1,7 @@
 """Streams that are killed within a micro-batch end with the tables of undisturbed ones."""
 
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 
@@ -12,9 +13,11 @@ from tests.support import (
     column,
     killed_after_writing,
     run_sql,
+    silver_rows,
 )
 from txrisk.models.classifiers import BOOSTED_TREES, LOGISTIC_REGRESSION
-from txrisk.plans import gold, silver, training
+from txrisk.operators.profiles import sender_totals, with_statistics
+from txrisk.plans import gold, silver, snapshots, training
 from txrisk.queries import cleaning_sql, features_sql, streams, streams_sql
 from txrisk.runtime import small_frame
 from txrisk.schemas import ACCOUNT_PROFILES, RAW_TRANSACTIONS
@@ -75,6 +78,33 @@ def test_daily_volume_resumes(warehouse, odd, odd_dir):
     assert_table_matches(warehouse.daily_volume, streams_sql.DAILY_VOLUME, odd_dir)
 
 
+def test_streams_start_afresh_when_silver_was_rewritten(spark, warehouse):
+    for _ in range(2):
+        silver.adopt_history(warehouse, silver_rows(spark, amount_usd=[1, 2]))
+        aggregates.start_daily_volume(warehouse, warehouse.silver).awaitTermination()
+        aggregates.start_velocity(warehouse, warehouse.silver).awaitTermination()
+    assert_rows(warehouse.daily_volume.read().select("transactions"), [(2,)])
+    assert column(warehouse.arrival_velocity.read(), "txns_same_day") == [1, 2]
+
+
+def test_a_stored_snapshot_scores_without_the_history(spark, warehouse):
+    past = silver_rows(spark, amount_usd=[10, "100.1", "100.1", "100.3", 5000])
+    silver.adopt_history(warehouse, past)
+    snapshots.store_snapshot(warehouse, warehouse.silver.read())
+    warehouse.silver.recreate()
+    stored = snapshots.current_snapshot(warehouse)
+    arrivals = silver_rows(spark, amount_usd=[9, "100.1", "100.2", 900, 1], from_account="AAAAZ")
+    found = stored.features(arrivals).toArrow()
+    assert column(found, "amount_percentile") == [0, 60, 60, 80, 100]
+    assert column(found, "txns_same_day") == [6, 6, 6, 6, 1]
+
+    since = silver_rows(spark, amount_usd=[9, 9, 9, "100.2", 901])
+    senders = with_statistics(sender_totals(past.union(since)))
+    found = stored.features(arrivals, senders, since).toArrow()
+    assert column(found, "amount_percentile") == [30, 60, 70, 80, 100]
+    assert column(found, "txns_same_day") == [11, 11, 11, 11, 1]
+
+
 def test_alert_counts_resume(warehouse, odd, odd_dir):
     def start(log):
         return aggregates.start_alert_counts(warehouse, log, odd("processed_transactions"))
@@ -119,8 +149,10 @@ def test_live_scoring_follows_the_stream_and_the_published_model(warehouse, odd,
     try:
         stream.processAllAvailable()
         training.train_and_select(warehouse, [BOOSTED_TREES.tuned(maxIter=1)])
-        deliver(bronze, second)
-        stream.processAllAvailable()
+        with mock.patch.object(gold, "follow_graph", side_effect=AssertionError("ranked")):
+            deliver(bronze, second)
+            stream.processAllAvailable()
+        snapshots.refresh_snapshot(warehouse)
     finally:
         stream.stop()
 

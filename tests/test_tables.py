@@ -1,7 +1,7 @@
 """Stored tables, scratch space, and what survives a failure."""
 
 import shutil
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
 
@@ -9,13 +9,15 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import as_tuples, assert_rows, files_of
+from tests.support import as_tuples, assert_rows, files_of, jobs_started_by
 from txrisk import runtime
 from txrisk.clock import IdClock
 from txrisk.errors import InvalidInputError, MissingInputError
 from txrisk.operators.ordered import with_serial
+from txrisk.plans.audit import merge_run_events
+from txrisk.schemas import RUN_EVENTS
 from txrisk.sources import filesystem, replay
-from txrisk.sources.tables import Table
+from txrisk.sources.tables import INCREMENTS_PER_COMPACTION, Table
 from txrisk.sources.warehouse import by_week
 
 MONDAY, NEXT_MONDAY = date(2024, 1, 1), date(2024, 1, 8)
@@ -76,6 +78,41 @@ def test_rewrite_empties_the_partitions_that_get_no_rows(table):
     assert_rows(table.read(), [("a", MONDAY, 1, 0)])
 
 
+def test_emptying_many_partitions_takes_one_job(spark, table):
+    weeks = [NEXT_MONDAY + timedelta(weeks=number) for number in range(20)]
+    table.append(rows_of(spark, *(("c", week, 1, 0) for week in weeks)))
+    assert jobs_started_by(spark, lambda: table.empty_partitions(weeks)) == 1
+    assert_rows(table.read(), [("a", MONDAY, 1, 0)])
+    assert len(files_of(table)) == 1 and table.read(weeks).isEmpty()
+
+
+def test_a_journal_appends_changes_and_compacts_them_now_and_then(spark, warehouse):
+    clocks = warehouse.sender_clocks
+
+    def commit(increment, **hours):
+        rows = [{"from_account": name, "last_hour": hour} for name, hour in hours.items()]
+        clocks.commit(runtime.small_frame(spark, rows, clocks.columns), increment)
+
+    commit(0, a=1, b=1, c=1)
+    untouched = files_of(clocks)
+    commit(1, b=2)
+    commit(1, b=99)
+    assert untouched < files_of(clocks) and clocks.read([1]).count() == 1
+    assert_rows(clocks.read(), [("a", 1, 0), ("b", 2, 1), ("c", 1, 0)])
+    commit(late := INCREMENTS_PER_COMPACTION + 3, c=3)
+    assert {path.parent.name for path in files_of(clocks)} == {f"increment={late}"}
+    assert_rows(clocks.read(), [("a", 1, 0), ("b", 2, 1), ("c", 3, late)])
+
+
+def test_a_recent_run_leaves_the_files_of_old_ones_alone(spark, warehouse):
+    def merge(run_id):
+        event = {"run_id": run_id, "event_id": run_id, "run_status": "RUNNING"}
+        merge_run_events(warehouse, runtime.small_frame(spark, [event], RUN_EVENTS))
+        return files_of(warehouse.run_audit)
+
+    assert merge(1) < merge(5_000_000) < merge(IdClock().reserve())
+
+
 def test_folder_names_agree_in_python_and_sql(spark):
     texts = [None, "", "null", "~null", "a.b-c_1", "a\n", "../up", "_hidden", "é", "x" * 121]
     rows = runtime.small_frame(spark, [{"text": text} for text in texts], {"text": "string"})
@@ -93,6 +130,17 @@ def test_a_scope_removes_only_the_scratch_made_in_it(spark):
     assert Path(outer).parent == Path(runtime.shared_folder(spark))
 
 
+def test_a_scope_releases_its_checkpoints(spark):
+    runtime.shared_folder(spark)
+    folder = spark.sparkContext.getCheckpointDir()
+    with runtime.scratch_scope():
+        before = set(filesystem.entry_names(spark, folder))
+        held = runtime.checkpoint(spark.range(3))
+        (made,) = set(filesystem.entry_names(spark, folder)) - before
+        assert held.count() == 3
+    assert made not in filesystem.entry_names(spark, folder)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

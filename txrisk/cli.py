@@ -17,8 +17,19 @@ from txrisk.models import registry, validation
 from txrisk.models.classifiers import RECIPES
 from txrisk.models.linear import LinearModel
 from txrisk.models.scorer import Scorer
+from txrisk.operators import pages
 from txrisk.operators.runs import current_runs, stored_batches
-from txrisk.plans import chains, gold, ingest, maintenance, monitoring, scoring, silver, training
+from txrisk.plans import (
+    chains,
+    gold,
+    ingest,
+    maintenance,
+    monitoring,
+    scoring,
+    silver,
+    snapshots,
+    training,
+)
 from txrisk.plans.audit import Run, audited
 from txrisk.schemas import PREDICTION_LOG, SCORE_REQUESTS, SCORING_MODEL
 from txrisk.session import build_session
@@ -38,6 +49,7 @@ RECIPE_BY_NAME = {recipe.name: recipe for recipe in RECIPES}
 
 OPTIONS = {
     "folder": {"help": "folder of delivered CSV files"},
+    "batch": {"help": "batch_id, as the command batches lists it"},
     "transactions": {"help": "folder of delivered transfer files"},
     "accounts": {"help": "folder of delivered account registers"},
     "requests": {"help": "Parquet table of scoring requests"},
@@ -51,6 +63,10 @@ OPTIONS = {
     "--batches": {"nargs": "+", "help": "delete these batches instead of the partial ones"},
     "--all": {"action": "store_true", "help": "delete every batch"},
     "--top": {"type": int, "default": 20, "help": "number of features, 1 to 100"},
+    "--offset": {"type": int, "default": 0, "help": "rows to skip"},
+    "--limit": {"type": int, "default": pages.PAGE_SIZE, "help": "rows of the page"},
+    "--model-name": {"help": "one of the training's models (default: the best)"},
+    "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
     "--interval": {"help": "keep running, e.g. '1 minute' (default: catch up and end)"},
 }
 COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -111,13 +127,13 @@ def recreate_accounts(warehouse: Warehouse, args: Arguments) -> object:
     return maintenance.recreate_accounts(warehouse, args.folder)
 
 
-@command()
+@command("--output")
 def batches(warehouse: Warehouse, _: Arguments) -> object:
     """List the batches of the bronze transfers, the latest first."""
     return stored_batches(warehouse.raw_transactions.read()).orderBy("loaded_at", ascending=False)
 
 
-@command("--batches", "--all")
+@command("--batches", "--all", "--output")
 def purge(warehouse: Warehouse, args: Arguments) -> object:
     """Delete partial, named or all batches of the bronze transfers."""
     if args.batches:
@@ -125,7 +141,22 @@ def purge(warehouse: Warehouse, args: Arguments) -> object:
     return maintenance.purge_all(warehouse) if args.all else maintenance.purge_partial(warehouse)
 
 
-@command()
+@command("batch", "folder")
+def reload(warehouse: Warehouse, args: Arguments) -> object:
+    """Delete one batch of the bronze transfers and load its file again."""
+    _, loaded = maintenance.purge_and_reload(warehouse, [args.batch], args.folder)
+    return loaded
+
+
+@command("--rates")
+def propagate_purge(warehouse: Warehouse, args: Arguments) -> object:
+    """Withdraw the transfers of purged batches from silver and restore the copies they hid."""
+    with audited(warehouse, "propagate_purge", run := Run()):
+        run.rows_processed = silver.propagate_purge(warehouse, _rates(warehouse, args))
+    return run
+
+
+@command("--output")
 def runs(warehouse: Warehouse, _: Arguments) -> object:
     """List the audited runs, the latest first."""
     return current_runs(warehouse.run_events.read()).orderBy("run_id", ascending=False)
@@ -135,9 +166,9 @@ def runs(warehouse: Warehouse, _: Arguments) -> object:
 def build_silver(warehouse: Warehouse, args: Arguments) -> object:
     """Clean all of bronze into new silver tables."""
     with audited(warehouse, "clean_transactions", run := Run()):
-        report = silver.rebuild_from_bronze(warehouse, _rates(warehouse, args))
-        run.rows_processed, run.rows_failed = report.raw_rows, report.failed_rows
-    return report
+        built = silver.rebuild_from_bronze(warehouse, _rates(warehouse, args))
+        run.rows_processed, run.rows_failed = built.raw_rows, built.failed_rows
+    return built
 
 
 @command("--rates")
@@ -148,6 +179,12 @@ def merge_batches(warehouse: Warehouse, args: Arguments) -> object:
     return run
 
 
+@command("--offset", "--limit", "--output")
+def page(warehouse: Warehouse, args: Arguments) -> object:
+    """List one page of silver in the order of its ids."""
+    return pages.page(warehouse.silver.read(), "transaction_id", args.offset, args.limit)
+
+
 @command()
 def build_gold(warehouse: Warehouse, _: Arguments) -> object:
     """Compute the model features of all silver transfers."""
@@ -164,6 +201,14 @@ def update_features(warehouse: Warehouse, _: Arguments) -> object:
     return run
 
 
+@command()
+def refresh_snapshot(warehouse: Warehouse, _: Arguments) -> object:
+    """Store the ranks, high-value threshold and amount counts that the scoring stream reads."""
+    with audited(warehouse, "refresh_snapshot", run := Run()):
+        snapshots.refresh_snapshot(warehouse)
+    return run
+
+
 @command("--recipes", "--threshold", "--features")
 def train(warehouse: Warehouse, args: Arguments) -> object:
     """Train the classifiers and publish the best."""
@@ -173,27 +218,40 @@ def train(warehouse: Warehouse, args: Arguments) -> object:
         return training.train_and_select(warehouse, recipes, args.threshold, features)
 
 
-@command()
+@command("--output")
 def refit(warehouse: Warehouse, _: Arguments) -> object:
     """Fit the logistic model on all labelled transfers and store it as a table."""
     training.refit_scoring_model(warehouse)
     return warehouse.scoring_model.read()
 
 
-@command()
+@command("--output")
 def cross_validate(warehouse: Warehouse, _: Arguments) -> object:
     """Measure the logistic model by five-fold cross-validation."""
     return validation.cross_validate(warehouse.gold.read())
 
 
-@command()
+@command("--output")
 def compare(warehouse: Warehouse, _: Arguments) -> object:
     """List the test quality of the published model beside the others of its training."""
     saved, _ = registry.published(warehouse)
     return monitoring.summarise_documents(warehouse.spark, saved.folder())
 
 
-@command("--top")
+@command("--output")
+def trainings(warehouse: Warehouse, _: Arguments) -> object:
+    """List the models of all trainings with settings and quality, the latest first."""
+    return registry.run_log(warehouse).drop("parameters").orderBy("training_no", ascending=False)
+
+
+@command("--model-name", "--output")
+def report(warehouse: Warehouse, args: Arguments) -> object:
+    """List the saved class report and curves of one model of the published training."""
+    saved, _ = registry.published(warehouse)
+    return monitoring.model_report(warehouse.spark, saved.folder(), args.model_name)
+
+
+@command("--top", "--output")
 def importances(warehouse: Warehouse, args: Arguments) -> object:
     """List the features that the published model relies on most."""
     saved, _ = registry.published(warehouse)
@@ -208,7 +266,7 @@ def score(warehouse: Warehouse, args: Arguments) -> object:
     return run
 
 
-@command("requests", "--model")
+@command("requests", "--model", "--output")
 def answer(warehouse: Warehouse, args: Arguments) -> object:
     """Answer the scoring requests that have no response yet."""
     requests = Table(warehouse.spark, args.requests, SCORE_REQUESTS).read()
@@ -216,7 +274,7 @@ def answer(warehouse: Warehouse, args: Arguments) -> object:
     return warehouse.responses.read()
 
 
-@command()
+@command("--output")
 def monitor(warehouse: Warehouse, _: Arguments) -> object:
     """Update the performance history, the drift table and the dashboard documents."""
     with audited(warehouse, "monitor", Run()):
@@ -269,18 +327,18 @@ def stream_alerts(warehouse: Warehouse, args: Arguments) -> None:
     aggregates.start_alert_counts(warehouse, *inputs, args.interval).awaitTermination()
 
 
-def _query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     area, _, name = args.name.partition(".")
     try:
         query = getattr(importlib.import_module(f"txrisk.queries.{area}"), name)
     except (ModuleNotFoundError, AttributeError):
         raise InvalidInputError(f"There is no query {args.name} in txrisk.queries.") from None
-    result = query(spark, args.data_dir)
-    return result.write.parquet(args.output) if args.output else result
+    return query(spark, args.data_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="txrisk", description="Transaction-risk analytics.")
+    parser.set_defaults(output=None)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, options) in COMMANDS.items():
         purpose = inspect.getdoc(handler)
@@ -291,13 +349,16 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="Run a named query on a folder of exported tables.")
     query.add_argument("name", help="module and function, such as cleaning.top_senders")
     query.add_argument("data_dir", help="folder of <table>.parquet files")
-    query.add_argument("--output", help="new folder for the whole result (default: show its start)")
+    query.add_argument("--output", **OPTIONS["--output"])
     return parser
 
 
-def _show(result: object) -> None:
-    if isinstance(result, DataFrame):
+def _show(result: object, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
         result.show(SHOWN_ROWS, truncate=False)
+        print(f"At most {SHOWN_ROWS} rows are shown; --output writes all of them.")
     elif isinstance(result, list):
         print("\n".join(map(str, result)) or "Nothing to do.")
     elif result is not None:
@@ -312,10 +373,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(f"txrisk {args.command}")
     try:
         if args.command == "query":
-            _show(_query(spark, args))
+            _show(_query(spark, args), args.output)
         else:
             handler, _ = COMMANDS[args.command]
-            _show(handler(Warehouse(spark, args.warehouse), args))
+            _show(handler(Warehouse(spark, args.warehouse), args), args.output)
     except TxRiskError as error:
         print(f"txrisk: {error}", file=sys.stderr)
         return 1

@@ -102,7 +102,7 @@ def _score_cuts(labelled: DataFrame, bins: int) -> Lookup:
 
 
 def score_summary(labelled: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
-    """The :func:`curves.score_counts` of labelled scores in at most ``2 * bins + 1`` bins a version.
+    """The :func:`curves.score_counts` of labelled scores, in ``2 * bins + 1`` bins at most.
 
     A sketch of the laundering scores gives the cuts, and each score finds its bin without a sort or
     a window. A bin is either one score or holds about ``1 / bins`` of the laundering at most,

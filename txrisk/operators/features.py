@@ -17,6 +17,7 @@ from txrisk.operators.graph import HAS_BOTH_ACCOUNTS, account_pairs, transfer_ed
 from txrisk.operators.keyed import join_on
 from txrisk.operators.ordered import OrderedGroups, with_serial
 from txrisk.operators.pagerank import pagerank
+from txrisk.operators.pages import PAGE_SIZE
 from txrisk.operators.profiles import sender_totals, with_statistics
 from txrisk.operators.skew import Lookup
 from txrisk.operators.velocity import in_time_order, with_velocity
@@ -35,7 +36,6 @@ SIGNALS = [
 
 # Keeps the ratio of two ranks finite where the receiver has none.
 RANK_RATIO_GUARD = 1e-8
-PAGE_SIZE = 500_000
 
 
 def pagerank_ratio() -> Column:

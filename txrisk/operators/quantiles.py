@@ -104,16 +104,3 @@ def money_quantile(frame: DataFrame, column: str, share: Decimal) -> Decimal | N
     values = cents.values_at(neighbours)
     lower, upper = (values[neighbour] for neighbour in neighbours)
     return (lower + position % 1 * (upper - lower)) / 100
-
-
-def page(frame: DataFrame, serial_id: str, offset: int, limit: int) -> DataFrame:
-    """The rows that ``ORDER BY serial_id LIMIT limit OFFSET offset`` picks, for a unique id.
-
-    The page becomes a range of ids, so the skipped rows are not gathered in one task.
-    """
-    ids = OrderStatistics(frame, F.col(serial_id))
-    first, last = (None, offset), (None, min(offset + limit, ids.sizes.get(None, 0)) - 1)
-    if last < first:
-        return frame.limit(0)
-    bounds = ids.values_at([first, last])
-    return frame.where(F.col(serial_id).between(bounds[first], bounds[last]))

@@ -149,6 +149,11 @@ class Lookup:
         size = sum(FIELD_BYTES + len(str(value).encode()) for row in rows for value in row.values())
         return cls(small_frame(spark, rows, columns), keys, size)
 
+    @classmethod
+    def matching(cls, table: DataFrame, facts: DataFrame, keys: Sequence[str]) -> Lookup:
+        """Only the rows of a large ``table`` whose keys occur in ``facts``."""
+        return cls.computed(having_keys_of(facts, table, keys), keys)
+
     def widened(self, other: Lookup) -> Lookup:
         """Add the columns of a lookup with no further keys, so that facts are joined only once."""
         rows = join_on(self.rows, other.join_side(), self.keys)
@@ -175,3 +180,9 @@ class Lookup:
 
     def _fits_broadcast(self) -> bool:
         return fits_broadcast(self.rows.sparkSession, self.size)
+
+
+def having_keys_of(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``facts``; not shuffled if those measure small."""
+    wanted = Lookup.computed(facts.select(*keys).distinct(), keys)
+    return join_on(table, wanted.join_side(), keys, "left_semi")

@@ -51,26 +51,22 @@ def velocity_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
 
     Rows are told apart by ``load_no`` and ``row_id``, which also order equal times. Only each
     sender's days from its earliest new transfer on are computed again; of the time before, one
-    stand-in row keeps the last hour.
+    stand-in row without an identity keeps the last hour. ``stored`` is scanned once.
     """
     identity = ["load_no", "row_id"]
     starts = new.groupBy("from_account").agg(F.min("transaction_date").alias("first_new_date"))
     known = Lookup.computed(starts, ["from_account"]).attach(stored, "row_id", "inner")
-    stand_ins = (
-        known.where("transaction_date < first_new_date")
-        .groupBy("from_account")
-        .agg(*(F.max_by(name, clock_hour()).alias(name) for name in TIME_ORDER))
-    )
-    revisited = known.where("transaction_date >= first_new_date").selectExpr(
-        "from_account",
-        *TIME_ORDER,
-        *identity,
-        "hours_since_last_txn AS stored_gap",
-        "txns_same_day AS stored_count",
-    )
-    rows = revisited.unionByName(stand_ins, allowMissingColumns=True).unionByName(
-        new.select("from_account", *TIME_ORDER, *identity), allowMissingColumns=True
+    own_identity = [
+        F.expr(f"if(transaction_date >= first_new_date, {name}, NULL) AS {name}")
+        for name in identity
+    ]
+    revisited = known.groupBy("from_account", *own_identity).agg(
+        *(F.max_by(name, clock_hour()).alias(name) for name in TIME_ORDER),
+        F.max("hours_since_last_txn").alias("stored_gap"),
+        F.max("txns_same_day").alias("stored_count"),
     )
+    arrived = new.select("from_account", *TIME_ORDER, *identity)
+    rows = revisited.unionByName(arrived, allowMissingColumns=True)
     timeline = OrderedGroups.computed(rows, ["from_account"], [*TIME_ORDER, *identity])
     is_same = "hours_since_last_txn <=> stored_gap AND txns_same_day <=> stored_count"
     changed = with_velocity(timeline).where(f"row_id IS NOT NULL AND NOT ({is_same})")
@@ -89,8 +85,8 @@ def arrival_velocity(delivery: DataFrame, clocks: DataFrame, days: DataFrame) ->
         delivery.sparkSession,
         lambda: OrderedGroups.of(delivery, sender, ["transaction_id"], total_rows),
         lambda: OrderedGroups.of(delivery, sender_day, ["transaction_id"], total_rows),
-        lambda: Lookup.stored(clocks, sender),
-        lambda: Lookup.stored(days, sender_day),
+        lambda: Lookup.matching(clocks, delivery, sender),
+        lambda: Lookup.matching(days, delivery, sender_day),
     )
     rows = by_sender.accumulate(latest_delivered=max_before(clock_hour()))
     rows = by_day.accumulate(rows, delivered_today=count_before())

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from txrisk.clock import IDS, utc_now
 from txrisk.operators.runs import EVENT_ORDER, FAILED, RUNNING, SUCCESS, current_runs
+from txrisk.runtime import small_frame
+from txrisk.sources.tables import Table
 from txrisk.sources.warehouse import Warehouse
 
 Input = TypeVar("Input")
@@ -23,6 +25,8 @@ class Run:
 
     batch_id: str | None = None
     file_name: str | None = None
+    file_path: str | None = None
+    file_version: str | None = None
     run_id: int = field(default_factory=IDS.reserve)
     run_status: str = RUNNING
     started_at: datetime = field(default_factory=utc_now)
@@ -72,18 +76,20 @@ def merge_run_events(warehouse: Warehouse, events: DataFrame) -> None:
 class MergeLog:
     """The inputs, bronze batches or silver loads, that one incremental job has merged."""
 
-    warehouse: Warehouse
+    log: Table
     job_name: str
 
     def pending(self, inputs: Sequence[Input]) -> list[Input]:
-        """Those ``inputs`` that are not merged yet. The log has one row per partition folder."""
-        log = self.warehouse.merge_log
-        if self.job_name not in log.partitions():
+        """Those ``inputs`` that are not merged yet. Only they are collected, never the log."""
+        if not self.log.has_partition(self.job_name):
             return list(inputs)
-        merged = {row.input for row in log.read([self.job_name]).select("input").collect()}
-        return [name for name in inputs if str(name) not in merged]
+        named = [{"input": str(name)} for name in inputs]
+        offered = small_frame(self.log.spark, named, {"input": "string"})
+        new = offered.join(self.log.read([self.job_name]), "input", "left_anti").collect()
+        unmerged = {row.input for row in new}
+        return [name for name in inputs if str(name) in unmerged]
 
     def record(self, inputs: Sequence[Input]) -> None:
         """Note that ``inputs`` are merged."""
         entries = [{"input": str(name), "merged_at": utc_now()} for name in inputs]
-        self.warehouse.merge_log.record(entries, partition=self.job_name)
+        self.log.record(entries, partition=self.job_name)

@@ -87,7 +87,8 @@ def refresh_and_score(
     """
     check_threshold(threshold)
     silver.merge_new_batches(warehouse, rates)
-    if scoring.unscored(warehouse, warehouse.silver.create().read(), model).isEmpty():
+    waiting, _ = scoring.unscored(warehouse, warehouse.silver.create(), model)
+    if waiting.isEmpty():
         return 0
     gold.build_gold(warehouse)
     return scoring.score_new_transfers(warehouse, model, threshold)

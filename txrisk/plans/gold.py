@@ -7,6 +7,7 @@ load that is merged again, in whole or after a stop, changes nothing.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from functools import wraps
 
@@ -18,11 +19,11 @@ from txrisk.operators import graph, profiles, velocity
 from txrisk.operators.features import gold_features
 from txrisk.operators.keyed import join_on
 from txrisk.operators.pagerank import converged_pagerank, pagerank
-from txrisk.operators.snapshot import Snapshot
+from txrisk.operators.skew import having_keys_of
 from txrisk.plans.audit import MergeLog
 from txrisk.runtime import concurrently, measured
 from txrisk.schemas import ACCOUNT_PAIR, MODEL_FEATURES
-from txrisk.sources.warehouse import Warehouse
+from txrisk.sources.warehouse import BASE_LOAD, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,34 +33,25 @@ Merge = Callable[[Warehouse, DataFrame, int], None]
 def build_gold(warehouse: Warehouse, silver: DataFrame | None = None) -> int:
     """Replace the gold table by silver's columns plus all features, and return its rows.
 
-    ``silver`` is a stored table, by default the warehouse's own.
+    ``silver`` is a stored table, by default the warehouse's own. Gold is partitioned by silver's
+    loads, and the old table stays until the new one is written.
     """
     silver = warehouse.silver.read() if silver is None else silver
     if silver.isEmpty():
         raise InvalidInputError("Silver is empty; load and clean transfers before building gold.")
     features = warehouse.gold.padded(gold_features(silver))
-    _, written = measured(warehouse.gold.replace, features, rows=F.count("*"))
+    features = features.withColumn("load_no", F.coalesce("load_no", F.lit(BASE_LOAD)))
+    _, written = measured(warehouse.gold.swap, features, rows=F.count("*"))
     log.info("Built gold: %d rows with %d features", written["rows"], len(MODEL_FEATURES))
     return written["rows"]
 
 
-def store_snapshot(warehouse: Warehouse, history: DataFrame) -> Snapshot:
-    """Store the profiles and ranks of a table that will not change, for a stream to score by."""
-    senders, ranks = warehouse.snapshot_profiles, warehouse.snapshot_ranks
-    concurrently(
-        warehouse.spark,
-        lambda: senders.replace(profiles.with_statistics(profiles.sender_totals(history))),
-        lambda: ranks.replace(pagerank(graph.transfer_edges(history)).accounts),
-    )
-    return Snapshot.of(history, senders.read(), ranks.read())
-
-
 def _once_per_load(merge: Merge) -> Merge:
     """Skip the loads that ``merge`` has finished, and record each one that it finishes."""
 
     @wraps(merge)
     def logged(warehouse: Warehouse, transfers: DataFrame, load_no: int) -> None:
-        merged = MergeLog(warehouse, merge.__name__)
+        merged = MergeLog(warehouse.feature_log, merge.__name__)
         if merged.pending([load_no]):
             merge(warehouse, transfers, load_no)
             merged.record([load_no])
@@ -76,8 +68,10 @@ def merge_profiles(warehouse: Warehouse, transfers: DataFrame, load_no: int) ->
     """
     known = warehouse.counterparties.create().read().where(F.col("load_no") < load_no)
     pairs = transfers.select(*ACCOUNT_PAIR).where("to_account IS NOT NULL").distinct()
-    unknown = join_on(pairs, known, list(ACCOUNT_PAIR), "left_anti")
-    warehouse.counterparties.replace_partitions(unknown.withColumn("load_no", F.lit(load_no)))
+    if warehouse.counterparties.partitions():
+        met_before = having_keys_of(pairs, known, list(ACCOUNT_PAIR))
+        pairs = join_on(pairs, met_before, list(ACCOUNT_PAIR), "left_anti")
+    warehouse.counterparties.replace_partitions(pairs.withColumn("load_no", F.lit(load_no)))
 
     totals = profiles.sender_totals(transfers, pairs=warehouse.counterparties.read([load_no]))
     totals = totals.withColumn("first_load", F.lit(load_no))
@@ -115,16 +109,17 @@ def refresh_ranks(warehouse: Warehouse) -> None:
     ranks.replace_partitions(converged_pagerank(edges, earlier=ranks.read()))
 
 
-def follow_silver(warehouse: Warehouse, merge: Merge) -> None:
-    """Apply one of the ``merge_`` jobs to the silver loads that it lacks."""
-    for load_no in MergeLog(warehouse, merge.__name__).pending(warehouse.silver.partitions()):
+def follow_silver(warehouse: Warehouse, merge: Merge, before: float = math.inf) -> None:
+    """Apply one of the ``merge_`` jobs to the silver loads ``before`` a number that it lacks."""
+    loads = [load_no for load_no in warehouse.silver.partitions() if load_no < before]
+    for load_no in MergeLog(warehouse.feature_log, merge.__name__).pending(loads):
         merge(warehouse, warehouse.silver.read([load_no]), load_no)
 
 
 def follow_graph(warehouse: Warehouse, rank: Callable[[Warehouse], None] = build_ranks) -> None:
     """Merge the edges of new silver loads, and ``rank`` again unless the ranks cover all loads."""
     follow_silver(warehouse, merge_edges)
-    ranked = MergeLog(warehouse, rank.__name__)
+    ranked = MergeLog(warehouse.feature_log, rank.__name__)
     if loads := ranked.pending(warehouse.silver.partitions()):
         rank(warehouse)
         ranked.record(loads)

@@ -1,16 +1,18 @@
-"""Loading delivered CSV files into bronze. Each file is one batch and one audited run.
+"""Loading delivered CSV files into bronze. Each attempt at a delivery is a batch and a run.
 
-All pending files go through Spark together. A load can be repeated at any time: it skips the files
-that have succeeded, and gives any other file the batch of its last attempt, whose partition it
-replaces. So every line ends up exactly once in bronze or in the quarantine.
+All pending files go through Spark together. A load can be repeated at any time. It skips a file
+whose path, size and modification time are those of a successful run, and discards what a failed
+attempt stored before it tries again. So every line ends up exactly once in bronze or in the
+quarantine, and a batch never changes after later jobs may have read it.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import fields
-from datetime import timedelta
+from dataclasses import astuple, fields
+from datetime import datetime, timedelta
 from itertools import batched, count
 from pathlib import PurePosixPath
 
@@ -23,10 +25,11 @@ from txrisk.operators.lines import ACCOUNTS, TRANSACTIONS, Feed, describe_files,
 from txrisk.operators.runs import RUNNING, SUCCESS
 from txrisk.operators.skew import Lookup
 from txrisk.plans.audit import Run, audited, log_runs
-from txrisk.runtime import concurrently, scratch_scope
+from txrisk.runtime import concurrently, scratch_scope, stage
 from txrisk.schemas import LOAD_STAMP
 from txrisk.sources import landing
 from txrisk.sources.filesystem import safe_name
+from txrisk.sources.landing import Delivery
 from txrisk.sources.tables import Table
 from txrisk.sources.warehouse import Warehouse
 
@@ -35,7 +38,7 @@ log = logging.getLogger(__name__)
 # Bounds the rows, one per file, that a pass collects and broadcasts.
 FILES_PER_PASS = 5_000
 PURGE_JOB = "purge_batches"
-FILE_KEY = {"file_name": "string"}
+BATCH_TIME = "%Y%m%d_%H%M%S"
 
 
 def load_transactions(warehouse: Warehouse, folder: str) -> list[Run]:
@@ -55,7 +58,7 @@ class Loader:
 
     def __init__(self, warehouse: Warehouse, feed: Feed, bronze: Table, quarantine: Table):
         self._warehouse, self._spark, self._feed = warehouse, warehouse.spark, feed
-        self._bronze, self._quarantine = bronze.create(), quarantine.create()
+        self.bronze, self.quarantine = bronze.create(), quarantine.create()
         self.job_name = f"load_{feed.name}"
 
     @classmethod
@@ -69,36 +72,41 @@ class Loader:
         """The loader of account registers."""
         return cls(warehouse, ACCOUNTS, warehouse.raw_accounts, warehouse.account_quarantine)
 
-    def load(self, deliveries: Mapping[str, str], again: bool = False) -> list[Run]:
-        """Load deliveries, given as paths by file name; ``again`` also those that have succeeded.
+    def load(self, deliveries: Sequence[Delivery], again: bool = False) -> list[Run]:
+        """Load the new and changed ``deliveries``; ``again`` also those that have succeeded.
 
         A file whose header lacks columns fails its own run and does not stop the others.
         """
         finished = []
-        for names in batched(deliveries, FILES_PER_PASS):
-            if runs := self.next_runs(names, again):
-                paths = [deliveries[run.file_name] for run in runs]
+        for some in batched(deliveries, FILES_PER_PASS):
+            if runs := self.next_runs(some, again):
+                paths = [run.file_path for run in runs]
                 with scratch_scope(), audited(self._warehouse, self.job_name, *runs):
                     self._confirm(self.store(landing.read_lines(self._spark, paths), runs), runs)
                 finished += runs
         return finished
 
-    def next_runs(self, names: Sequence[str], again: bool = False) -> list[Run]:
-        """A run for each file that needs one. Attempts that never ended are closed as failed."""
-        attempts = self._last_attempts(names)
-        stopped = [attempt for attempt in attempts.values() if attempt.run_status == RUNNING]
-        for attempt in stopped:
-            attempt.finish("Stopped before its end")
-        log_runs(self._warehouse, self.job_name, stopped)
-
-        batch_ids = {name: attempt.batch_id for name, attempt in attempts.items()}
-        taken = {*map(safe_name, batch_ids.values()), *self._bronze.partitions()}
-        for name in names:
-            if name not in batch_ids:
-                batch_ids[name] = _new_batch_id(name, taken)
-                taken.add(safe_name(batch_ids[name]))
-        loaded = {name for name, attempt in attempts.items() if attempt.run_status == SUCCESS}
-        return [Run(batch_ids[name], name) for name in names if again or name not in loaded]
+    def next_runs(self, deliveries: Sequence[Delivery], again: bool = False) -> list[Run]:
+        """A run with a new batch for each delivery that needs one. Each skip is logged."""
+        now = utc_now()
+        attempts, taken = concurrently(
+            self._spark, lambda: self._last_attempts(deliveries), lambda: self._batches_since(now)
+        )
+        self._discard([attempt for attempt in attempts if attempt.run_status != SUCCESS])
+        loaded = {
+            (attempt.file_path, attempt.file_version): attempt.batch_id
+            for attempt in attempts
+            if attempt.run_status == SUCCESS and not again
+        }
+        runs, waits = [], defaultdict(count)
+        for delivery in deliveries:
+            if batch_id := loaded.get((delivery.path, delivery.version)):
+                log.info("Skipped %s: unchanged since it was loaded as %s", delivery.path, batch_id)
+                continue
+            stem = PurePosixPath(delivery.file_name).stem
+            ids = (f"{stem}_{now + timedelta(seconds=wait):{BATCH_TIME}}" for wait in waits[stem])
+            runs.append(Run(next(free for free in ids if free not in taken), *astuple(delivery)))
+        return runs
 
     def store(self, lines: DataFrame, runs: Sequence[Run]) -> dict[str, Row]:
         """Write the good and the bad lines, and return the description of each file.
@@ -111,21 +119,32 @@ class Loader:
         stamps = [
             {
                 **file.asDict(),
+                "delivered_as": run.file_name,
                 "batch_id": run.batch_id,
                 "ingestion_timestamp": run.started_at,
                 "id_base": IDS.reserve(file.last_line_no + 1),
             }
             for run in runs
-            if (file := files.get(run.file_name))
+            if (file := files.get(landing.location(run.file_path)))
         ]
-        columns = {**dict(described.dtypes), **LOAD_STAMP, "id_base": "bigint"}
-        stamped = Lookup.of_rows(self._spark, stamps, columns, list(FILE_KEY))
-        parsed = parse_lines(lines, stamped, self._feed).selectExpr("*", "id_base + line_no AS id")
-        batches = [safe_name(run.batch_id) for run in runs]
+        added = {"delivered_as": "string", **LOAD_STAMP, "id_base": "bigint"}
+        columns = dict(described.dtypes) | added
+        stamped = Lookup.of_rows(self._spark, stamps, columns, ["file_name"])
+        parsed = stage(
+            parse_lines(lines, stamped, self._feed).selectExpr(
+                "id_base + line_no AS id",
+                *(field.column for field in self._feed.fields),
+                *LOAD_STAMP,
+                "delivered_as AS file_name",
+                "line_no",
+                "if(reason IS NULL, NULL, line_text) AS line_text",
+                "reason",
+            )
+        )
         concurrently(
             self._spark,
-            lambda: self._bronze.rewrite(batches, parsed.where("reason IS NULL")),
-            lambda: self._quarantine.rewrite(batches, parsed.where("reason IS NOT NULL")),
+            lambda: self.bronze.replace_partitions(parsed.where("reason IS NULL")),
+            lambda: self.quarantine.replace_partitions(parsed.where("reason IS NOT NULL")),
         )
         return files
 
@@ -133,11 +152,11 @@ class Loader:
         """Finish each run once the two tables, read back, account for all lines of its file."""
         stored, quarantined = concurrently(
             self._spark,
-            lambda: _batch_sizes(self._bronze, runs),
-            lambda: _batch_sizes(self._quarantine, runs),
+            lambda: _batch_sizes(self.bronze, runs),
+            lambda: _batch_sizes(self.quarantine, runs),
         )
         for run in runs:
-            file = files.get(run.file_name)
+            file = files.get(landing.location(run.file_path))
             run.rows_processed = run.rows_failed = file.source_rows if file else 0
             if file is None or not file.accepted:
                 run.finish(f"Missing columns: {file.missing_columns}" if file else "Empty file")
@@ -150,26 +169,35 @@ class Loader:
             run.finish()
             log.info("Loaded %s: %d lines, %d quarantined", run.batch_id, found, run.rows_failed)
 
-    def _last_attempts(self, names: Sequence[str]) -> dict[str, Run]:
-        """The latest run of each file, unless its batch has been purged since."""
+    def _discard(self, attempts: Sequence[Run]) -> None:
+        """Remove what unsuccessful attempts stored, and close those that never ended as failed."""
+        for table in (self.bronze, self.quarantine):
+            table.empty_partitions([safe_name(attempt.batch_id) for attempt in attempts])
+        stopped = [attempt for attempt in attempts if attempt.run_status == RUNNING]
+        for attempt in stopped:
+            attempt.finish("Stopped before its end")
+        log_runs(self._warehouse, self.job_name, stopped)
+
+    def _last_attempts(self, deliveries: Sequence[Delivery]) -> list[Run]:
+        """The latest run for each path, unless its batch has been purged since."""
         events = self._warehouse.run_events
-        if self.job_name not in (jobs := events.partitions()):
-            return {}
-        listed = [{"file_name": name} for name in names]
-        wanted = Lookup.of_rows(self._spark, listed, FILE_KEY, list(FILE_KEY))
+        if not events.has_partition(self.job_name):
+            return []
+        listed = [{"file_path": delivery.path} for delivery in deliveries]
+        wanted = Lookup.of_rows(self._spark, listed, {"file_path": "string"}, ["file_path"])
         own = wanted.attach(events.read([self.job_name]), "event_id", "left_semi")
-        latest = last_per_key(own, list(FILE_KEY), "event_id")
-        if PURGE_JOB in jobs:
+        latest = last_per_key(own, ["file_path"], "event_id")
+        if self._feed is TRANSACTIONS:
             latest = latest.join(events.read([PURGE_JOB]), "batch_id", "left_anti")
-        rows = latest.selectExpr(*(field.name for field in fields(Run))).collect()
-        return {row.file_name: Run(*row) for row in rows}
-
-
-def _new_batch_id(file_name: str, taken: set[str]) -> str:
-    """The file's stem and the time, moved on by seconds while that names a ``taken`` partition."""
-    stem, now = PurePosixPath(file_name).stem, utc_now()
-    candidates = (f"{stem}_{now + timedelta(seconds=wait):%Y%m%d_%H%M%S}" for wait in count())
-    return next(batch_id for batch_id in candidates if safe_name(batch_id) not in taken)
+        return [Run(*row) for row in latest.select(*(each.name for each in fields(Run))).collect()]
+
+    def _batches_since(self, now: datetime) -> set[str]:
+        """The batch ids with a time from ``now`` on. A new id moves on by seconds to avoid them."""
+        events, stamp = self._warehouse.run_events, f"{now:{BATCH_TIME}}"
+        if not events.has_partition(self.job_name):
+            return set()
+        recent = events.read([self.job_name]).where(f"right(batch_id, {len(stamp)}) >= '{stamp}'")
+        return {row.batch_id for row in recent.select("batch_id").collect()}
 
 
 def _batch_sizes(table: Table, runs: Sequence[Run]) -> dict[str, int]:

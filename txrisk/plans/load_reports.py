@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.numbers import money_sum
-from txrisk.operators.runs import SUCCESS, current_runs, stored_batches
+from txrisk.operators.runs import FAILED, SUCCESS, current_runs
 from txrisk.operators.skew import Lookup
+from txrisk.plans.ingest import Loader
 from txrisk.sources.warehouse import Warehouse
 
 
@@ -17,35 +18,49 @@ def with_file_name(warehouse: Warehouse, bronze: DataFrame, row_id: str = "id")
     return Lookup.computed(batches.distinct(), ["batch_id"]).attach(bronze, row_id)
 
 
+def _batches(warehouse: Warehouse, loader: Loader, *totals: Column) -> DataFrame:
+    """Each run of a loader with what the two tables hold of its batch, and ``totals`` of bronze."""
+    runs = current_runs(warehouse.run_events.create().read([loader.job_name]))
+    stored = loader.bronze.read().groupBy("batch_id").agg(F.count("*").alias("stored"), *totals)
+    bad = loader.quarantine.read().groupBy("batch_id").agg(F.count("*").alias("quarantined"))
+    return runs.join(stored, "batch_id", "left").join(bad, "batch_id", "left")
+
+
+def _outcome() -> list[Column]:
+    return [
+        F.max_by("run_status", "run_id").alias("final_status"),
+        F.count_if(F.col("run_status") == SUCCESS).alias("successful_runs"),
+        F.zeroifnull(F.sum("stored")).alias("stored_rows"),
+        F.zeroifnull(F.sum("quarantined")).alias("quarantined_rows"),
+    ]
+
+
+def delivery_outcomes(warehouse: Warehouse, loader: Loader) -> DataFrame:
+    """For each path and version ever tried, how its last attempt ended and what is stored of it."""
+    delivery = ["file_name", "file_path", "file_version"]
+    return _batches(warehouse, loader).groupBy(*delivery).agg(*_outcome())
+
+
 def reconcile_transactions(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Set the line counts of described transfer ``files`` against what the tables hold of them."""
-    batches = stored_batches(warehouse.raw_transactions.read())
-    stored = with_file_name(warehouse, batches, "batch_id")
-    quarantined = warehouse.transaction_quarantine.read().groupBy("file_name").count()
-    counted = files.join(stored, "file_name", "left").join(quarantined, "file_name", "left")
-    return counted.fillna(0).selectExpr(
+    """Set the line counts of described transfer ``files`` against what the tables hold of them.
+
+    A file counts as rejected if its load says so.
+    """
+    batches = _batches(warehouse, Loader.for_transactions(warehouse))
+    outcomes = batches.groupBy("file_name").agg(*_outcome())
+    return files.join(outcomes, "file_name", "left").selectExpr(
         "file_name",
         "source_rows",
-        "stored_rows",
-        "count AS quarantined_rows",
-        "if(accepted, 0, source_rows) AS rejected_rows",
-        "stored_rows = source_rows AS counts_match",
+        "zeroifnull(stored_rows) AS stored_rows",
+        "zeroifnull(quarantined_rows) AS quarantined_rows",
+        f"if(final_status = '{FAILED}', source_rows, 0) AS rejected_rows",
+        "zeroifnull(stored_rows) = source_rows AS counts_match",
     )
 
 
 def transaction_outcomes(warehouse: Warehouse) -> DataFrame:
-    """For each transfer file ever tried, how its last attempt ended and what bronze holds of it."""
-    attempts = current_runs(warehouse.run_events.create().read(["load_transactions"]))
-    files = attempts.groupBy("file_name", "batch_id").agg(
-        F.max_by("run_status", "run_id").alias("final_status"),
-        F.count_if(F.col("run_status") == SUCCESS).alias("successful_runs"),
-    )
-    batches = warehouse.raw_transactions.read().groupBy("batch_id")
-    stored = batches.agg(F.count("*").alias("rows"), money_sum("amount_received").alias("total"))
-    return files.join(stored, "batch_id", "left").select(
-        "file_name",
-        "final_status",
-        "successful_runs",
-        F.zeroifnull("rows").alias("stored_rows"),
-        F.zeroifnull("total").alias("total_amount_received"),
-    )
+    """For each name of a transfer file, how its last attempt ended and what bronze holds of it."""
+    total = money_sum("amount_received").alias("total")
+    files = _batches(warehouse, Loader.for_transactions(warehouse), total).groupBy("file_name")
+    outcomes = files.agg(*_outcome(), money_sum("total").alias("total_amount_received"))
+    return outcomes.drop("quarantined_rows")

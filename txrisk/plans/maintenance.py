@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from txrisk.operators.keyed import join_on
 from txrisk.operators.runs import partial_batches, stored_batches
 from txrisk.plans.audit import Run, audited
-from txrisk.plans.ingest import PURGE_JOB, Loader
+from txrisk.plans.ingest import FILES_PER_PASS, PURGE_JOB, Loader
 from txrisk.runtime import checkpoint, small_frame
 from txrisk.sources import landing
 from txrisk.sources.filesystem import safe_name
@@ -19,6 +20,8 @@ from txrisk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+LOAD_JOB = "load_transactions"
+
 
 def purge_partial(warehouse: Warehouse, events: DataFrame | None = None) -> DataFrame:
     """Delete the batches that failed or unfinished loads left behind.
@@ -41,7 +44,7 @@ def purge_all(warehouse: Warehouse) -> DataFrame:
 
 
 def purge(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
-    """Delete the bronze transfers of each distinct ``batch_id`` in ``chosen``.
+    """Delete the transfers and quarantined lines of each distinct ``batch_id`` in ``chosen``.
 
     No other batch is rewritten, and the files of the deleted ones can be loaded again. Returns
     every batch that was there, with its rows before and, counted again, after.
@@ -52,20 +55,39 @@ def purge(warehouse: Warehouse, chosen: DataFrame) -> DataFrame:
     before = checkpoint(
         listed.selectExpr("batch_id", "stored_rows AS rows_before", "chosen IS TRUE AS purged")
     )
-    sizes = dict(before.where("purged").select("batch_id", "rows_before").collect())
-    log.info("Deleting these batches and their rows from %s: %s", bronze.path, sizes)
-    runs = [Run(batch_id, rows_processed=rows) for batch_id, rows in sizes.items()]
-    with audited(warehouse, PURGE_JOB, *runs):
-        bronze.empty_partitions([safe_name(batch_id) for batch_id in sizes])
+    purged = before.where("purged").select("batch_id", "rows_before")
+    if (events := warehouse.run_events).has_partition(LOAD_JOB):
+        loaded = events.read([LOAD_JOB]).join(events.read([PURGE_JOB]), "batch_id", "left_anti")
+        rowless = chosen.join(loaded, "batch_id", "left_semi").join(before, "batch_id", "left_anti")
+        purged = purged.union(rowless.selectExpr("batch_id", "0"))
+    for sizes in batched(checkpoint(purged).toLocalIterator(), FILES_PER_PASS):
+        log.info("Deleting these batches and their rows from %s: %s", bronze.path, dict(sizes))
+        runs = [Run(batch_id, rows_processed=rows) for batch_id, rows in sizes]
+        with audited(warehouse, PURGE_JOB, *runs):
+            for table in (warehouse.transaction_quarantine, bronze):
+                table.empty_partitions([safe_name(run.batch_id) for run in runs])
     after = join_on(before, stored_batches(bronze.read()), ["batch_id"])
     return after.select(*before.columns, F.zeroifnull("stored_rows").alias("rows_after"))
 
 
+def purge_and_reload(
+    warehouse: Warehouse, batch_ids: Iterable[str], folder: str
+) -> tuple[DataFrame, list[Run]]:
+    """Delete the given batches and load their files from ``folder`` again, as new batches.
+
+    Returns what :func:`purge` found and the runs of the load. The folder is listed first, so that
+    a wrong path deletes nothing.
+    """
+    deliveries = landing.list_deliveries(warehouse.spark, folder)
+    purged = checkpoint(purge_named(warehouse, batch_ids))
+    return purged, Loader.for_transactions(warehouse).load(deliveries)
+
+
 def recreate_accounts(warehouse: Warehouse, folder: str | None = None) -> list[Run]:
     """Drop the bronze accounts, create the table with its declared schema and reload ``folder``.
 
     The folder is listed first, so that a wrong path drops nothing.
     """
-    deliveries = {} if folder is None else landing.list_deliveries(warehouse.spark, folder)
+    deliveries = [] if folder is None else landing.list_deliveries(warehouse.spark, folder)
     warehouse.raw_accounts.recreate()
     return Loader.for_accounts(warehouse).load(deliveries, again=True)

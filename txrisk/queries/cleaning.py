@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import cleaning, profiles, register
+from txrisk.operators import cleaning, pages, profiles, register
 from txrisk.operators.skew import Lookup
-from txrisk.plans import silver
+from txrisk.plans import maintenance, silver
+from txrisk.runtime import concurrently, stage
 from txrisk.schemas import CLEANED_FIELDS
 from txrisk.sources import replay
 from txrisk.sources.extracts import read_extract
@@ -45,6 +46,35 @@ def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("raw_id", "transaction_id", *CLEANED_FIELDS)
 
 
+def propagate_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the partial batches, correct silver, and say what became of each of its rows."""
+    warehouse, rates = Warehouse.temporary(spark), read_extract(spark, data_dir, "exchange_rates")
+    bronze = read_extract(spark, data_dir, "raw_transactions")
+    concurrently(
+        spark,
+        lambda: warehouse.raw_transactions.replace(bronze),
+        lambda: silver.build_silver(warehouse, bronze, rates),
+    )
+    before = stage(warehouse.silver.read())
+    maintenance.purge_partial(warehouse, read_extract(spark, data_dir, "run_events"))
+    silver.propagate_purge(warehouse, rates)
+    both = before.alias("old").join(warehouse.silver.read().alias("new"), "raw_id", "full")
+    is_removed, is_restored = "new.transaction_id IS NULL", "old.transaction_id IS NULL"
+    return both.selectExpr(
+        "raw_id",
+        f"if({is_removed}, 'removed', if({is_restored}, 'restored', 'kept')) AS change_kind",
+        "old.transaction_id AS old_transaction_id",
+        "new.transaction_id AS transaction_id",
+        *(f"if({is_removed}, old.{name}, new.{name}) AS {name}" for name in CLEANED_FIELDS),
+    )
+
+
+def silver_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver all of silver in pages of 500,000 rows by ascending id, each row with its place."""
+    transfers = read_extract(spark, data_dir, "processed_transactions")
+    return pages.all_pages(transfers, "transaction_id")
+
+
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the transfers that bronze holds more than once, and whether their copies disagree."""
     return cleaning.duplicate_groups(read_extract(spark, data_dir, "raw_transactions"))

@@ -1,5 +1,7 @@
 """The results of the cleaning queries in plain DuckDB SQL."""
 
+from txrisk.queries.ingestion_sql import PURGED_BATCHES
+
 JUDGED_BRONZE = """
 SELECT r.*, currency IS NOT NULL AS currency_known,
        coalesce(e.usd_rate, 1)::DECIMAL(18, 6) AS rate,
@@ -36,6 +38,28 @@ SELECT * REPLACE (
 FROM ({_KEPT})
 """
 
+# The id of a restored row is not fixed, so the final ids are left out.
+SILVER_CHANGES_BY_PURGE = f"""
+WITH remaining AS (
+    FROM raw_transactions ANTI JOIN (FROM ({PURGED_BATCHES}) WHERE purged) USING (batch_id)
+), earlier AS ({_KEPT}), later AS ({_KEPT.replace("FROM raw_transactions", "FROM remaining")})
+SELECT raw_id, if(raw_id IN (SELECT raw_id FROM later), 'kept', 'removed') AS change_kind,
+       transaction_id AS old_transaction_id, * EXCLUDE (raw_id, transaction_id)
+FROM earlier
+UNION ALL
+SELECT raw_id, 'restored', NULL, * EXCLUDE (raw_id, transaction_id)
+FROM later ANTI JOIN earlier USING (raw_id)
+"""
+
+SILVER_PAGES = """
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY transaction_id) - 1 AS skipped FROM processed_transactions
+)
+SELECT skipped // 500000 * 500000 AS page_offset, skipped % 500000 + 1 AS row_in_page,
+       count(*) OVER (PARTITION BY skipped // 500000) AS page_rows, * EXCLUDE (skipped)
+FROM numbered
+"""
+
 DUPLICATE_GROUPS = """
 SELECT min(id) AS survivor_id, txn_timestamp, from_account, to_account, amount_received,
        count(*) AS copies, count(DISTINCT batch_id) AS batches,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,30 @@ def purge_partial_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.purge_partial(warehouse, read_extract(spark, data_dir, "run_events"))
 
 
+def purge_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the transfer files, purge the largest batch, load again, and count at each stage."""
+    warehouse = Warehouse.temporary(spark)
+    folder = restore_files(warehouse, data_dir, "transaction_csv")
+    loaded = ingest.load_transactions(warehouse, folder)
+    accepted = (run for run in loaded if run.run_status == runs.SUCCESS)
+    chosen = heapq.nlargest(1, accepted, key=lambda run: run.rows_processed - run.rows_failed)
+    outcomes = load_reports.transaction_outcomes(warehouse)
+    before = checkpoint(outcomes.selectExpr("file_name", "stored_rows AS rows_before"))
+    purged, _ = maintenance.purge_and_reload(warehouse, [run.batch_id for run in chosen], folder)
+    named = load_reports.with_file_name(warehouse, purged, "batch_id")
+    between = named.groupBy("file_name").agg(F.sum("rows_after").alias("rows_after"))
+    after = load_reports.transaction_outcomes(warehouse)
+    return after.join(before, "file_name").join(between, "file_name", "left").select(
+        "file_name",
+        F.col("file_name").isin([run.file_name for run in chosen]).alias("purged"),
+        "rows_before",
+        F.zeroifnull("rows_after").alias("rows_after_purge"),
+        F.col("stored_rows").alias("rows_after_reload"),
+        "total_amount_received",
+        "successful_runs",
+    )
+
+
 def recreate_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop, create and reload a copy of the bronze accounts, measuring the table at each stage."""
     warehouse = Warehouse.temporary(spark)

@@ -101,6 +101,25 @@ WITH {TRANSFER_LINES}, counted AS (
 SELECT *, stored_rows = source_rows AS counts_match FROM counted
 """
 
+RELOAD_STAGES = f"""
+WITH {TRANSFER_LINES}, files AS (
+    SELECT file_name, accepted, count(line_no) AS stored,
+           coalesce(sum(amount_received), 0)::DECIMAL(38, 2) AS total
+    FROM headers
+    LEFT JOIN (SELECT file_name, line_no, amount_received FROM judged WHERE reason IS NULL)
+        USING (file_name)
+    GROUP BY file_name, accepted
+), chosen AS (
+    SELECT *, accepted AND row_number() OVER (
+        ORDER BY accepted DESC, stored DESC, file_name) = 1 AS purged
+    FROM files
+)
+SELECT file_name, purged, stored AS rows_before, if(purged, 0, stored) AS rows_after_purge,
+       stored AS rows_after_reload, total AS total_amount_received,
+       accepted::BIGINT + purged::BIGINT AS successful_runs
+FROM chosen
+"""
+
 BATCH_SIZES = """
 SELECT batch_id, count(*) AS stored_rows, min(ingestion_timestamp) AS loaded_at
 FROM raw_transactions GROUP BY batch_id

@@ -33,14 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     It is the session's ``spark.checkpoint.dir``. Only a local session may leave that unset; it
-    then gets a temporary folder.
+    then gets a temporary folder, which goes when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise InvalidInputError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-        folder = tempfile.mkdtemp(prefix="txrisk-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "txrisk").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -59,20 +59,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made within a block, or a decorated job, when it ends."""
+    """Remove the scratch folders and checkpoints of a block, or a decorated job, when it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     Unlike a cache, the table survives the loss of executors and cuts the lineage. It also gives
-    later readers column pruning and filter pushdown, which suits wide rows.
+    later readers column pruning and filter pushdown, which suits wide rows. ``folder`` is a new
+    scratch folder, for a table that is to outlast the present scope.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "stage")
+    folder = folder or scratch_folder(spark, "stage")
     frame.write.mode("append").parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
@@ -80,7 +81,17 @@ def stage(frame: DataFrame) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`stage`, but cheaper for narrow results that are always read whole."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    if (scope := _scope.get()) is not None:
+        scope.callback(_release_checkpoint, saved)
+    return saved
+
+
+def _release_checkpoint(saved: DataFrame) -> None:
+    """Have Spark drop the files of a checkpoint, as it does by itself only if so configured."""
+    rows = saved._jdf.queryExecution().logical().rdd()
+    if (cleaner := rows.context().cleaner()).isDefined():
+        cleaner.get().doCleanCheckpoint(rows.id())
 
 
 def measured(

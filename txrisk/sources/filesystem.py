@@ -6,6 +6,7 @@ import hashlib
 import re
 import uuid
 from contextlib import closing
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -73,16 +74,52 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     system, hadoop_path = _resolve(spark, folder)
     if not system.exists(hadoop_path):
         return []
-    names = (entry.getPath().getName() for entry in system.listStatus(hadoop_path))
+    entries = system.listStatus(hadoop_path)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # Joined in the JVM, so that a folder of any size takes the same few calls.
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    names = (path.rpartition("/")[2] for path in listed.split("\0") if path)
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    system, hadoop_path = _resolve(spark, path)
+    return system.isDirectory(hadoop_path)
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """The size and modification time of a file or folder, which change when it is written anew."""
+    system, hadoop_path = _resolve(spark, path)
+    size = system.getContentSummary(hadoop_path).getLength()
+    return f"{size}@{system.getFileStatus(hadoop_path).getModificationTime()}"
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Make ``folder`` and its parents unless they exist."""
     system, hadoop_path = _resolve(spark, folder)
     system.mkdirs(hadoop_path)
 
 
+@dataclass(frozen=True)
+class Mark:
+    """A number that outlasts jobs. It is kept in folder names, so setting it is atomic."""
+
+    spark: SparkSession
+    folder: str
+
+    def get(self) -> int | None:
+        """The number that was set last."""
+        latest = max(entry_names(self.spark, self.folder), default="").partition("=")[2]
+        return int(latest) if latest else None
+
+    def set(self, value: int | None) -> None:
+        """Change the number; ``None`` says that it is not known."""
+        change_no = len(entry_names(self.spark, self.folder))
+        name = f"{change_no:012}={'' if value is None else value}"
+        make_folder(self.spark, join(self.folder, name))
+
+
 class TemporaryFolder:
     """A new folder with a random name, which lasts until it is removed or the application ends."""
 

@@ -1,14 +1,19 @@
 """A landing folder of delivered CSV files, read as numbered lines.
 
-A delivery is one file, plain or compressed. One too large for a single writer may instead be a
-folder ``delivery=<URL-encoded file name>`` of consecutively numbered chunks, of which only the
-first has the header. Either must appear whole, by a rename.
+A delivery is one file, plain or compressed, in the landing folder or any subfolder. One too large
+for a single writer may instead be a folder ``delivery=<file name>`` of consecutively numbered
+chunks, of which only the first has the header. Either must appear whole, by a rename.
+
+Where a file name does not suit a folder, a hash stands for it and the table ``_names`` holds the
+name. Readers drop a byte-order mark at the start of a file. So in a chunk, a carriage return before
+a line is not part of it and protects what follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from urllib.parse import unquote, unquote_plus
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,56 +21,84 @@ from pyspark.sql import functions as F
 from txrisk.operators.skew import Lookup
 from txrisk.runtime import stage
 from txrisk.sources import filesystem
+from txrisk.sources.tables import Table
 
 CHUNKED = "delivery"
+SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 
 
-def list_deliveries(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each delivery in ``folder``, by file name."""
-    filesystem.require(spark, folder, "folder of CSV files")
-    return deliveries_at(folder, filesystem.entry_names(spark, folder))
+@dataclass(frozen=True)
+class Delivery:
+    """One arrival of a file. Another ``path`` or ``version`` of the same name is another one."""
+
+    file_name: str
+    path: str
+    version: str
+
+
+def location(path: str) -> str:
+    """What :func:`read_lines` calls the delivery at a qualified ``path``."""
+    return re.sub(SCHEME_AND_HOST, "", path)
 
 
-def deliveries_at(folder: str, entries: Iterable[str]) -> dict[str, str]:
-    """The path of each of some entries of a landing folder, by file name."""
-    return {_file_name(entry): filesystem.join(folder, entry) for entry in sorted(entries)}
+def list_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
+    """The deliveries below ``folder``, by subfolder and then by file name."""
 
+    def walk(parent: str) -> Iterator[str]:
+        for name in filesystem.entry_names(spark, parent):
+            path = filesystem.join(parent, name)
+            is_subfolder = not name.startswith(f"{CHUNKED}=") and filesystem.is_folder(spark, path)
+            yield from walk(path) if is_subfolder else [path]
 
-def entry_of(uri: Column) -> Column:
-    """The entry of the landing folder that the file at ``uri`` is, or is a chunk of."""
-    entry = F.regexp_extract(uri, f"/({CHUNKED}=[^/]*(?=/[^/]*$)|[^/]*$)", 1)
-    return _unescape(entry)
+    filesystem.require(spark, folder, "folder of CSV files")
+    return deliveries_at(spark, folder, walk(folder))
+
+
+def deliveries_at(spark: SparkSession, folder: str, paths: Iterable[str]) -> list[Delivery]:
+    """Like :func:`list_deliveries`, for those at some ``paths`` below ``folder``."""
+    qualified = (filesystem.qualified(spark, path) for path in paths)
+    labels = {path: path.rpartition("/")[2].removeprefix(f"{CHUNKED}=") for path in qualified}
+    hashes, known = [label for label in labels.values() if label.startswith("~")], {}
+    if hashes and (names := _names(spark, folder)).exists():
+        known = dict(names.read().where(F.col(CHUNKED).isin(hashes)).collect())
+    deliveries = [
+        Delivery(known.get(label, label), path, filesystem.version(spark, path))
+        for path, label in labels.items()
+    ]
+    return sorted(deliveries, key=lambda each: (each.path.rpartition("/")[0], each.file_name))
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def delivery_path(uri: Column) -> Column:
+    """The path of the delivery that the file at ``uri`` is, or is a chunk of."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"(/{CHUNKED}=[^/]*)/[^/]*\z", "$1")
 
 
-def _file_name(entry: str) -> str:
-    """Undo Spark's escaping of a partition folder, then the URL encoding beneath it."""
-    name = entry.removeprefix(f"{CHUNKED}=")
-    return entry if name == entry else unquote_plus(unquote(name))
+def _names(spark: SparkSession, folder: str) -> Table:
+    columns = {CHUNKED: "string", "file_name": "string"}
+    return Table(spark, filesystem.join(folder, "_names"), columns)
 
 
 def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` for every line of some deliveries.
 
-    Large files are read in parallel splits and no line is shuffled: each is numbered within its
-    split and then shifted by the lengths of the splits before it.
+    Names may recur, so ``file_name`` is the delivery's whole :func:`location`. Large files are read
+    in parallel splits and no line is shuffled: each is numbered within its split and then shifted
+    by the lengths of the splits before it.
     """
     text = spark.read.text([filesystem.literal(path) for path in paths], lineSep="\n")
+    is_protected = rf"startswith(value, '\r') AND contains(_metadata.file_path, '/{CHUNKED}=')"
+    line = f"if({is_protected}, substr(value, 2), value)"
     lines = stage(
         text.selectExpr(
             "_metadata.file_path AS uri",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS row_no",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
+            rf"if(endswith(value, '\r'), left({line}, length({line}) - 1), {line}) AS line_text",
         )
     )
     split = ["uri", "split_start"]
-    entry = entry_of(F.col("uri"))
-    chunked_name = F.url_decode(_unescape(F.substr(entry, F.lit(len(CHUNKED) + 2))))
-    name = F.when(entry.startswith(f"{CHUNKED}="), chunked_name).otherwise(entry)
+    name = F.regexp_replace(delivery_path(F.col("uri")), SCHEME_AND_HOST, "")
     in_file = Window.partitionBy("file_name").orderBy(F.length("uri"), *split)
     through_split = F.sum("lines").over(in_file)
     shifts = (
@@ -78,10 +111,17 @@ def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return shifted.selectExpr("file_name", "row_no + shift AS line_no", "line_text")
 
 
-def write_deliveries(lines: DataFrame, folder: str) -> None:
-    """Restore archived lines as chunked deliveries in ``folder``, for loading them again."""
-    order = [CHUNKED, "line_no"]
-    named = lines.withColumn(CHUNKED, F.url_encode("file_name"))
-    chunks = named.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = chunks.select(CHUNKED, "line_text").write.partitionBy(CHUNKED)
-    writer.mode("append").text(folder, lineSep="\r\n")
+def write_deliveries(lines: DataFrame, folder: str, *subfolders: str) -> None:
+    """Restore archived lines, exactly, as chunked deliveries that replace any of the same name.
+
+    ``subfolders`` are columns of ``lines`` that say where below ``folder`` each delivery goes.
+    """
+    label = F.expr(filesystem.safe_name_sql("file_name"))
+    names = lines.select("file_name").distinct().withColumn(CHUNKED, label)
+    _names(lines.sparkSession, folder).append(names)
+    order = [*subfolders, CHUNKED, "line_no"]
+    labelled = lines.withColumn(CHUNKED, label)
+    chunks = labelled.repartitionByRange(*order).sortWithinPartitions(*order)
+    protected = F.regexp_replace("line_text", "^([\ufeff\r])", "\r$1")
+    writer = chunks.select(*subfolders, CHUNKED, protected).write.partitionBy(*subfolders, CHUNKED)
+    writer.mode("overwrite").options(partitionOverwriteMode="dynamic").text(folder, lineSep="\r\n")

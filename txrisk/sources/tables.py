@@ -9,9 +9,9 @@ that a change does not touch are neither read nor written. A table takes one wri
 from __future__ import annotations
 
 import secrets
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.operators.keyed import join_on, last_per_key
+from txrisk.operators.skew import having_keys_of
 from txrisk.runtime import checkpoint, measured, small_frame
 from txrisk.schemas import LAST_INCREMENT, Columns, ddl
 from txrisk.sources import filesystem
 
 # With more partitions than this in one write, rows are gathered by partition to avoid small files.
 MAX_FILES_PER_TASK = 4
+INCREMENTS_PER_COMPACTION = 16
 ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 FOLDER_VALUES = {"bigint": int, "date": date.fromisoformat, "string": str}
 
@@ -66,18 +68,46 @@ class Table:
         """Drop the table with all its rows, if it exists, and create it empty."""
         self.replace(small_frame(self.spark, [], self.columns))
 
+    def clear(self) -> None:
+        """Make sure that the table exists and is empty; without a Spark job if it is new."""
+        if filesystem.entry_names(self.spark, self.create().path):
+            self.recreate()
+
     def partitions(self) -> list[Any]:
         """The sorted values of the partitions that have a folder. No data is read."""
         prefix, parse = f"{self.partitioning.name}=", FOLDER_VALUES[self.partitioning.sql_type]
         names = filesystem.entry_names(self.spark, self.path)
         return sorted(parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
+    def has_partition(self, value: Any) -> bool:
+        """Whether the partition of ``value`` has a folder."""
+        return filesystem.exists(self.spark, self._folder(value))
+
+    def mark(self, name: str) -> filesystem.Mark:
+        """A number kept beside the table, which replacing the table does not touch."""
+        return filesystem.Mark(self.spark, filesystem.join(f"{self.path}.marks", name))
+
+    def generation(self) -> int:
+        """A number that changes whenever :meth:`revising` is used."""
+        return self.mark("generation").get() or 0
+
+    @contextmanager
+    def revising(self) -> Iterator[None]:
+        """Tell readers that take the table for append-only that a block changes stored rows."""
+        self.mark("generation").set(self.generation() + 1)
+        yield
+        self.mark("generation").set(self.generation() + 1)
+
     def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The rows that the table, or some of its partitions, hold now."""
-        rows = self._scan()
+        """The rows that the table holds now. With ``partitions``, no other folder is listed."""
+        filesystem.require(self.spark, self.path, "table")
+        reader, folders = self.spark.read.schema(self._stored_schema()), [self.path]
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.name).isin(list(partitions)))
-        return rows.selectExpr(*self.columns)
+            reader = reader.option("basePath", self.path)
+            folders = [self._folder(value) for value in filter(self.has_partition, set(partitions))]
+        if not folders:
+            return small_frame(self.spark, [], self.columns)
+        return reader.parquet(*map(filesystem.literal, folders)).selectExpr(*self.columns)
 
     def read_stream(self, **options: Any) -> DataFrame:
         """The rows as they are appended; ``options`` are those of Spark's file source."""
@@ -104,13 +134,19 @@ class Table:
 
         Writers that name different partitions may work at the same time.
         """
-        folders = [f"{self.partitioning.name}={partition}"] if partition else []
         rows = small_frame(self.spark, entries, self._data_columns()).coalesce(1)
-        rows.write.mode("append").parquet(filesystem.join(self.path, *folders))
+        rows.write.mode("append").parquet(self._folder(partition) if partition else self.path)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole content by ``rows``, which must not be read from this table."""
-        self._overwrite(rows, "static")
+    def replace(self, rows: DataFrame, gather: bool = False) -> None:
+        """Replace the whole content by ``rows``, which must not be read from this table.
+
+        ``gather`` shuffles them by partition first, so that no task writes to all partitions.
+        """
+        self._overwrite(rows, "static", gather)
+
+    def swap(self, rows: DataFrame) -> None:
+        """Like :meth:`replace`, but the old partitions stay until all new ones are written."""
+        self.rewrite(self.partitions(), rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` belong in. They may be read from this table."""
@@ -118,7 +154,7 @@ class Table:
 
     def rewrite(self, partitions: Collection[Any], rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none."""
-        if occupied := set(partitions) & set(self.partitions()):
+        if occupied := set(filter(self.has_partition, partitions)):
             filled = F.collect_set(self.partitioning.value)
             _, found = measured(self.replace_partitions, rows, filled=filled)
             self.empty_partitions(occupied - set(found["filled"]))
@@ -126,16 +162,16 @@ class Table:
             self.replace_partitions(rows)
 
     def empty_partitions(self, partitions: Collection[Any]) -> None:
-        """Delete all rows of ``partitions``, one partition after the other."""
-        view = f"txrisk_{uuid.uuid4().hex}"
-        nothing = f"SELECT {', '.join(['NULL'] * len(self._data_columns()))} WHERE false"
-        target = f"{view} PARTITION ({self.partitioning.name} = :value)"
-        for partition in partitions:
-            self._scan().createTempView(view)
-            try:
-                self.spark.sql(f"INSERT OVERWRITE {target} {nothing}", {"value": str(partition)})
-            finally:
-                self.spark.catalog.dropTempView(view)
+        """Delete all rows of any number of ``partitions`` in one job.
+
+        Dynamic overwrite replaces only partitions that get a file. A lone null makes no CSV line,
+        so each gets a file of no bytes, which Spark's readers skip.
+        """
+        name, kind = self.partitioning.name, self.partitioning.sql_type
+        if vacated := [{name: value} for value in partitions if self.has_partition(value)]:
+            blanks = small_frame(self.spark, vacated, {"nothing": "string", name: kind})
+            writer = blanks.write.partitionBy(name).option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").csv(self.path)
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -148,7 +184,7 @@ class Table:
             checkpoint, self._typed(changes), touched=F.collect_set(self.partitioning.value)
         )
         touched = sorted(found["touched"])
-        known = set(touched) & set(self.create().partitions())
+        known = list(filter(self.create().has_partition, touched))
         merged = combine(self.read(known), changes) if known else changes
         if touched:
             self._overwrite(merged, "dynamic", gather=len(touched) > MAX_FILES_PER_TASK)
@@ -190,9 +226,8 @@ class Table:
         folders = {self.partitioning.name: self.partitioning.sql_type} if self.partitioning else {}
         return ddl({**self._data_columns(), **folders})
 
-    def _scan(self) -> DataFrame:
-        filesystem.require(self.spark, self.path, "table")
-        return self.spark.read.schema(self._stored_schema()).parquet(filesystem.literal(self.path))
+    def _folder(self, partition: Any) -> str:
+        return filesystem.join(self.path, f"{self.partitioning.name}={partition}")
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
@@ -209,3 +244,48 @@ class Table:
     def _overwrite(self, rows: DataFrame, mode: str, gather: bool = False) -> None:
         writer = self._writer(rows, gather).option("partitionOverwriteMode", mode)
         writer.mode("overwrite").parquet(self.path)
+
+
+class Journal(Table):
+    """One row per key, for keys of which every increment changes a few at random, such as senders.
+
+    An increment appends a partition with the new rows of its keys and leaves all other files alone.
+    Readers take each key's latest row. The first increment of every ``INCREMENTS_PER_COMPACTION``
+    writes all keys and empties the partitions before it.
+    """
+
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+        """The latest row of each key, as of now or within some ``partitions``."""
+        live = self._live() if partitions is None else partitions
+        rows = super().read(live)
+        return last_per_key(rows, self.keys, LAST_INCREMENT) if len(live) > 1 else rows
+
+    def commit(self, changed: DataFrame, increment: int) -> None:
+        """Store the ``changed`` rows of an increment, unless it or a later one is stored."""
+        live = self.create()._live()
+        if live and live[-1] >= increment:
+            return
+        rows = self._typed(changed.withColumn(LAST_INCREMENT, F.lit(increment)))
+        if superseded := [number for number in live if _period(number) < _period(increment)]:
+            rows = last_per_key(super().read(live).unionByName(rows), self.keys, LAST_INCREMENT)
+        numbered = replace(self.partitioning, derived_from=str(increment))
+        replace(self, partitioning=numbered).replace_partitions(rows)
+        self.empty_partitions(superseded)
+
+    def add_up(
+        self, totals: DataFrame, increment: int, add: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Like :meth:`Table.add_up`, regrouping only the keys of ``totals``."""
+        rows = self._typed(totals.withColumn(LAST_INCREMENT, F.lit(increment)))
+        if self._live():
+            rows = checkpoint(rows)
+            rows = add(having_keys_of(rows, self.read(), self.keys).unionByName(rows))
+        self.commit(rows, increment)
+
+    def _live(self) -> list[int]:
+        numbers = self.partitions()
+        return [number for number in numbers if _period(number) == _period(numbers[-1])]
+
+
+def _period(increment: int) -> int:
+    return increment // INCREMENTS_PER_COMPACTION

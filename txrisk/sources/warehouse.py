@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from txrisk import schemas
 from txrisk.runtime import scratch_folder
 from txrisk.sources import filesystem
-from txrisk.sources.tables import Partitioning, Table
+from txrisk.sources.tables import Journal, Partitioning, Table
 
 # Silver grows by numbered loads. A full build or an adopted history is load 0.
 BASE_LOAD = 0
@@ -20,6 +20,10 @@ BY_VERSION = Partitioning("version", "string", filesystem.safe_name_sql("model_v
 BY_LOAD = Partitioning("load_no", "bigint")
 BY_DELIVERY = Partitioning("delivery_no", "bigint")
 BY_JOB = Partitioning("job_name", "string")
+BY_INCREMENT = Partitioning("increment", "bigint", schemas.LAST_INCREMENT)
+BY_SENDER = Partitioning("bucket", "bigint", "pmod(xxhash64(from_account), 16)")
+# Serial run ids lie together by the million, and ids read from the nanosecond clock by the day.
+BY_RUN = Partitioning("id_range", "bigint", "run_id div if(run_id < 1e18, 1000000, 86400000000000)")
 # One partition, for a table that every update touches throughout: it is swapped as a whole.
 WHOLE = Partitioning("part", "bigint", "0")
 
@@ -67,10 +71,12 @@ class Warehouse:
         for table in [*bronze, self.silver, self.gold, self.predictions, self.run_events]:
             table.create()
 
-    def silver_followers(self) -> list[Table]:
-        """The tables that are only right for the silver loads from which they were filled."""
-        features = [self.profiles, self.counterparties, self.edges, self.velocity]
-        return [self.merge_log, self.unconvertible, self.arrival_predictions, *features]
+    def running_features(self) -> list[Table]:
+        """The tables that are only right while the silver loads they were filled from stand."""
+        return [self.feature_log, self.profiles, self.counterparties, self.edges, self.velocity]
+
+    def _journal(self, name: str, columns: schemas.Columns, keys: Sequence[str]) -> Journal:
+        return Journal(self.spark, self.folder(name), columns | INCREMENT, BY_INCREMENT, keys)
 
     def _table(
         self,
@@ -99,7 +105,9 @@ class Warehouse:
         self.unconvertible = self._table(
             "silver/unconvertible_transactions",
             {"raw_id": "bigint", "txn_timestamp": "timestamp_ntz", **schemas.CLEANED_FIELDS},
+            WHOLE,
         )
+        self.load_dates = self._table("silver/load_dates", LOAD | {"days": "array<int>"})
         self.accounts = self._table(
             "silver/processed_accounts", schemas.PROCESSED_ACCOUNTS, WHOLE, ["account_id"]
         )
@@ -111,12 +119,10 @@ class Warehouse:
         sender, sender_day = ["from_account"], list(schemas.SENDER_DAY)
         weekly = by_week("transaction_date")
         velocity = {**SENDER_TIME, **schemas.VELOCITY_FEATURES}
-        self.gold = self._table("gold/features", schemas.GOLD_FEATURES)
-        self.profiles = self._table(
+        self.gold = self._table("gold/features", schemas.GOLD_FEATURES, BY_LOAD)
+        self.profiles = self._journal(
             "gold/account_profiles",
-            {**schemas.ACCOUNT_PROFILES, **schemas.SENDER_TOTALS, "first_load": "bigint"}
-            | INCREMENT,
-            WHOLE,
+            {**schemas.ACCOUNT_PROFILES, **schemas.SENDER_TOTALS, "first_load": "bigint"},
             sender,
         )
         self.counterparties = self._table(
@@ -126,10 +132,6 @@ class Warehouse:
         self.ranks = self._table(
             "gold/account_ranks", schemas.ACCOUNT_RANKS | {"is_new": "boolean"}, WHOLE
         )
-        self.snapshot_profiles = self._table(
-            "gold/snapshot_profiles", schemas.ACCOUNT_PROFILES | {"last_hour": "bigint"}
-        )
-        self.snapshot_ranks = self._table("gold/snapshot_ranks", schemas.ACCOUNT_RANKS)
         self.velocity = self._table(
             "gold/velocity",
             {**LOAD, "row_id": "bigint", **velocity, "changed_by_load": "bigint"},
@@ -141,8 +143,8 @@ class Warehouse:
             {"transaction_id": "bigint", **velocity, "is_late": "boolean", **DELIVERY},
             BY_DELIVERY,
         )
-        self.sender_clocks = self._table(
-            "gold/sender_clocks", {"from_account": "string", "last_hour": "bigint"}, WHOLE, sender
+        self.sender_clocks = self._journal(
+            "gold/sender_clocks", {"from_account": "string", "last_hour": "bigint"}, sender
         )
         self.sender_days = self._table(
             "gold/sender_days", schemas.SENDER_DAY | {"day_count": "bigint"}, weekly, sender_day
@@ -210,12 +212,9 @@ class Warehouse:
             "gold/alerts", schemas.ALERTS, weekly, ["transaction_id", "alert_date"]
         )
         self.alert_counts = self._table("gold/alert_counts", schemas.ALERT_COUNTS, weekly)
-        self.run_events = self._table(
-            "audit/run_events", schemas.RUN_EVENTS | {"file_name": "string"}, BY_JOB
-        )
-        self.run_audit = self._table("audit/runs", schemas.RUN_AUDIT, WHOLE, ["run_id"])
-        self.merge_log = self._table(
-            "audit/merged_inputs",
-            {"job_name": "string", "input": "string", "merged_at": "timestamp_ntz"},
-            BY_JOB,
-        )
+        delivery = dict.fromkeys(["file_name", "file_path", "file_version"], "string")
+        self.run_events = self._table("audit/run_events", schemas.RUN_EVENTS | delivery, BY_JOB)
+        self.run_audit = self._table("audit/runs", schemas.RUN_AUDIT, BY_RUN, ["run_id"])
+        merged = {"job_name": "string", "input": "string", "merged_at": "timestamp_ntz"}
+        self.merge_log = self._table("audit/merged_inputs", merged, BY_JOB)
+        self.feature_log = self._table("audit/followed_loads", merged, BY_JOB)

@@ -18,7 +18,7 @@ from txrisk.runtime import concurrently
 from txrisk.schemas import SENDER_DAY
 from txrisk.sources.tables import Table
 from txrisk.sources.warehouse import Warehouse
-from txrisk.streaming.runner import for_each_delivery
+from txrisk.streaming.runner import for_each_addition, for_each_delivery
 
 
 def start_velocity(
@@ -30,7 +30,8 @@ def start_velocity(
 
     def extend(delivery: DataFrame, number: int) -> None:
         # The state follows from the stored features, so a repeated delivery only sets it again.
-        if number not in features.partitions():
+        if not features.has_partition(number):
+            delivery = delivery.select("transaction_id", *SENDER_DAY, "transaction_hour")
             weeks = delivery.agg(F.collect_set(days.partitioning.value)).first()[0]
             rows = arrival_velocity(delivery, clocks.read(), days.read(weeks))
             features.replace_partitions(rows.withColumn("delivery_no", F.lit(number)))
@@ -38,10 +39,12 @@ def start_velocity(
         on_time = stored.where("NOT is_late")
         latest = on_time.groupBy("from_account").agg(F.max(clock_hour()).alias("last_hour"))
         counts = stored.groupBy(*SENDER_DAY).agg(F.max("txns_same_day").alias("day_count"))
-        concurrently(warehouse.spark, lambda: clocks.upsert(latest), lambda: days.upsert(counts))
+        concurrently(
+            warehouse.spark, lambda: clocks.commit(latest, number), lambda: days.upsert(counts)
+        )
 
-    stream = silver.read_stream().select("transaction_id", *SENDER_DAY, "transaction_hour")
-    return for_each_delivery(stream, warehouse, "velocity", extend, interval)
+    results = [features, clocks, days]
+    return for_each_addition(silver, results, warehouse, "velocity", extend, interval)
 
 
 def start_daily_volume(
@@ -53,7 +56,7 @@ def start_daily_volume(
     def add(delivery: DataFrame, number: int) -> None:
         volumes.add_up(profiles.daily_volume(delivery), number, profiles.add_daily_volumes)
 
-    return for_each_delivery(silver.read_stream(), warehouse, "daily_volume", add, interval)
+    return for_each_addition(silver, [volumes], warehouse, "daily_volume", add, interval)
 
 
 def start_alert_counts(

@@ -17,14 +17,15 @@ from txrisk.streaming.runner import for_each_delivery
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A watermark needs a zoned time and begins in 1970, so wall-clock times are counted from year 0.
-EVENT_MICROS = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '0000-01-01', txn_timestamp)"
+EVENT_MICROS = "(txn_timestamp - TIMESTAMP_NTZ '0000-01-01') div INTERVAL 1 MICROSECOND"
 
 
 def start_loading(warehouse: Warehouse, folder: str, interval: str | None = None) -> StreamingQuery:
     """Load transfer files into bronze as they land in ``folder``.
 
     The stream carries the paths of new files. Their lines are read in splits by the batch loader,
-    whose audit log makes a repeated micro-batch harmless.
+    whose audit log makes a repeated micro-batch harmless. Spark reports each path once, so
+    deliveries of one name must land in different subfolders.
     """
     filesystem.require(warehouse.spark, folder, "landing folder")
     loader = Loader.for_transactions(warehouse)
@@ -33,11 +34,12 @@ def start_loading(warehouse: Warehouse, folder: str, interval: str | None = None
         .schema(FILE_LISTING)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_PASS)
         .load(filesystem.literal(folder))
-        .select(landing.entry_of(F.col("_metadata.file_path")).alias("entry"))
+        .select(landing.delivery_path(F.col("_metadata.file_path")).alias("path"))
     )
 
     def load(files: DataFrame, _: int) -> None:
-        loader.load(landing.deliveries_at(folder, {file.entry for file in files.collect()}))
+        paths = {file.path for file in files.collect()}
+        loader.load(landing.deliveries_at(warehouse.spark, folder, paths))
 
     return for_each_delivery(landed, warehouse, "load_transactions", load, interval)
 
