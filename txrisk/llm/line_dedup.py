@@ -20,7 +20,7 @@ from txrisk.llm.frames import bundled, save, texts, unbundled, with_notes
 COUNTERS = 1 << 22
 WITNESS_SLICES = 16
 LINE = ["doc_id", "line_no"]
-ENTRY = [*LINE, "size", "rest", "low_bits", "high_bits"]
+ENTRY = [*LINE, "size", "low_bits", "high_bits", "position"]
 IS_LATER = "(a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no)"
 
 
@@ -82,9 +82,10 @@ def _may_match(threshold: Fraction) -> str:
     """SQL for the bitmap, positional and length filters on entries ``a`` and ``b`` of one token."""
     part, whole = threshold.numerator, threshold.denominator
     differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    rest = "least(a.size - a.position, b.size - b.position)"
     return (
         f"({differing}) * {whole + part}L <= (a.size + b.size) * {whole - part}L"
-        f" AND least(a.rest, b.rest) * {whole + part}L >= (a.size + b.size) * {part}L"
+        f" AND {rest} * {whole + part}L >= (a.size + b.size) * {part}L"
         f" AND least(a.size, b.size) * {whole}L >= greatest(a.size, b.size) * {part}L"
     )
 
@@ -92,10 +93,11 @@ def _may_match(threshold: Fraction) -> str:
 def _suspects(firsts: DataFrame, threshold: Fraction) -> DataFrame:
     """The prefix entries that pass the filters with an entry of some other line.
 
-    A semi join stops at the first such partner, so dense groups cost no more than their size.
+    A semi join stops at the first such partner, so dense groups cost no more than their size. Its
+    sides are the very same plan, so they share one shuffle.
     """
     entries = firsts.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.withColumn("rest", F.expr("size - position")).select("token", *ENTRY)
+    entries = entries.drop("prefix")
     is_other = "(a.doc_id != b.doc_id OR a.line_no != b.line_no)"
     condition = F.expr(f"a.token = b.token AND {_may_match(threshold)} AND {is_other}")
     return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
