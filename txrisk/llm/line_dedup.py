@@ -15,64 +15,84 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.errors import InvalidInputError
-from txrisk.llm.frames import bundled, save, texts, unbundled, with_notes
+from txrisk.functions.arrays import let
+from txrisk.llm.frames import bundled, save, saved, texts, unbundled, with_notes
 
-COUNTERS = 1 << 22
+COUNTER_BITS = 21
 WITNESS_SLICES = 16
 LINE = ["doc_id", "line_no"]
 ENTRY = [*LINE, "size", "low_bits", "high_bits", "position"]
 IS_LATER = "(a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no)"
 
 
-def _spaced(text: Column, separators: str = "\t\x0b\f\r") -> Column:
-    """``text`` with plain spaces between its words, which split much faster than a pattern."""
-    for separator in separators:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return text
+def _spaced(text: Column) -> Column:
+    """``text`` with plain spaces between its words. Looking for the others is cheap."""
+    replaced, has_others = text, F.lit(False)
+    for separator in map(F.lit, "\t\x0b\f\r"):
+        replaced = F.replace(replaced, separator, F.lit(" "))
+        has_others |= text.contains(separator)
+    return F.when(has_others, replaced).otherwise(text)
 
 
-def _words(line: str) -> str:
-    return f"array_remove(split({line}, ' '), '')"
+def _words(line: Column) -> Column:
+    return F.array_except(F.split(line, " "), F.lit([""]))
 
 
-def _frequency_levels(docs: DataFrame, counters: int) -> Column:
-    """The logarithm of the corpus frequency per counter, a byte each, as one array of longs.
+def _counter(word_hash: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 32 - counter_bits)
+
+
+def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
+    """The logarithm of the corpus frequency per counter, as one array of bytes.
 
     All words are counted, in a fixed number of hashed counters so that every task can hold the
     result. Words that share a counter look more frequent than they are, which may add candidates
     but loses none: the filters hold under any order that all lines share.
     """
-    words = docs.select(F.explode(F.split(_spaced(F.col("text"), "\n\t\x0b\f\r"), " ")).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(counters)).alias("counter")).count()
+    spaced = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
+    counts = words.groupBy(_counter(F.hash("word"), counter_bits).alias("counter")).count()
     packed = counts.selectExpr(
-        "counter div 8 AS slot", "shiftleft(floor(2 * log2(count)), int(counter % 8 * 8)) AS levels"
+        "counter div 8 AS slot", "shiftleft(floor(2 * log2(count)), counter % 8 * 8) AS eight"
     )
-    blank = docs.sparkSession.range((counters + 7) // 8).selectExpr("id AS slot", "0L AS levels")
-    slots = packed.union(blank).groupBy("slot").agg(F.bit_or("levels").alias("levels"))
-    return save(slots.selectExpr("sort_array(collect_list((slot, levels))).levels AS levels")).scalar()
+    blank = docs.sparkSession.range(2**counter_bits // 8).selectExpr("id AS slot", "0L AS eight")
+    slots = packed.union(blank).groupBy("slot").agg(F.bit_or("eight").alias("eight"))
+    in_order = "sort_array(collect_list((slot, eight))).eight"
+    unpacked = ", ".join(f"tinyint(shiftright(bits, {shift}) & 127)" for shift in range(0, 64, 8))
+    levels = slots.selectExpr(f"flatten(transform({in_order}, bits -> array({unpacked}))) AS all")
+    return save(levels).scalar()
 
 
-def _first_lines(docs: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """Where each distinct line first occurs, with its ``size``, bitmap and ``prefix`` of words."""
+def _first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """Where each distinct line first occurs, with its ``size``, bitmap and ``prefix`` of hashes.
+
+    Words are told apart before they are hashed, so colliding hashes only add candidates. The table
+    of levels is used once, in the very next projection, so Spark does not copy it into each row.
+    """
+
+    def by_rarity(word_hash: Column) -> Column:
+        level = F.col("levels")[_counter(word_hash, counter_bits)].cast("long")
+        # Declared never null, so that the keys are sorted as plain numbers.
+        return F.coalesce(F.shiftleft(level, 32) + word_hash, F.lit(0))
+
     lines = docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")))
     lines = lines.toDF(*LINE, "line").where("trim(line) != ''")
-    counter = f"int(pmod(h, {counters}))"
-    level = f"shiftright(levels[shiftright({counter}, 3)], shiftleft({counter}, 3))"
-    hashes = f"array_distinct(transform({_words('line')}, word -> xxhash64(word)))"
-    keys = f"transform({hashes}, h -> nvl(shiftleft({level}, 56) | shiftrightunsigned(h, 8), 0L))"
-    ordered = lines.withColumn("levels", _frequency_levels(docs, counters)).selectExpr(
-        *LINE, "substring(unhex(sha2(line, 256)), 1, 16) AS digest", f"sort_array({keys}) AS keys"
+    hashes = F.transform(_words(F.col("line")), lambda word: F.hash(word))
+    ordered = lines.withColumn("levels", _frequency_levels(docs, counter_bits)).select(
+        F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
+        *LINE,
+        F.sort_array(F.transform(hashes, by_rarity)).alias("keys"),
     )
     spare, whole = threshold.denominator - threshold.numerator, threshold.denominator
     prefix = f"slice(keys, 1, int(size(keys) * {spare}L div {whole}) + 1)"
-    parity = "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({} & 1, int(key >> 1 & 63)))"
+    flipped = "bits ^ shiftleft(1L, int(key & 63))"
     sketches = ordered.selectExpr(
         "digest",
         *LINE,
         "size(keys) AS size",
-        f"{parity.format('key')} AS low_bits",
-        f"{parity.format('~key')} AS high_bits",
-        f"transform({prefix}, key -> int(key << 8 >> 32)) AS prefix",
+        f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, {flipped}, bits)) AS low_bits",
+        f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, bits, {flipped})) AS high_bits",
+        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 32), 32))) AS prefix",
     )
     first = F.min(F.struct(*sketches.columns[1:])).alias("first")
     return sketches.groupBy("digest").agg(first).select("first.*")
@@ -113,7 +133,8 @@ def _witness_pairs(suspects: DataFrame, threshold: Fraction) -> DataFrame:
     """Each entry with the two most likely to match it: its token's earliest, and a recent one."""
     entry = F.struct(*ENTRY)
     earliest = save(suspects.groupBy("token").agg(F.min(entry).alias("b")).select("token", "b.*"))
-    recent = Window.partitionBy("token", F.pmod(F.hash(*LINE), F.lit(WITNESS_SLICES))).orderBy(*LINE)
+    salt = F.pmod(F.hash(*LINE), F.lit(WITNESS_SLICES))
+    recent = Window.partitionBy("token", salt).orderBy(*LINE)
     neighbours = suspects.select(entry.alias("a"), F.lag(entry).over(recent).alias("b"))
     passing = neighbours.where(_may_match(threshold))
     return _pairs(suspects, earliest, threshold).union(
@@ -125,11 +146,10 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFr
     """The later lines of the pairs whose Jaccard similarity reaches ``threshold``."""
     other = ["other_doc_id", "other_line_no"]
     read = pairs.toDF(*LINE, *other).distinct().join(lines, LINE)
-    read = read.join(lines.toDF(*other, "other_line"), other)
-    sets = read.selectExpr(*LINE, f"{_words('line')} AS x", f"{_words('other_line')} AS y")
-    shared, united = "size(array_intersect(x, y))", "size(array_union(x, y))"
-    is_similar = f"{shared} * {threshold.denominator}L >= {united} * {threshold.numerator}L"
-    return sets.where(is_similar).select(*LINE)
+    read = read.join(lines.toDF(*other, "other_words"), other)
+    part, whole = threshold.numerator, threshold.denominator
+    shared, sizes = "size(array_intersect(words, other_words))", "size(words) + size(other_words)"
+    return read.where(f"{shared} * {whole + part}L >= ({sizes}) * {part}L").select(*LINE)
 
 
 def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -140,23 +160,31 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> Dat
     """
     suspects = save(_suspects(firsts, threshold))
     wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
+    picked = let(
+        F.split(_spaced(F.col("text")), "\n"),
+        lambda split: F.transform("wanted", lambda number: F.struct(number, _words(split[number]))),
+    )
     holders = with_notes(docs, wanted, "doc_id", "inner")
-    split = holders.withColumn("lines", F.array(F.split(_spaced(F.col("text")), "\n")))
-    picked = "transform(lines, all -> transform(wanted, n -> struct(n, all[n])))[0]"
-    lines = save(split.selectExpr("doc_id", f"inline({picked}) AS (line_no, line)"))
+    lines = save(holders.select("doc_id", F.inline(picked)).toDF(*LINE, "words"))
     settled = save(_verified(_witness_pairs(suspects, threshold), lines, threshold).distinct())
     remaining = _pairs(suspects.join(settled, LINE, "left_anti"), suspects, threshold)
     return settled.union(_verified(remaining, lines, threshold))
 
 
-def _deduplicate(rows: DataFrame, similarity: float, counters: int) -> DataFrame:
-    """``rows`` with the ``text`` that remains, ``n_lines`` and the ``removed_lines``."""
-    if not 0.001 <= similarity <= 1 or counters < 1:
-        raise InvalidInputError("similarity must lie in [0.001, 1] and counters be positive.")
-    threshold, docs = Fraction(similarity).limit_denominator(), rows.select("doc_id", "text")
-    firsts = save(_first_lines(docs, threshold, counters))
+@saved
+def _kept_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """For each document that has any, the numbers of its lines that resemble no earlier one."""
+    firsts = save(_first_lines(docs, threshold, counter_bits))
     staying = firsts.join(_near_copies(docs, firsts, threshold), LINE, "left_anti")
-    kept = save(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
+    return staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
+
+
+def _deduplicate(rows: DataFrame, similarity: float, counter_bits: int) -> DataFrame:
+    """``rows`` with the ``text`` that remains, ``n_lines`` and the ``removed_lines``."""
+    if not 0.001 <= similarity <= 1 or not 3 <= counter_bits <= 26:
+        raise InvalidInputError("similarity must lie in [0.001, 1] and counter_bits in 3..26.")
+    threshold = Fraction(similarity).limit_denominator()
+    kept = _kept_lines(rows.select("doc_id", "text"), threshold, counter_bits)
     numbers = "sequence(0, size(lines) - 1)"
     has_word = r"lines[n] RLIKE r'[^\x20\x09-\x0D]'"
     removed = f"filter(array_except({numbers}, nvl(kept, array())), n -> {has_word})"
@@ -171,31 +199,31 @@ def _deduplicate(rows: DataFrame, similarity: float, counters: int) -> DataFrame
 
 
 def find_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, counters: int = COUNTERS
+    docs: DataFrame, similarity: float = 0.8, counter_bits: int = COUNTER_BITS
 ) -> DataFrame:
     """``doc_id``, ``n_lines``, ``n_removed``, the ``removed_lines`` from 0 and the ``text`` left.
 
     A line goes if the Jaccard similarity of its set of words with that of any earlier line, by
     ``doc_id`` and line number, is ``similarity`` or more, whether or not that line stays. Lines end
-    at line feeds; words are separated by ASCII white space and compared exactly. ``counters`` sizes
-    the table of word frequencies and changes no result.
+    at line feeds; words are separated by ASCII white space and compared exactly. ``counter_bits``
+    sizes the table of word frequencies and changes no result.
 
     Lines without a word stay, a null text is empty, and lines of any length count whole. Rows
     without an id are left out, of rows that share one the greatest text counts, and other columns
     are ignored. No documents give no rows.
     """
-    return _deduplicate(texts(docs, "string"), similarity, counters).selectExpr(
+    return _deduplicate(texts(docs, "string"), similarity, counter_bits).selectExpr(
         "doc_id", "n_lines", "bigint(size(removed_lines)) AS n_removed", "removed_lines", "text"
     )
 
 
 def remove_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, counters: int = COUNTERS
+    docs: DataFrame, similarity: float = 0.8, counter_bits: int = COUNTER_BITS
 ) -> DataFrame:
     """The documents with all their columns, without what :func:`find_repeated_lines` finds.
 
     A document that loses all its words is dropped; one that had none stays as it is.
     """
     rows = bundled(docs).withColumn("had_words", F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    edited = _deduplicate(rows, similarity, counters)
+    edited = _deduplicate(rows, similarity, counter_bits)
     return unbundled(edited.where("kept IS NOT NULL OR had_words IS NOT TRUE"), docs)
