@@ -12,7 +12,10 @@ import numpy as np
 
 
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The positions in the order of their first ``depth`` symbols or more, by prefix multiplying."""
+    """The positions in the order of their first ``depth`` symbols or more.
+
+    As in prefix doubling, each pass sorts by the ranks of the last; as many as fit in one key.
+    """
     size = len(symbols)
     position_bits, positions = size.bit_length(), np.arange(size)
     ranks, compared = symbols.astype(np.int64), 1

@@ -112,7 +112,8 @@ class Splice:
         while True:
             first, last = max(place - reach, 0), min(place + reach, len(cuts) - 1)
             low, high = cuts[first], min(cuts[last], end)
-            tail, head, seam = encode(text[low:join]), encode(text[join:high]), encode(text[low:high])
+            tail, head = encode(text[low:join]), encode(text[join:high])
+            seam = encode(text[low:high])
             opening = encode(text[low : cuts[first + 1]]) if low else b""
             closing = encode(text[cuts[last - 1] : high]) if high < end else b""
             left = before.endswith(tail) and tail.startswith(opening) and seam.startswith(opening)
@@ -124,7 +125,10 @@ class Splice:
 
 def _encode_splices(encoder: Encoder, splices: Sequence[Splice]) -> pa.Array:
     stretches = [
-        splice.text[start:end] for splice in splices for start, end, ids in splice.parts if ids is None
+        splice.text[start:end]
+        for splice in splices
+        for start, end, ids in splice.parts
+        if ids is None
     ]
     fresh = iter(encoder.encode(pa.array(stretches, pa.large_binary())).to_pylist())
     joined = [

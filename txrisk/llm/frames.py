@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.skew import FIELD_BYTES, fits_broadcast
-from txrisk.runtime import stage
+from txrisk.runtime import scratch_folder, scratch_scope, stage
 from txrisk.session import settings
 
 SAVING = {
@@ -17,14 +20,26 @@ SAVING = {
 }
 
 
-def save(frame: DataFrame) -> DataFrame:
+def save(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and free the shuffle files that it needed.
 
     Adaptive execution splits the hot keys of a join only if both sides come straight from a
     shuffle, so aggregates are saved before they are joined on a key that may be hot.
     """
     with settings(frame.sparkSession, SAVING):
-        return stage(frame)
+        return stage(frame, folder)
+
+
+def saved(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step save its result and remove the tables that it saved on the way there."""
+
+    @wraps(step)
+    def run(frame: DataFrame, *arguments: object) -> DataFrame:
+        folder = scratch_folder(frame.sparkSession, "stage")
+        with scratch_scope():
+            return save(step(frame, *arguments), folder)
+
+    return run
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txrisk.errors import InvalidInputError
 from txrisk.functions.arrays import let
 from txrisk.llm.frames import bundled, save, saved, texts, unbundled, with_notes
+from txrisk.operators.skew import Salting
 
 COUNTER_BITS = 21
 WITNESS_SLICES = 16
@@ -110,17 +111,18 @@ def _may_match(threshold: Fraction) -> str:
     )
 
 
-def _suspects(firsts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The prefix entries that pass the filters with an entry of some other line.
+def _suspects(entries: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
+    """The prefix entries that may pass the filters with an entry of some other line.
 
     A semi join stops at the first such partner, so dense groups cost no more than their size. Its
-    sides are the very same plan, so they share one shuffle.
+    sides are the very same plan, so they share one shuffle. The entries of a token that is too hot
+    for one task are all suspects.
     """
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token"))
-    entries = entries.drop("prefix")
+    ordinary = entries.where(salts == 1)
     is_other = "(a.doc_id != b.doc_id OR a.line_no != b.line_no)"
     condition = F.expr(f"a.token = b.token AND {_may_match(threshold)} AND {is_other}")
-    return entries.alias("a").join(entries.alias("b").hint("merge"), condition, "left_semi")
+    partnered = ordinary.alias("a").join(ordinary.alias("b").hint("merge"), condition, "left_semi")
+    return partnered.union(entries.where(salts > 1))
 
 
 def _pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFrame:
@@ -129,11 +131,11 @@ def _pairs(later: DataFrame, earlier: DataFrame, threshold: Fraction) -> DataFra
     return joined.select("a.doc_id", "a.line_no", "b.doc_id", "b.line_no")
 
 
-def _witness_pairs(suspects: DataFrame, threshold: Fraction) -> DataFrame:
+def _witness_pairs(suspects: DataFrame, salts: Column, threshold: Fraction) -> DataFrame:
     """Each entry with the two most likely to match it: its token's earliest, and a recent one."""
     entry = F.struct(*ENTRY)
     earliest = save(suspects.groupBy("token").agg(F.min(entry).alias("b")).select("token", "b.*"))
-    salt = F.pmod(F.hash(*LINE), F.lit(WITNESS_SLICES))
+    salt = F.pmod(F.hash(*LINE), salts * WITNESS_SLICES)
     recent = Window.partitionBy("token", salt).orderBy(*LINE)
     neighbours = suspects.select(entry.alias("a"), F.lag(entry).over(recent).alias("b"))
     passing = neighbours.where(_may_match(threshold))
@@ -158,7 +160,10 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> Dat
     One match settles a line. Likely witnesses are tried first, which settles nearly all of a large
     group of near copies. Only the lines left over are paired with all their candidates.
     """
-    suspects = save(_suspects(firsts, threshold))
+    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    hot = Salting.of(entries, ["token"], firsts.agg(F.sum(F.size("prefix"))).first()[0] or 0)
+    salts = F.lit(1) if hot.counts is None else hot.counts
+    suspects = save(_suspects(entries, salts, threshold))
     wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     picked = let(
         F.split(_spaced(F.col("text")), "\n"),
@@ -166,7 +171,8 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> Dat
     )
     holders = with_notes(docs, wanted, "doc_id", "inner")
     lines = save(holders.select("doc_id", F.inline(picked)).toDF(*LINE, "words"))
-    settled = save(_verified(_witness_pairs(suspects, threshold), lines, threshold).distinct())
+    likely = _witness_pairs(suspects, salts, threshold)
+    settled = save(_verified(likely, lines, threshold).distinct())
     remaining = _pairs(suspects.join(settled, LINE, "left_anti"), suspects, threshold)
     return settled.union(_verified(remaining, lines, threshold))
 

@@ -69,7 +69,7 @@ def _word_counts(text: bytes) -> tuple[int, ...]:
 
 
 def _measure_batch(batch: pa.RecordBatch) -> Sequence:
-    members = np.array([[byte in kind for byte in range(256)] for kind in CHARACTER_COUNTS.values()])
+    members = np.array([np.isin(range(256), list(kind)) for kind in CHARACTER_COUNTS.values()])
     rows = [
         (*_word_counts(text), *members @ np.bincount(np.frombuffer(text, np.uint8), minlength=256))
         for text in batch["text"].to_pylist()

@@ -28,6 +28,7 @@ KMEANS_ROUNDS = 12
 BLOCK_VALUES = 1 << 18
 TILE_QUERIES = 256
 ROUNDING = 1e-9
+VECTORS = "vec_id long, vector array<double>"
 NEIGHBOURS = "query_id long, vec_id long, cell int, score double"
 
 
@@ -37,7 +38,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     Vectors that are null, zero or hold a null or non-finite component take no part, nor do rows
     without an id. Of rows that share an id the greatest vector counts. Other columns are ignored.
     """
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    vector = F.col("embedding").cast("array<double>").alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector)
     squares = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
     usable = rows.where(squares.between(sys.float_info.min, sys.float_info.max))
     return one_row_per_id(usable, "vec_id", "vector")
@@ -150,7 +152,7 @@ class Cells:
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Saved ``entries`` (``vec_id``, ``vector``, ``cell``) of one ``dimension``, and their cells."""
+    """Saved ``entries`` (``vec_id``, ``vector``, ``cell``) of one ``dimension``, in ``cells``."""
 
     entries: DataFrame
     dimension: int
@@ -160,7 +162,7 @@ class MultiIndex:
     def build(
         cls, embeddings: DataFrame, sample_rows: int = 16_384, block_values: int = BLOCK_VALUES
     ) -> MultiIndex:
-        """Fit the codebooks on at most ``sample_rows`` vectors and index all :func:`usable_vectors`.
+        """Fit codebooks on at most ``sample_rows`` vectors and index all :func:`usable_vectors`.
 
         Cosines exist only between vectors of one length, so those of the most frequent length are
         indexed. An index of no vectors finds nothing.
@@ -180,8 +182,7 @@ class MultiIndex:
             first, second = (_distances(*pair).argmin(axis=1) for pair in halves)
             return [*batch.columns, first * len(codebooks[1]) + second]
 
-        schema = "vec_id long, vector array<double>, cell int"
-        entries = save(map_batches(vectors, assign_cells, schema))
+        entries = save(map_batches(vectors, assign_cells, f"{VECTORS}, cell int"))
         counts = np.zeros(len(codebooks[0]) * len(codebooks[1]), np.int64)
         for cell, count in entries.groupBy("cell").count().collect():
             counts[cell] = count
@@ -211,7 +212,7 @@ class MultiIndex:
                     blocks, visited = zip(*cells.route(*distances, entries))
                     yield [*batch.take([row] * len(blocks)).columns, list(blocks), list(visited)]
 
-        schema = "vec_id long, vector array<double>, block long, cells array<int>"
+        schema = f"{VECTORS}, block long, cells array<int>"
         groups = max(math.ceil(n_queries / TILE_QUERIES), 1)
         routed = map_partitions(queries.repartition(groups), route_queries, schema)
         return self._nearest(routed, groups, k).select("query_id", "rank", "vec_id", "score")
@@ -220,14 +221,18 @@ class MultiIndex:
         """Find the sample's true neighbours by brute force, and how deep in the order they lie."""
         last_block = int(self.cells.counts.sum()) // self.cells.block_rows
         everywhere = sample.selectExpr(
-            "*", f"explode(sequence(0L, {last_block})) AS block", "CAST(NULL AS array<int>) AS cells"
+            "*",
+            f"explode(sequence(0L, {last_block})) AS block",
+            "CAST(NULL AS array<int>) AS cells",
         )
         asked = sample.toArrow().combine_chunks().to_batches()[0]
-        distances = dict(zip(asked["vec_id"].to_pylist(), zip(*self.cells.distances(asked["vector"]))))
+        halves = zip(*self.cells.distances(asked["vector"]))
+        distances = dict(zip(asked["vec_id"].to_pylist(), halves))
         depths, counts = [], self.cells.counts
         for found in self._nearest(everywhere, math.ceil(len(asked) / TILE_QUERIES), k).collect():
             sums = np.add.outer(*distances[found.query_id]).ravel()
-            depths.append(counts[sums <= sums[found.cell] + ROUNDING].sum() - counts[found.cell] + 1)
+            as_near = counts[sums <= sums[found.cell] + ROUNDING].sum()
+            depths.append(as_near - counts[found.cell] + 1)
         return int(np.quantile(depths or [0], recall, method="higher"))
 
     def _nearest(self, routed: DataFrame, groups: int, k: int) -> DataFrame:
@@ -244,8 +249,9 @@ class MultiIndex:
                     yield columns_of(_rerank(asked.values, entries.values, k))
 
         drawn = self.entries.withColumn("draw", F.xxhash64("vec_id", "cell"))
-        placed = map_batches(drawn, assign_blocks, "vec_id long, vector array<double>, cell int, block long")
-        blocks = placed.groupBy("block").agg(F.expr("collect_list((vec_id, vector, cell)) AS entries"))
+        placed = map_batches(drawn, assign_blocks, f"{VECTORS}, cell int, block long")
+        members = F.expr("collect_list((vec_id, vector, cell)) AS entries")
+        blocks = placed.groupBy("block").agg(members)
         visitors = routed.groupBy("block", F.pmod(F.hash("vec_id"), F.lit(groups))).agg(
             F.expr("collect_list((vec_id, vector, cells)) AS queries")
         )

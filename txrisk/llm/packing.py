@@ -91,7 +91,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int, max_slack: int) -> l
 
 
 def place_pieces(lengths: DataFrame, capacity: int, max_slack: int) -> DataFrame:
-    """``doc_id``, ``start``, ``length``, ``sequence_id`` and ``offset`` for saved ``doc_tokens``."""
+    """``doc_id``, ``start``, ``length``, ``sequence_id`` and ``offset``, from ``doc_tokens``."""
     starts = F.expr(f"explode(sequence(0L, doc_tokens - 1, {capacity}L))")
     pieces = lengths.withColumn("start", starts).selectExpr(
         "doc_id", "start", f"least(doc_tokens - start, {capacity}) AS length"
@@ -152,7 +152,8 @@ def pack_documents(
         ids = widen(flatten(batch["ids"])[0].view(dtype), bounds)
         return [owners["doc_id"], start, length, ids, owners["doc_tokens"], sequence_id, offset]
 
-    encoded = save(map_batches(texts(docs), encode_batch, "doc_id long, doc_tokens long, ids binary"))
+    schema = "doc_id long, doc_tokens long, ids binary"
+    encoded = save(map_batches(texts(docs), encode_batch, schema))
     places = place_pieces(encoded.drop("ids"), capacity, max_slack)
     in_order = F.sort_array(F.collect_list(F.struct("start", "length", "sequence_id", "offset")))
     return map_batches(

@@ -10,7 +10,7 @@ Statistics only steer that choice: every link is found whatever they say.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import combinations, pairwise
@@ -49,7 +49,7 @@ def _flips(width: int, radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.int64)
 
 
-def _total(fingerprints: DataFrame, count, size: int) -> np.ndarray:
+def _total(fingerprints: DataFrame, count: Callable, size: int) -> np.ndarray:
     """Add up ``count(bit matrix)``, a vector of fixed ``size``, over all fingerprints."""
 
     def count_bits(batches: Batches) -> Iterable[Sequence]:
@@ -156,7 +156,8 @@ class Partitioning:
         radii = range(self.distance + 1)
         costs = np.zeros((len(bits), len(self.groups), len(radii) + 1))
         for number, (group, tables) in enumerate(zip(self.groups, self.shares)):
-            near, *others = (table[_project(bits, at)] for at, table in zip(_segments(group), tables))
+            values = (_project(bits, segment) for segment in _segments(group))
+            near, *others = (table[value] for table, value in zip(tables, values))
             for other in others:
                 sums = [(near[:, : radius + 1] * other[:, radius::-1]).sum(1) for radius in radii]
                 near = np.column_stack(sums)
@@ -172,10 +173,12 @@ class Partitioning:
             buckets = _project(bits, group) | number << BITS // 2
             yield [buckets, fingerprints, np.zeros(len(buckets), bool)]
             for radius in set(thresholds[:, number].tolist()) - {-1}:
-                rows, flips = np.flatnonzero(thresholds[:, number] == radius), _flips(len(group), radius)
+                rows = np.flatnonzero(thresholds[:, number] == radius)
+                flips = _flips(len(group), radius)
                 for step in np.array_split(rows, math.ceil(len(rows) * len(flips) / STEP_ROWS)):
                     probed = (buckets[step, None] ^ flips).ravel()
-                    yield [probed, fingerprints[step].repeat(len(flips)), np.ones(len(probed), bool)]
+                    askers = fingerprints[step].repeat(len(flips))
+                    yield [probed, askers, np.ones(len(probed), bool)]
 
 
 def _tiles(postings: DataFrame, tile_rows: int) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.errors import InvalidInputError
+from txrisk.functions.arrays import let
 from txrisk.llm.buffers import HASH_BLOCK, digest, flatten, rolling_hashes, runs
 from txrisk.llm.bwt import repeated_starts
-from txrisk.llm.frames import bundled, match_ids, save, texts, unbundled, with_notes
+from txrisk.llm.frames import bundled, match_ids, save, saved, texts, unbundled, with_notes
 from txrisk.llm.tasks import BATCH_BYTES, Batches, map_batches, map_partitions
 
 SHARD_BYTES = 1 << 20
@@ -83,7 +84,8 @@ def _anchored_ranges(strings: DataFrame, length: int, reach: int) -> DataFrame:
                 anchors = anchors[np.searchsorted(changes, starts - low, "right") - 1]
                 first, last = _chains(rows, starts, ends, anchors, reach)
                 ids, base = batch["id"].take(rows[first]), offsets[rows[first]]
-                yield [ids, starts[first] - base, ends[last] - base, anchors[first], last - first + 1]
+                places = last - first + 1
+                yield [ids, starts[first] - base, ends[last] - base, anchors[first], places]
 
     schema = f"id {dict(strings.dtypes)['id']}, start int, end int, anchor long, places int"
     return map_partitions(strings.select("id", "text"), find_anchors, schema)
@@ -112,7 +114,8 @@ def _pieces(strings: DataFrame, length: int, reach: int) -> DataFrame:
         cut = [data[at : at + size].tobytes() for at, size in zip(offsets[rows] + starts, sizes)]
         return [batch["id"].take(rows), starts, keys[first], list(map(digest, cut)), sizes, cut]
 
-    schema = f"id {dict(strings.dtypes)['id']}, start int, shard long, piece binary, size int, text binary"
+    id_type = dict(strings.dtypes)["id"]
+    schema = f"id {id_type}, start int, shard long, piece binary, size int, text binary"
     return map_batches(with_notes(strings, wanted, "id", "inner"), cut_pieces, schema)
 
 
@@ -173,6 +176,7 @@ def _repeated_ranges(
     return placed.selectExpr("id", "start + first AS start", "start + last AS end")
 
 
+@saved
 def _repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
     """``doc_id`` and the maximal byte ``spans`` to remove, for the documents that have any."""
     if min_length < 2:
@@ -183,27 +187,30 @@ def _repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataF
     covered = ranges.selectExpr("id AS doc_id", "start", f"end + {min_length - 1} AS end")
     in_order = Window.partitionBy("doc_id").orderBy("start")
     opens = F.coalesce(F.col("start") > F.lag("end").over(in_order), F.lit(True))
-    numbered = covered.withColumn("opens", opens).withColumn("span", F.count_if("opens").over(in_order))
+    span_no = F.count_if("opens").over(in_order)
+    numbered = covered.withColumn("opens", opens).withColumn("span", span_no)
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     spans = numbered.groupBy("doc_id", "span").agg(span.alias("bounds"))
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("bounds")).alias("spans"))
 
 
 def _with_stretches(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    """The documents with their ``spans`` and the ``stretches`` of bytes before, between and after."""
+    """The documents with their ``spans`` and the ``stretches`` of bytes around them."""
     noted = with_notes(docs, _repeated_spans(docs, min_length, shard_bytes), "doc_id")
     rows = noted.withColumns(
         {"spans": F.coalesce("spans", F.array()), "bytes": F.col("text").cast("binary")}
     )
-    stretches = F.zip_with(
-        F.array_prepend("spans.end", 0),
-        F.array_append("spans.start", F.length("bytes")),
-        lambda start, end: F.substring("bytes", start + 1, end - start),
-    )
-    return rows.withColumn("stretches", stretches)
+    starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("bytes"))
+
+    def cut(content: Column) -> Column:
+        return F.zip_with(starts, ends, lambda low, high: F.substring(content, low + 1, high - low))
 
+    return rows.withColumn("stretches", let(F.col("bytes"), cut))
 
-def find_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+
+def find_repeats(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_bytes``, the maximal ``spans`` to remove, and the bytes that are ``kept``.
 
     A byte goes if some ``min_length`` UTF-8 bytes that cover it also start anywhere else in the

@@ -61,7 +61,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Of each of the :func:`near_duplicate_groups`, the document with the least id, unchanged."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return without_documents(docs, groups.where("doc_id > component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import string
 import uuid
@@ -20,8 +21,12 @@ from txrisk.llm.warc_format import Gap, Record, Scanner, record_bytes, sha1_labe
 from txrisk.operators.skew import Lookup
 from txrisk.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 ENTRIES = (
     "path string, split long, offset long, length long, reason string, "
     "fields map<string,string>, payload_bytes long, payload_digest string, payload binary"
@@ -77,7 +82,8 @@ def write_archives(
     pages = one_row_per_id(pages, "page_id", "payload")
     large = pages.where(F.length("payload") >= min_revisit_bytes)
     digests = save(large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest")))
-    groups = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n"))
+    original = F.min("page_id").alias("original")
+    groups = digests.groupBy("digest").agg(original, F.count("*").alias("n"))
     copies = digests.join(save(groups.where("n > 1")), "digest").where("page_id > original")
 
     def fill(stream: pa.NativeFile, batches: Batches) -> Sequence:
@@ -113,7 +119,8 @@ def _entry_row(entry: Record | Gap, payloads: bool) -> tuple:
         return *entry, None, None, None, None
     payload_digest = sha1_label(entry.payload).removeprefix("sha1:")
     payload = entry.payload if payloads else None
-    return entry.offset, entry.length, None, entry.fields, len(entry.payload), payload_digest, payload
+    content = entry.fields, len(entry.payload), payload_digest, payload
+    return entry.offset, entry.length, None, *content
 
 
 def _scan(path: str, start: int, end: int, payloads: bool) -> Iterator[Sequence]:
@@ -165,10 +172,10 @@ def salvage_archives(
             yield from _scan(split["path"], split["start"], end, payloads)
 
     entries = _outermost(save(map_partitions(splits, scan_splits, ENTRIES)))
-    return Salvage(
-        records=entries.where("reason IS NULL").drop("reason"),
-        gaps=entries.where("reason IS NOT NULL").select("path", "offset", "length", "reason"),
-    )
+    gaps = entries.where("reason IS NOT NULL").select("path", "offset", "length", "reason")
+    for reason, count, size in gaps.groupBy("reason").agg(F.count("*"), F.sum("length")).collect():
+        log.warning("Quarantined %d gaps of %d bytes in %s: %s", count, size, folder, reason)
+    return Salvage(entries.where("reason IS NULL").drop("reason"), gaps)
 
 
 def resolve_pages(records: DataFrame) -> DataFrame:
