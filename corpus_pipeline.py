@@ -8,12 +8,15 @@ of rows that share an id the one with the greatest text counts, and no documents
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm import line_dedup, queries, repeats, simhash
 from txrisk.llm.frames import without_documents
 from txrisk.runtime import scratch_folder, scratch_scope
+from txrisk.session import build_session
 from txrisk.sources import filesystem
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(filesystem.join(folder, f"{name}.parquet"))
         docs = queries.read_table(spark, folder, name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the packed pieces."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the pieces, as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
