@@ -31,6 +31,11 @@ def test_the_query_equals_brute_force_without_python(spark, small_dir):
     assert_rows(found, brute_force(stored_texts(small_dir)))
 
 
+def test_the_table_of_frequencies_is_not_copied_into_the_rows(spark, small_dir):
+    docs = queries.read_table(spark, small_dir, "documents")
+    assert "AS levels" not in plan_of(line_dedup._first_lines(docs, Fraction(4, 5), 8))
+
+
 def test_odd_rows_the_exact_threshold_and_a_large_group(spark, as_if_large):
     texts = ODD_TEXTS | {
         20: "p q r s\n\np q r s t\n\np q r\np q r s t u\ns\tr  q p p",

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored_texts,
 from tests.support import assert_rows, by_key
 from txrisk.llm import bwt, queries, repeats
 from txrisk.llm.buffers import flatten, runs
+from txrisk.llm.tasks import BATCH_BYTES
 
 
 def windows(text, length):
@@ -92,6 +94,14 @@ def test_a_passage_with_many_surroundings_is_refined_down_to_single_windows(spar
     assert_like_brute_force(found, texts, 48)
 
 
+def test_a_repeat_is_found_where_a_very_long_text_is_divided(spark):
+    noise, passage = random.Random(0).randbytes(BATCH_BYTES).hex(), prose(9, 100).encode().hex()
+    start = BATCH_BYTES - 300
+    texts = {1: f"{noise[: start - 1]}<{passage}>{noise[-5000:]}", 2: f"[{passage}]"}
+    spans = repeats.find_repeats(documents(spark, texts)).selectExpr("doc_id", "inline(spans)")
+    assert_rows(spans, [(1, start, start + len(passage)), (2, 1, 1 + len(passage))])
+
+
 def test_removal_keeps_texts_valid_and_drops_emptied_documents(spark):
     passage = prose(8, 100)
     texts = {1: f"a é{passage}日 b", 2: f"c ©{passage}旦 d", 3: passage, 4: None, 5: "", 6: "é"}

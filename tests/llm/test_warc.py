@@ -18,6 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import assert_rows, by_key
 from txrisk.errors import InvalidInputError
 from txrisk.llm import queries, warc
+from txrisk.llm.__main__ import main
 from txrisk.llm.files import write_files
 from txrisk.llm.warc_format import Gap, Record, Scanner, record_bytes
 from txrisk.runtime import small_frame
@@ -115,6 +116,15 @@ def test_damaged_and_nested_archives_are_salvaged_in_splits(spark, tmp_path):
     assert_rows(salvage.gaps.drop("path"), [(len(parts[0]), 4, "no version line"), tail])
 
 
+def test_the_command_stores_the_records_and_the_quarantine_log(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.warc.gz").write_bytes(b"junk" + record(1, 4))
+    main(["salvage", str(tmp_path / "in"), str(tmp_path / "out")])
+    records, gaps = (spark.read.parquet(f"{tmp_path}/out/{name}") for name in ("records", "gaps"))
+    assert_rows(records.select("offset", "payload"), [(4, prose(1, 30).encode())])
+    assert_rows(gaps.select("offset", "length"), [(0, 4)])
+
+
 def test_a_failed_attempt_leaves_no_file(spark, tmp_path):
     def fill(stream, batches):
         stream.write(b"x" * sum(batch.num_rows for batch in batches))
