@@ -3,7 +3,7 @@
 Updates use dynamic partition overwrite: Spark writes the new content of a partition aside and
 swaps it in when the whole job has succeeded, so a lost executor or a failed job leaves the table
 as it was. Only ``replace``, which is for tables that can be rebuilt, empties it first. Partitions
-that a change does not touch are neither read nor written. A table takes one writer at a time.
+that a change does not touch are not listed, read or written. A table takes one writer at a time.
 """
 
 from __future__ import annotations
