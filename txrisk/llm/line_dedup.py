@@ -18,11 +18,20 @@ from txrisk.errors import InvalidInputError
 from txrisk.functions.arrays import let
 from txrisk.llm.frames import bundled, save, saved, texts, unbundled, with_notes
 from txrisk.operators.skew import Salting
+from txrisk.session import settings
 
 COUNTER_BITS = 21
 WITNESS_SLICES = 16
+# From this many words on, 64 parity bits let too many pairs through and a line gets 128.
+LONG_LINE = 64
+# A task meets far more distinct hashes than an aggregate's fast map or a dictionary usually holds.
+MANY_HASHES = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "parquet.enable.dictionary": "false",
+}
 LINE = ["doc_id", "line_no"]
-ENTRY = [*LINE, "size", "low_bits", "high_bits", "position"]
+DIGEST = ["digest_high", "digest_low"]
+ENTRY = [*LINE, "size", "parity", "half_parity", "position"]
 IS_LATER = "(a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no)"
 
 
@@ -36,11 +45,11 @@ def _spaced(text: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.array_except(F.split(line, " "), F.lit([""]))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _counter(word_hash: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(word_hash, 32 - counter_bits)
+    return F.shiftrightunsigned(word_hash, 64 - counter_bits)
 
 
 def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
@@ -52,9 +61,9 @@ def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
     """
     spaced = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
-    counts = words.groupBy(_counter(F.hash("word"), counter_bits).alias("counter")).count()
+    counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
     packed = counts.selectExpr(
-        "counter div 8 AS slot", "shiftleft(floor(2 * log2(count)), counter % 8 * 8) AS eight"
+        "counter div 8 AS slot", "shiftleft(floor(2 * log2(count)), int(counter % 8 * 8)) AS eight"
     )
     blank = docs.sparkSession.range(2**counter_bits // 8).selectExpr("id AS slot", "0L AS eight")
     slots = packed.union(blank).groupBy("slot").agg(F.bit_or("eight").alias("eight"))
@@ -67,45 +76,53 @@ def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
 def _first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """Where each distinct line first occurs, with its ``size``, bitmap and ``prefix`` of hashes.
 
-    Words are told apart before they are hashed, so colliding hashes only add candidates. The table
-    of levels is used once, in the very next projection, so Spark does not copy it into each row.
+    Here a word is known by 56 bits of its hash. The table of levels is used once, in the very next
+    projection, so Spark does not copy it into each row.
     """
 
     def by_rarity(word_hash: Column) -> Column:
         level = F.col("levels")[_counter(word_hash, counter_bits)].cast("long")
+        key = F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
         # Declared never null, so that the keys are sorted as plain numbers.
-        return F.coalesce(F.shiftleft(level, 32) + word_hash, F.lit(0))
+        return F.coalesce(key, F.lit(0))
 
     lines = docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")))
     lines = lines.toDF(*LINE, "line").where("trim(line) != ''")
-    hashes = F.transform(_words(F.col("line")), lambda word: F.hash(word))
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
     ordered = lines.withColumn("levels", _frequency_levels(docs, counter_bits)).select(
-        F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
+        *(F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST),
         *LINE,
-        F.sort_array(F.transform(hashes, by_rarity)).alias("keys"),
+        F.sort_array(F.array_distinct(F.transform(hashes, by_rarity))).alias("keys"),
     )
     spare, whole = threshold.denominator - threshold.numerator, threshold.denominator
     prefix = f"slice(keys, 1, int(size(keys) * {spare}L div {whole}) + 1)"
     flipped = "bits ^ shiftleft(1L, int(key & 63))"
+    half_parity = f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, {flipped}, bits))"
     sketches = ordered.selectExpr(
-        "digest",
+        *DIGEST,
         *LINE,
         "size(keys) AS size",
-        f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, {flipped}, bits)) AS low_bits",
-        f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, bits, {flipped})) AS high_bits",
-        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 32), 32))) AS prefix",
+        f"aggregate(keys, 0L, (bits, key) -> {flipped}) AS parity",
+        f"if(size(keys) >= {LONG_LINE}, {half_parity}, NULL) AS half_parity",
+        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 8), 32))) AS prefix",
     )
-    first = F.min(F.struct(*sketches.columns[1:])).alias("first")
-    return sketches.groupBy("digest").agg(first).select("first.*")
+    first = F.min(F.struct(*sketches.drop(*DIGEST).columns)).alias("first")
+    return sketches.groupBy(*DIGEST).agg(first).select("first.*")
 
 
 def _may_match(threshold: Fraction) -> str:
-    """SQL for the bitmap, positional and length filters on entries ``a`` and ``b`` of one token."""
+    """SQL for the bitmap, positional and length filters on entries ``a`` and ``b`` of one token.
+
+    Each word that only one of two lines has flips one parity bit, so they differ in at least as
+    many words as bits.
+    """
     part, whole = threshold.numerator, threshold.denominator
-    differing = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    flips, half_flips = "a.parity ^ b.parity", "a.half_parity ^ b.half_parity"
+    finer = f"coalesce(bit_count({half_flips}) + bit_count({flips} ^ {half_flips}), 0)"
     rest = "least(a.size - a.position, b.size - b.position)"
     return (
-        f"({differing}) * {whole + part}L <= (a.size + b.size) * {whole - part}L"
+        f"bit_count({flips}) * {whole + part}L <= (a.size + b.size) * {whole - part}L"
+        f" AND {finer} * {whole + part}L <= (a.size + b.size) * {whole - part}L"
         f" AND {rest} * {whole + part}L >= (a.size + b.size) * {part}L"
         f" AND least(a.size, b.size) * {whole}L >= greatest(a.size, b.size) * {part}L"
     )
@@ -148,10 +165,15 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFr
     """The later lines of the pairs whose Jaccard similarity reaches ``threshold``."""
     other = ["other_doc_id", "other_line_no"]
     read = pairs.toDF(*LINE, *other).distinct().join(lines, LINE)
-    read = read.join(lines.toDF(*other, "other_words"), other)
+    read = read.join(lines.toDF(*other, "other_line"), other)
     part, whole = threshold.numerator, threshold.denominator
-    shared, sizes = "size(array_intersect(words, other_words))", "size(words) + size(other_words)"
-    return read.where(f"{shared} * {whole + part}L >= ({sizes}) * {part}L").select(*LINE)
+
+    def is_similar(sets: Column) -> Column:
+        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
+        return shared * whole >= (F.size(sets[0]) + F.size(sets[1]) - shared) * part
+
+    both = F.array(*(F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")))
+    return read.where(let(both, is_similar)).select(*LINE)
 
 
 def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -167,10 +189,10 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> Dat
     wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     picked = let(
         F.split(_spaced(F.col("text")), "\n"),
-        lambda split: F.transform("wanted", lambda number: F.struct(number, _words(split[number]))),
+        lambda split: F.transform("wanted", lambda number: F.struct(number, split[number])),
     )
     holders = with_notes(docs, wanted, "doc_id", "inner")
-    lines = save(holders.select("doc_id", F.inline(picked)).toDF(*LINE, "words"))
+    lines = save(holders.select("doc_id", F.inline(picked)).toDF(*LINE, "line"))
     likely = _witness_pairs(suspects, salts, threshold)
     settled = save(_verified(likely, lines, threshold).distinct())
     remaining = _pairs(suspects.join(settled, LINE, "left_anti"), suspects, threshold)
@@ -180,7 +202,8 @@ def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> Dat
 @saved
 def _kept_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """For each document that has any, the numbers of its lines that resemble no earlier one."""
-    firsts = save(_first_lines(docs, threshold, counter_bits))
+    with settings(docs.sparkSession, MANY_HASHES):
+        firsts = save(_first_lines(docs, threshold, counter_bits))
     staying = firsts.join(_near_copies(docs, firsts, threshold), LINE, "left_anti")
     return staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
 
@@ -196,7 +219,7 @@ def _deduplicate(rows: DataFrame, similarity: float, counter_bits: int) -> DataF
     removed = f"filter(array_except({numbers}, nvl(kept, array())), n -> {has_word})"
     rest = rf"array_join(transform(array_except({numbers}, removed_lines), n -> lines[n]), '\n')"
     return (
-        rows.join(kept, "doc_id", "left")
+        rows.join(kept.hint("shuffle_hash"), "doc_id", "left")
         .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
         .withColumn("removed_lines", F.expr(removed))
         .withColumn("n_lines", F.size("lines").cast("long"))
