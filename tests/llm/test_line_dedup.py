@@ -32,8 +32,14 @@ def test_the_query_equals_brute_force_without_python(spark, small_dir):
 
 
 def test_the_table_of_frequencies_is_not_copied_into_the_rows(spark, small_dir):
-    docs = queries.read_table(spark, small_dir, "documents")
-    assert "AS levels" not in plan_of(line_dedup._first_lines(docs, Fraction(4, 5), 8))
+    lines = line_dedup._distinct_lines(queries.read_table(spark, small_dir, "documents"))
+    assert "AS levels" not in plan_of(line_dedup._sketches(lines, Fraction(4, 5), 8))
+
+
+def test_lines_that_differ_only_in_white_space_are_copies(spark):
+    texts = {1: "a b\n\t\r\n c  d ", 2: "a\tb\na b\r\n\t\r\n c  e \nd\fc"}
+    found = line_dedup.find_repeated_lines(documents(spark, texts), 0.5, counter_bits=8)
+    assert_rows(found, [(1, 3, 0, [], texts[1]), (2, 5, 3, [0, 1, 4], "\t\r\n c  e ")])
 
 
 def test_odd_rows_the_exact_threshold_and_a_large_group(spark, as_if_large):

@@ -62,11 +62,11 @@ def texts(docs: DataFrame, kind: str = "binary") -> DataFrame:
 
 
 def _few(ids: DataFrame) -> bool:
-    return fits_broadcast(ids.sparkSession, ids.count() * FIELD_BYTES)
+    return fits_broadcast(ids.sparkSession, ids.count() * len(ids.columns) * FIELD_BYTES)
 
 
 def match_ids(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join with one saved column of ids, which is broadcast if it counts few."""
+    """A semi or anti join with a saved table of ids, which is broadcast if it counts few."""
     return rows.join(F.broadcast(ids) if _few(ids) else ids, ids.columns, how)
 
 
@@ -76,7 +76,7 @@ def with_notes(rows: DataFrame, notes: DataFrame, key: str, how: str = "left") -
     If the keys of the notes count few enough to broadcast, rows without a note skip the shuffle.
     """
     notes = save(notes)
-    if not _few(notes):
+    if not _few(notes.select(key)):
         return rows.join(notes, key, how)
     keys = F.broadcast(notes.select(key))
     noted = rows.join(keys, key, "left_semi").join(notes, key)

@@ -1,8 +1,9 @@
 """Removing lines whose words nearly repeat an earlier line's, by an exact set-similarity join.
 
-The words of each line are ordered from rare to frequent. Similar lines must share a word near the
-front of that order (prefix filter), have similar sizes (length filter), and have enough words left
-behind the shared one (positional filter; Xiao et al., "Efficient Similarity Joins for Near
+Equal lines collapse first, so that all work per word is done once for any number of copies. The
+words of each distinct line are ordered from rare to frequent. Similar lines must share a word near
+the front of that order (prefix filter), have similar sizes (length filter), and have enough words
+left behind the shared one (positional filter; Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008). A parity bitmap of the words discards most other pairs unread, and the
 rest are verified on the words themselves. Everything is a DataFrame or SQL function.
 """
@@ -15,8 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.errors import InvalidInputError
-from txrisk.functions.arrays import let
-from txrisk.llm.frames import bundled, save, saved, texts, unbundled, with_notes
+from txrisk.llm.frames import bundled, match_ids, save, saved, texts, unbundled
 from txrisk.operators.skew import Salting
 from txrisk.session import settings
 
@@ -28,9 +28,10 @@ LONG_LINE = 64
 MANY_HASHES = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
     "parquet.enable.dictionary": "false",
+    "parquet.compression.codec.zstd.level": "1",
 }
+OTHER_SPACES = "\t\x0b\f\r"
 LINE = ["doc_id", "line_no"]
-DIGEST = ["digest_high", "digest_low"]
 ENTRY = [*LINE, "size", "parity", "half_parity", "position"]
 IS_LATER = "(a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_no)"
 
@@ -38,7 +39,7 @@ IS_LATER = "(a.doc_id > b.doc_id OR a.doc_id = b.doc_id AND a.line_no > b.line_n
 def _spaced(text: Column) -> Column:
     """``text`` with plain spaces between its words. Looking for the others is cheap."""
     replaced, has_others = text, F.lit(False)
-    for separator in map(F.lit, "\t\x0b\f\r"):
+    for separator in map(F.lit, OTHER_SPACES):
         replaced = F.replace(replaced, separator, F.lit(" "))
         has_others |= text.contains(separator)
     return F.when(has_others, replaced).otherwise(text)
@@ -52,20 +53,28 @@ def _counter(word_hash: Column, counter_bits: int) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - counter_bits)
 
 
-def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
-    """The logarithm of the corpus frequency per counter, as one array of bytes.
+def _distinct_lines(docs: DataFrame) -> DataFrame:
+    """Each distinct ``line`` that has a word, and where it first occurs."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n"))).toDF(*LINE, "line")
+    worded = lines.where(F.ltrim("line", F.lit(f" {OTHER_SPACES}")) != "")
+    # The aggregate sorts by its keys, and a leading number spares it comparing texts.
+    firsts = worded.groupBy(F.xxhash64("line"), "line").agg(F.min(F.struct(*LINE)).alias("first"))
+    return firsts.select("first.*", _spaced(F.col("line")).alias("line"))
+
+
+def _frequency_levels(lines: DataFrame, counter_bits: int) -> Column:
+    """The logarithm of the frequency in all distinct lines per counter, as one array of bytes.
 
     All words are counted, in a fixed number of hashed counters so that every task can hold the
     result. Words that share a counter look more frequent than they are, which may add candidates
     but loses none: the filters hold under any order that all lines share.
     """
-    spaced = F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
     packed = counts.selectExpr(
         "counter div 8 AS slot", "shiftleft(floor(2 * log2(count)), int(counter % 8 * 8)) AS eight"
     )
-    blank = docs.sparkSession.range(2**counter_bits // 8).selectExpr("id AS slot", "0L AS eight")
+    blank = lines.sparkSession.range(2**counter_bits // 8).selectExpr("id AS slot", "0L AS eight")
     slots = packed.union(blank).groupBy("slot").agg(F.bit_or("eight").alias("eight"))
     in_order = "sort_array(collect_list((slot, eight))).eight"
     unpacked = ", ".join(f"tinyint(shiftright(bits, {shift}) & 127)" for shift in range(0, 64, 8))
@@ -73,11 +82,18 @@ def _frequency_levels(docs: DataFrame, counter_bits: int) -> Column:
     return save(levels).scalar()
 
 
-def _first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
-    """Where each distinct line first occurs, with its ``size``, bitmap and ``prefix`` of hashes.
+def _parity(keys: str, halves: int) -> str:
+    """SQL for the first 64 of ``64 * halves`` parity bits, of which each key flips one."""
+    last = 64 * halves - 1
+    flips = ", ".join(f"shiftleft(1L, {bit})" if bit < 64 else "0L" for bit in range(last + 1))
+    return f"aggregate({keys}, 0L, (bits, key) -> bits ^ array({flips})[key & {last}])"
+
 
-    Here a word is known by 56 bits of its hash. The table of levels is used once, in the very next
-    projection, so Spark does not copy it into each row.
+def _sketches(lines: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
+    """The ``size``, bitmap and ``prefix`` of each line.
+
+    Here a word is known by its level and 56 bits of its hash. The table of levels is used once, in
+    the very next projection, so Spark does not copy it into each row.
     """
 
     def by_rarity(word_hash: Column) -> Column:
@@ -86,28 +102,17 @@ def _first_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> Dat
         # Declared never null, so that the keys are sorted as plain numbers.
         return F.coalesce(key, F.lit(0))
 
-    lines = docs.select("doc_id", F.posexplode(F.split(_spaced(F.col("text")), "\n")))
-    lines = lines.toDF(*LINE, "line").where("trim(line) != ''")
-    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
-    ordered = lines.withColumn("levels", _frequency_levels(docs, counter_bits)).select(
-        *(F.xxhash64(F.lit(half), "line").alias(half) for half in DIGEST),
-        *LINE,
-        F.sort_array(F.array_distinct(F.transform(hashes, by_rarity))).alias("keys"),
-    )
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    keys = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), by_rarity))
+    levelled = lines.withColumn("levels", _frequency_levels(lines, counter_bits))
     spare, whole = threshold.denominator - threshold.numerator, threshold.denominator
-    prefix = f"slice(keys, 1, int(size(keys) * {spare}L div {whole}) + 1)"
-    flipped = "bits ^ shiftleft(1L, int(key & 63))"
-    half_parity = f"aggregate(keys, 0L, (bits, key) -> if(key & 64 = 0, {flipped}, bits))"
-    sketches = ordered.selectExpr(
-        *DIGEST,
+    return levelled.select(*LINE, keys.alias("keys")).selectExpr(
         *LINE,
         "size(keys) AS size",
-        f"aggregate(keys, 0L, (bits, key) -> {flipped}) AS parity",
-        f"if(size(keys) >= {LONG_LINE}, {half_parity}, NULL) AS half_parity",
-        f"transform({prefix}, key -> int(shiftright(shiftleft(key, 8), 32))) AS prefix",
+        f"{_parity('keys', 1)} AS parity",
+        f"if(size(keys) >= {LONG_LINE}, {_parity('keys', 2)}, NULL) AS half_parity",
+        f"slice(keys, 1, int(size(keys) * {spare}L div {whole}) + 1) AS prefix",
     )
-    first = F.min(F.struct(*sketches.drop(*DIGEST).columns)).alias("first")
-    return sketches.groupBy(*DIGEST).agg(first).select("first.*")
 
 
 def _may_match(threshold: Fraction) -> str:
@@ -165,46 +170,38 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFr
     """The later lines of the pairs whose Jaccard similarity reaches ``threshold``."""
     other = ["other_doc_id", "other_line_no"]
     read = pairs.toDF(*LINE, *other).distinct().join(lines, LINE)
-    read = read.join(lines.toDF(*other, "other_line"), other)
+    read = read.join(lines.toDF(*other, "other_line", "other_size"), other)
     part, whole = threshold.numerator, threshold.denominator
+    shared = F.size(F.array_intersect(_words(F.col("line")), F.split("other_line", " ")))
+    sizes = F.col("size").cast("long") + F.col("other_size")
+    return read.where(shared.cast("long") * (whole + part) >= sizes * part).select(*LINE)
 
-    def is_similar(sets: Column) -> Column:
-        shared = F.size(F.array_intersect(sets[0], sets[1])).cast("long")
-        return shared * whole >= (F.size(sets[0]) + F.size(sets[1]) - shared) * part
-
-    both = F.array(*(F.array_distinct(_words(F.col(name))) for name in ("line", "other_line")))
-    return read.where(let(both, is_similar)).select(*LINE)
 
-
-def _near_copies(docs: DataFrame, firsts: DataFrame, threshold: Fraction) -> DataFrame:
+def _near_copies(lines: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct lines that are similar to an earlier one.
 
     One match settles a line. Likely witnesses are tried first, which settles nearly all of a large
     group of near copies. Only the lines left over are paired with all their candidates.
     """
-    entries = firsts.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    hot = Salting.of(entries, ["token"], firsts.agg(F.sum(F.size("prefix"))).first()[0] or 0)
+    entries = sketches.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    hot = Salting.of(entries, ["token"], sketches.agg(F.sum(F.size("prefix"))).first()[0] or 0)
     salts = F.lit(1) if hot.counts is None else hot.counts
     suspects = save(_suspects(entries, salts, threshold))
-    wanted = suspects.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    picked = let(
-        F.split(_spaced(F.col("text")), "\n"),
-        lambda split: F.transform("wanted", lambda number: F.struct(number, split[number])),
-    )
-    holders = with_notes(docs, wanted, "doc_id", "inner")
-    lines = save(holders.select("doc_id", F.inline(picked)).toDF(*LINE, "line"))
+    wanted = match_ids(lines, save(suspects.select(*LINE).distinct()), "left_semi")
+    sized = save(wanted.withColumn("size", F.size(F.array_distinct(_words(F.col("line"))))))
     likely = _witness_pairs(suspects, salts, threshold)
-    settled = save(_verified(likely, lines, threshold).distinct())
+    settled = save(_verified(likely, sized, threshold).distinct())
     remaining = _pairs(suspects.join(settled, LINE, "left_anti"), suspects, threshold)
-    return settled.union(_verified(remaining, lines, threshold))
+    return settled.union(_verified(remaining, sized, threshold))
 
 
 @saved
 def _kept_lines(docs: DataFrame, threshold: Fraction, counter_bits: int) -> DataFrame:
     """For each document that has any, the numbers of its lines that resemble no earlier one."""
     with settings(docs.sparkSession, MANY_HASHES):
-        firsts = save(_first_lines(docs, threshold, counter_bits))
-    staying = firsts.join(_near_copies(docs, firsts, threshold), LINE, "left_anti")
+        lines = save(_distinct_lines(docs))
+        sketches = save(_sketches(lines, threshold, counter_bits))
+    staying = sketches.join(_near_copies(lines, sketches, threshold), LINE, "left_anti")
     return staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
 
 
