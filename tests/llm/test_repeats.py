@@ -107,3 +107,15 @@ def test_removal_keeps_texts_valid_and_drops_emptied_documents(spark):
     texts = {1: f"a é{passage}日 b", 2: f"c ©{passage}旦 d", 3: passage, 4: None, 5: "", 6: "é"}
     cleaned = repeats.remove_repeats(documents(spark, texts))
     assert_rows(cleaned, [(1, "a  b"), (2, "c  d"), (4, None), (5, ""), (6, "é")])
+
+
+def test_a_word_threshold_catches_short_passages_and_leaves_those_of_fewer_words(spark):
+    def words(letter, count):
+        return " ".join(f"{letter}{number:03}" for number in range(count))
+
+    many, few, unspaced = words("m", 51), words("f", 50), "".join(map(chr, range(0x4E00, 0x4E90)))
+    texts = {1: f"{many} a", 2: f"b {many}", 3: f"cx {few} yd", 4: f"ex {few} yf", 5: None, 6: ""}
+    texts |= {7: f"<{unspaced}>", 8: f"[{unspaced}]"}
+    expected = texts | {1: " a", 2: "b ", 7: "<>", 8: "[]"}
+    assert len(many) < 400
+    assert_rows(repeats.remove_repeats(documents(spark, texts), min_words=51), expected.items())

@@ -28,6 +28,7 @@ LINE_SIMILARITY = 0.8
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 SEQUENCE_TOKENS = 1024
 
 

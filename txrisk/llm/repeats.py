@@ -33,6 +33,8 @@ SHARD_BYTES = 1 << 20
 SEARCH_BYTES = 3 << 18
 PLACE_BYTES = 4096
 PIECE_REACHES = 32
+# Words of prose take more bytes than this on average, with the space behind them.
+MIN_WORD_BYTES = 4
 
 
 def _minimizers(data: np.ndarray, length: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,12 +196,31 @@ def _repeated_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataF
     return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list("bounds")).alias("spans"))
 
 
-def _with_stretches(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    """The documents with their ``spans`` and the ``stretches`` of bytes around them."""
+def _with_spans(docs: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
+    """The documents with the ``bytes`` of their text and its repeated ``spans``."""
     noted = with_notes(docs, _repeated_spans(docs, min_length, shard_bytes), "doc_id")
-    rows = noted.withColumns(
+    return noted.withColumns(
         {"spans": F.coalesce("spans", F.array()), "bytes": F.col("text").cast("binary")}
     )
+
+
+def _long_spans(min_length: int, min_words: int) -> Column:
+    """The ``spans`` that cover ``min_length`` bytes or ``min_words`` whole words."""
+
+    def is_long(padded: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        with_neighbours = F.substring(padded, span["start"] + 1, size + 2).cast("string")
+        whole_words = F.regexp_count(with_neighbours, F.lit(r"\s\S++(?=\s)"))
+        return (size >= min_length) | (whole_words >= min_words)
+
+    return let(
+        F.concat(F.lit(b" "), "bytes", F.lit(b" ")),
+        lambda padded: F.filter("spans", lambda span: is_long(padded, span)),
+    )
+
+
+def _with_stretches(rows: DataFrame) -> DataFrame:
+    """The documents with the ``stretches`` of bytes around their spans."""
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("bytes"))
 
     def cut(content: Column) -> Column:
@@ -222,7 +243,7 @@ def find_repeats(
     are left out, of rows that share one the greatest text counts, and other columns are ignored.
     No documents give no rows.
     """
-    return _with_stretches(texts(docs, "string"), min_length, shard_bytes).select(
+    return _with_stretches(_with_spans(texts(docs, "string"), min_length, shard_bytes)).select(
         "doc_id",
         F.length("bytes").cast("long").alias("n_bytes"),
         "spans",
@@ -238,13 +259,23 @@ def _whole_characters(stretch: Column) -> Column:
     return F.coalesce(intact, F.encode(trimmed, "ISO-8859-1").cast("string"))
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, min_words: int | None = None
+) -> DataFrame:
     """The documents with all their columns, without what :func:`find_repeats` finds.
 
+    ``min_words`` also catches shorter passages of many words. The search then looks for repeats of
+    ``MIN_WORD_BYTES * min_words`` bytes, and a span goes if it covers ``min_length`` bytes or
+    ``min_words`` whole words, which are separated by ASCII white space. Other spans stay.
+
     A character that a span cuts goes whole, so the texts stay valid. A document that loses all its
     text is dropped; one that was null or empty stays as it is.
     """
-    rows = _with_stretches(bundled(docs), min_length, SHARD_BYTES)
+    searched = min_length if min_words is None else min(min_length, MIN_WORD_BYTES * min_words)
+    rows = _with_spans(bundled(docs), searched, SHARD_BYTES)
+    if searched < min_length:
+        rows = rows.withColumn("spans", _long_spans(min_length, min_words))
+    rows = _with_stretches(rows)
     rest = F.array_join(F.transform("stretches", _whole_characters), "")
     edited = rows.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text")))
     return unbundled(edited.where("size(spans) = 0 OR text != ''"), docs)
