@@ -37,8 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the long passages that still occur twice, and the documents that hold nothing else."""
-    return repeats.remove_repeats(docs, queries.MIN_REPEAT_BYTES)
+    """Remove repeated passages of 400 bytes or over 50 words, and the documents that they empty."""
+    return repeats.remove_repeats(docs, queries.MIN_REPEAT_BYTES, queries.MIN_REPEAT_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
