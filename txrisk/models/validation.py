@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from txrisk.models.split import stratified_folds
 from txrisk.operators.curves import operating_points, score_counts
 from txrisk.operators.metrics import quality
 from txrisk.operators.point_in_time import PRIOR_FEATURES, with_prior_features
-from txrisk.runtime import concurrently, stage
+from txrisk.runtime import stage
 from txrisk.schemas import LABEL, VELOCITY_FEATURES
 
 
@@ -30,8 +30,8 @@ def cross_validate(
         sized = scored.withColumn("train_rows", F.lit(training.size).cast("long"))
         return sized.select(*fold, LABEL, "fraud_probability")
 
-    fits = [partial(held_out_scores, fold_no) for fold_no in range(1, folds + 1)]
-    scored = reduce(DataFrame.unionByName, concurrently(gold.sparkSession, *fits))
+    # One fit at a time: each caches its training rows, and together they are several tables' worth.
+    scored = reduce(DataFrame.unionByName, map(held_out_scores, range(1, folds + 1)))
     return quality(operating_points(score_counts(scored, fold), fold), fold).selectExpr(
         *fold, "total_predictions AS test_rows", "positives AS test_positives", "roc_auc", "pr_auc"
     )
