@@ -47,3 +47,10 @@ def test_folds_are_fitted_one_after_the_other(labelled):
     folds = validation.cross_validate(labelled, mock.Mock(fit=fit))
     assert threads == [threading.current_thread()] * 5
     assert_rows(folds.select("train_rows", "test_rows"), [(160, 40)] * 5)
+
+
+def test_the_backtest_stages_only_the_columns_that_it_reads(odd):
+    recipe = mock.Mock(fit=lambda _: undecided_model())
+    with mock.patch.object(point_in_time, "stage", wraps=stage) as staged:
+        validation.backtest(odd("processed_transactions"), recipe, test_days=1)
+    assert not {"from_bank", "payment_format"} & set(staged.call_args.args[0].columns)

@@ -13,8 +13,9 @@ from txrisk.models.split import stratified_folds
 from txrisk.operators.curves import operating_points, score_counts
 from txrisk.operators.metrics import quality
 from txrisk.operators.point_in_time import PRIOR_FEATURES, with_prior_features
+from txrisk.operators.velocity import TIME_ORDER
 from txrisk.runtime import stage
-from txrisk.schemas import LABEL, VELOCITY_FEATURES
+from txrisk.schemas import ACCOUNT_PAIR, LABEL, VELOCITY_FEATURES
 
 
 def cross_validate(
@@ -50,6 +51,7 @@ def backtest(
     features = [*own, *calendar, *VELOCITY_FEATURES, *PRIOR_FEATURES]
     last_day = transfers.agg(F.max(F.unix_date("transaction_date"))).first()[0]
     is_test = F.unix_date("transaction_date") + test_days > last_day
-    known = with_prior_features(transfers).withColumns(calendar).dropna(subset=[LABEL])
+    needed = transfers.select("transaction_id", *ACCOUNT_PAIR, *TIME_ORDER, *own, LABEL)
+    known = with_prior_features(needed).withColumns(calendar).dropna(subset=[LABEL])
     rows = stage(known.selectExpr("transaction_id", "transaction_date", LABEL, *features))
     return recipe.fit(TrainingSet.of(rows.where(~is_test), features)).score(rows.where(is_test))
