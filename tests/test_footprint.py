@@ -54,3 +54,27 @@ def test_the_backtest_stages_only_the_columns_that_it_reads(odd):
     with mock.patch.object(point_in_time, "stage", wraps=stage) as staged:
         validation.backtest(odd("processed_transactions"), recipe, test_days=1)
     assert not {"from_bank", "payment_format"} & set(staged.call_args.args[0].columns)
+
+
+def test_settled_accounts_send_nothing_and_lose_nothing(spark):
+    link = {"sender": "bigint", "node": "bigint", "share": "double"}
+    shares = [(1, 3, 0.5), (2, 3, 0.5), *((node, node, 0.0) for node in (1, 2, 3))]
+    links = small_frame(spark, [dict(zip(link, row)) for row in shares], link)
+    account = {"node": "bigint", "echo": "double", "passed": "double", "pending": "double"}
+    rows = [(1, 1.0, 1.0, 0.001), (2, 1.0, 1.0, -0.016), (3, 1.0, 2.0, 0.002)]
+    state = small_frame(spark, [dict(zip(account, row)) for row in rows], account)
+    settled = pagerank._Flow(links, Salting(["sender"])).settle(state, tolerance=0.01)
+    assert_rows(settled, [(1, 1.0, 1.0, 0.001), (2, 1.0, 0.984, 0.0), (3, 1.0, 2.0, -0.006)])
+
+
+def test_ranks_with_self_payments_are_within_the_stated_error(spark):
+    weights = np.triu(np.arange(1, 37).reshape(6, 6))
+    weights[0, 0], weights[5, 5] = 1000, 0
+    senders, receivers = (ends.astype(str).tolist() for ends in np.nonzero(weights))
+    amounts = map(Decimal, weights[weights > 0].tolist())
+    rows = silver_rows(spark, from_account=senders, to_account=receivers, amount_usd=amounts)
+    unranked = small_frame(spark, [], {"account_id": "string", "pagerank": "double"})
+    ranks = pagerank.converged_pagerank(transfer_edges(rows), unranked)
+    shares = weights / weights.sum(axis=1, keepdims=True).clip(1)
+    exact = np.linalg.solve(np.eye(6) - 0.85 * shares.T, np.ones(6))
+    assert column(ranks, "pagerank", "account_id") == pytest.approx(exact / exact.sum(), rel=1e-3)

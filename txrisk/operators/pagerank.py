@@ -8,7 +8,7 @@ edges for one task are salted. Ranks are checkpointed as the iterations go.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from txrisk.errors import NotConvergedError
 from txrisk.operators.graph import node_degrees
-from txrisk.operators.skew import Salting, total_bytes
+from txrisk.operators.skew import Lookup, Salting, total_bytes
 from txrisk.runtime import (
     cached,
     checkpoint,
     concurrently,
     counted_checkpoint,
     measured,
+    stage,
     task_count,
 )
 from txrisk.schemas import ACCOUNT_RANKS
@@ -72,17 +73,73 @@ class _Graph:
                 F.expr(f"{base}D + {DAMPING}D * sum(pagerank * share) AS pagerank"),
                 F.expr("max(if(is_dangling IS NULL, NULL, pagerank)) AS previous"),
                 F.expr("max(is_dangling) AS is_dangling"),
-                F.expr("sum(if(from_account = account_id, share, 0)) AS own_share"),
             )
         )
 
-    def jacobi_step(self, ranks: DataFrame, base: float) -> DataFrame:
-        """A step with the same fixed point that settles at once what an account pays to itself.
 
-        Accounts that mostly pay themselves are otherwise the last to settle.
-        """
-        settled = f"previous + (pagerank - previous) / (1 - {DAMPING}D * own_share) AS pagerank"
-        return self.step(ranks, base).selectExpr("account_id", "previous", settled)
+@dataclass(frozen=True)
+class _Flow:
+    """The links between numbered accounts, along which changes of rank are sent.
+
+    What an account pays to itself is settled at once: its rank is what it has passed on times its
+    ``echo``, and so is what its links carry. Such accounts are otherwise the last to settle.
+    Every account has a link to itself of no share, which brings its own figures along.
+    """
+
+    links: DataFrame
+    salting: Salting
+
+    @classmethod
+    def of(cls, graph: _Graph, start: DataFrame) -> tuple[_Flow, DataFrame]:
+        """The flow, and the state in which each account has passed on its rank in ``start``."""
+        paying = graph.links.where("share > 0")
+        loops = paying.where("from_account = account_id").select("account_id", "share")
+        echo = f"1 / (1 - {DAMPING}D * coalesce(share, 0)) AS echo"
+        looped = start.join(loops.hint("shuffle_hash"), "account_id", "left")
+        nodes = checkpoint(looped.selectExpr("account_id", "node", "pagerank", echo))
+        senders = nodes.selectExpr("account_id AS from_account", "node AS sender", "echo")
+        sent = paying.where("from_account != account_id").join(
+            graph.salting.repeat(senders).hint("shuffle_hash"), graph.salting.join_keys
+        )
+        sent = sent.selectExpr("sender", "account_id", f"{DAMPING}D * share * echo AS share")
+        receivers = Lookup(nodes.select("account_id", "node"), ["account_id"], graph.size)
+        links = stage(receivers.attach(sent, "sender", "inner", paying).drop("account_id"))
+        salting = Salting.of(links, ["sender"])
+        links = links.unionByName(nodes.selectExpr("node AS sender", "node", "0D AS share"))
+        links = checkpoint(salting.spread(links, "node").repartition(*salting.join_keys))
+        flow = cls(links, salting)
+
+        opening = nodes.selectExpr("node", "0D AS sent", "pagerank / echo AS change")
+        state = flow.send(opening, 0.0).join(nodes.hint("shuffle_hash"), "node")
+        pending = "1 + change - sent AS pending"
+        return flow, checkpoint(state.selectExpr("node", "echo", "sent AS passed", pending))
+
+    def send(self, changes: DataFrame, tolerance: float) -> DataFrame:
+        """Pass on each ``change`` over ``tolerance``, adding it to ``sent``. Smaller ones wait."""
+        is_large, is_own = f"abs(change) > {tolerance}D", "sender = node"
+        offers = self.salting.repeat(changes.withColumnRenamed("node", "sender"))
+        return (
+            self.links.join(offers.hint("shuffle_hash"), self.salting.join_keys)
+            .where(f"{is_large} OR {is_own}")
+            .groupBy("node")
+            .agg(
+                F.expr(f"sum(if({is_own}, sent + if({is_large}, change, 0), 0)) AS sent"),
+                F.expr(f"sum(change * if({is_large}, share, 1)) AS change"),
+            )
+        )
+
+    def settle(self, state: DataFrame, tolerance: float) -> DataFrame:
+        """The state after several steps, in which only the accounts that changes reach take part."""
+        is_large = f"abs(pending) > {tolerance}D"
+        changes = state.where(is_large).selectExpr("node", "0D AS sent", "pending AS change")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            changes = self.send(changes, tolerance)
+        return state.join(changes.hint("shuffle_hash"), "node", "left").selectExpr(
+            "node",
+            "echo",
+            "passed + coalesce(sent, 0) AS passed",
+            f"if({is_large}, 0, pending) + coalesce(change, 0) AS pending",
+        )
 
 
 def _lay_out(edges: DataFrame, saved_rows: int | None = None) -> _Graph:
@@ -155,32 +212,39 @@ def converged_pagerank(
     The iteration starts from the ``earlier`` ranks, which only affects how long it takes. It solves
     ``x = 1 + received(x)``, whose solution is PageRank up to a factor. That needs no total of the
     dangling rank, so several steps run as one Spark job.
+
+    Each account has ``passed`` some rank on and has the rest of its income ``pending``. Only what
+    is pending is sent, and only while it is over a tolerance, so settled accounts shuffle nothing.
+    The error of ``x`` solves the same equation with ``pending`` in place of the 1. So a fixed
+    ``allowance`` pending everywhere puts no ``x`` off by more than that share, on any graph. That
+    takes half of the error; the other half allows large ranks a share of themselves.
     """
+    graph = _lay_out(edges)
+    start = _warm_start(graph, earlier)
+    flow, state = _Flow.of(graph, start)
+    allowance = relative_error / (4 * (1 + relative_error))
+    share = _settled_change(graph.accounts, relative_error / 2)
     measures = {
-        "change": F.expr("coalesce(max(abs(pagerank / previous - 1)), 0)"),
-        "total": F.sum("pagerank"),
+        "unsettled": F.expr(f"count_if(abs(pending) > {allowance}D + {share}D * passed * echo)"),
+        "total": F.expr("sum(passed * echo)"),
     }
-    graph = _lay_out(edges)
-    # A job of several steps names the links several times, and Spark's cache serves only the first.
-    graph = replace(graph, links=checkpoint(graph.links))
-    ranks = start = _warm_start(graph, earlier)
     for _ in range(MAX_CHECKPOINTS):
-        for _ in range(STEPS_PER_CHECKPOINT):
-            ranks = graph.jacobi_step(ranks, base=1.0)
-        ranks, found = measured(checkpoint, ranks, **measures)
-        if found["change"] <= _settled_change(graph.accounts, relative_error):
-            scaled = ranks.withColumn("pagerank", F.col("pagerank") / found["total"])
-            ranked = scaled.join(start.drop("pagerank"), "account_id")
+        state, found = measured(checkpoint, flow.settle(state, allowance / 2), **measures)
+        if not found["unsettled"]:
+            rank = (F.expr("passed * echo") / found["total"]).alias("pagerank")
+            ranked = state.select("node", rank).join(start.drop("pagerank"), "node")
             return hand_over(ranked.selectExpr(*ACCOUNT_RANKS, "is_new"), edges.sparkSession)
     raise NotConvergedError(f"PageRank did not come within {relative_error} of its fixed point.")
 
 
 def _warm_start(graph: _Graph, earlier: DataFrame) -> DataFrame:
-    """The nodes with their earlier ranks on the scale of ``x``, and marked as new without one."""
+    """The nodes, numbered, with their earlier ranks on the scale of ``x`` or marked as new."""
     known = graph.nodes.join(earlier.select("account_id", "pagerank"), "account_id", "left")
+    # The rows are partitioned by account, so in this order a task that is run again numbers alike.
+    marks = {"node": F.monotonically_increasing_id(), "is_new": F.col("pagerank").isNull()}
     known, found = measured(
         checkpoint,
-        known.withColumn("is_new", F.col("pagerank").isNull()),
+        known.sortWithinPartitions("account_id").withColumns(marks),
         dangling_rank=F.expr("coalesce(sum(if(out_weight = 0, pagerank, 0)), 0)"),
     )
     scale = graph.accounts / (1 - DAMPING + DAMPING * found["dangling_rank"])
