@@ -78,3 +78,16 @@ def test_ranks_with_self_payments_are_within_the_stated_error(spark):
     shares = weights / weights.sum(axis=1, keepdims=True).clip(1)
     exact = np.linalg.solve(np.eye(6) - 0.85 * shares.T, np.ones(6))
     assert column(ranks, "pagerank", "account_id") == pytest.approx(exact / exact.sum(), rel=1e-3)
+
+
+def test_gold_is_written_without_a_sort_by_load(spark, warehouse):
+    name, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), Table.replace_partitions
+
+    def watched_write(table, rows):
+        during.append(int(spark.conf.get(name)))
+        write(table, rows)
+
+    with mock.patch.object(Table, "replace_partitions", watched_write):
+        assert gold.build_gold(warehouse, silver_rows(spark, to_account=["A", "A"])) == 2
+    assert during[0] > 1 and spark.conf.get(name) == before
