@@ -91,3 +91,8 @@ def test_gold_is_written_without_a_sort_by_load(spark, warehouse):
     with mock.patch.object(Table, "replace_partitions", watched_write):
         assert gold.build_gold(warehouse, silver_rows(spark, to_account=["A", "A"])) == 2
     assert during[0] > 1 and spark.conf.get(name) == before
+
+
+def test_a_training_set_is_no_copy_of_the_rows(labelled):
+    plan = plan_of(TrainingSet.of(labelled).weighted(1.0))
+    assert "FileScan" in plan and "Exchange" not in plan
