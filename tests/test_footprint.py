@@ -96,3 +96,12 @@ def test_gold_is_written_without_a_sort_by_load(spark, warehouse):
 def test_a_training_set_is_no_copy_of_the_rows(labelled):
     plan = plan_of(TrainingSet.of(labelled).weighted(1.0))
     assert "FileScan" in plan and "Exchange" not in plan
+
+
+def test_a_snapshot_groups_the_history_by_pair_only_once(spark, warehouse):
+    history = silver_rows(spark, to_account=["A", "A", None])
+    with mock.patch.object(Table, "replace", autospec=True, side_effect=Table.replace) as replaced:
+        stored = snapshots.store_snapshot(warehouse, history)
+    written = {call.args[0].path: call.args[1] for call in replaced.call_args_list}
+    assert "count(distinct" not in plan_of(written[stored.profiles.path])
+    assert stored.profiles.read().first().unique_counterparties == 1
