@@ -105,3 +105,13 @@ def test_a_snapshot_groups_the_history_by_pair_only_once(spark, warehouse):
     written = {call.args[0].path: call.args[1] for call in replaced.call_args_list}
     assert "count(distinct" not in plan_of(written[stored.profiles.path])
     assert stored.profiles.read().first().unique_counterparties == 1
+
+
+def test_a_purge_is_found_without_broadcasting_bronze(warehouse, odd):
+    bronze, rates = odd("raw_transactions"), odd("exchange_rates")
+    warehouse.raw_transactions.replace(bronze)
+    silver.build_silver(warehouse, bronze, rates)
+    with mock.patch.object(Lookup, "computed", wraps=Lookup.computed) as fetched:
+        assert silver.propagate_purge(warehouse, rates) == 0
+    lost = fetched.call_args.args[0]
+    assert lost.columns == ["raw_id"] and "Broadcast" not in plan_of(lost)
