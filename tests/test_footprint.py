@@ -115,3 +115,11 @@ def test_a_purge_is_found_without_broadcasting_bronze(warehouse, odd):
         assert silver.propagate_purge(warehouse, rates) == 0
     lost = fetched.call_args.args[0]
     assert lost.columns == ["raw_id"] and "Broadcast" not in plan_of(lost)
+
+
+def test_the_logistic_model_scores_like_its_pipeline_without_vectors(labelled):
+    model = LOGISTIC_REGRESSION.fit(TrainingSet.of(labelled))
+    scored = model.score(labelled).select("transaction_id", "fraud_probability")
+    piped, probability = model.pipeline.transform(labelled), vector_to_array("probability")[1]
+    assert_rows(scored, as_tuples(piped.select("transaction_id", probability)))
+    assert "UDF" not in plan_of(scored)

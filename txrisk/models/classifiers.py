@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     LogisticRegressionModel,
     ProbabilisticClassificationModel,
 )
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +76,20 @@ class TrainingSet:
         return hand_over(vectors, iteration_session(self.rows.sparkSession, MIN_TASKS))
 
 
+def _as_linear(
+    features: Sequence[str],
+    scaler: StandardScalerModel,
+    classifier: LogisticRegressionModel,
+    spread_scale: float = 1.0,
+) -> LinearModel:
+    """The same model as one SQL expression, which scores without a vector for each row."""
+    centers = scaler.mean.toArray().tolist()
+    spreads = (scaler.std.toArray() * spread_scale).tolist()
+    coefficients = (classifier.coefficients.toArray() * spread_scale).tolist()
+    terms = map(Term, centers, (spread or 1.0 for spread in spreads), coefficients)
+    return LinearModel(classifier.intercept, dict(zip(features, terms)))
+
+
 def _ranked(features: Sequence[str], importances: np.ndarray) -> list[tuple[str, float]]:
     rounded = zip(features, importances.round(IMPORTANCE_DECIMALS).tolist())
     return sorted(rounded, key=lambda entry: -entry[1])
@@ -116,6 +130,8 @@ class FittedModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with an unrounded ``fraud_probability``."""
         require_features(rows, self.features)
+        if isinstance(self.pipeline.stages[-1], LogisticRegressionModel):
+            return _as_linear(self.features, *self.pipeline.stages[1:]).score(rows)
         votes = [vector_to_array(part.getProbabilityCol())[1] for part in self.classifiers]
         probability = (sum(votes) / len(votes)).alias("fraud_probability")
         return self.pipeline.transform(rows).select(*rows.columns, probability)
@@ -226,13 +242,8 @@ class LogisticRecipe(Recipe):
 
     def fit_table(self, training: TrainingSet) -> LinearModel:
         """Fit, and state the result as coefficients over population standard deviations."""
-        scaler, classifier = self._stages(training)
         to_population = math.sqrt(1 - 1 / training.size)
-        centers = scaler.mean.toArray().tolist()
-        spreads = (scaler.std.toArray() * to_population).tolist()
-        coefficients = (classifier.coefficients.toArray() * to_population).tolist()
-        terms = map(Term, centers, (spread or 1.0 for spread in spreads), coefficients)
-        return LinearModel(classifier.intercept, dict(zip(training.features, terms)))
+        return _as_linear(training.features, *self._stages(training), to_population)
 
 
 @dataclass(frozen=True)
