@@ -123,3 +123,16 @@ def test_the_logistic_model_scores_like_its_pipeline_without_vectors(labelled):
     piped, probability = model.pipeline.transform(labelled), vector_to_array("probability")[1]
     assert_rows(scored, as_tuples(piped.select("transaction_id", probability)))
     assert "UDF" not in plan_of(scored)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_gold_rows_are_not_shuffled_once_they_are_wide(spark):
+    with settings(spark, NO_AUTO_BROADCAST):
+        plan = plan_of(gold_features(stage(silver_rows(spark, to_account=["A", "A"]))))
+    assert "Union" in plan and "Exchange" not in plan.partition("Union")[0]
+
+
+def test_facts_are_not_sorted_for_a_lookup_whose_parts_fit_a_task(spark, labelled):
+    lookup = Lookup.stored(labelled.select("transaction_id"), ["transaction_id"])
+    with settings(spark, {**NO_AUTO_BROADCAST, BROADCAST_BYTES_SETTING: str(lookup.size)}):
+        assert "Sort" not in plan_of(lookup.attach(labelled, "transaction_id"))

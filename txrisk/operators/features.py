@@ -77,20 +77,25 @@ def with_row_features(rows: DataFrame, high_value_threshold: Decimal | None) ->
 def gold_features(transfers: DataFrame) -> DataFrame:
     """A stored silver table with all 33 model features.
 
-    The table-wide statistics are computed side by side before any row is shuffled. For ordinary
-    senders one shuffle then serves both windows and the join with their statistics. Only the rows
-    of hot senders, whose number is bounded, are sliced once by amount and once by time.
+    The table-wide statistics are computed side by side before any row is shuffled. Receivers are
+    joined first, while the rows are narrow. For ordinary senders one shuffle then serves both
+    windows and the join with their statistics. Only the rows of hot senders, whose number is
+    bounded, are sliced once by amount and once by time.
     """
-    (senders, receivers), threshold, (ordinary, hot, is_hot) = concurrently(
+    total_rows = transfers.count()
+    (senders, receivers), threshold, by_amount, by_time = concurrently(
         transfers.sparkSession,
         lambda: _account_lookups(transfers),
         lambda: amounts.high_value_threshold(transfers),
-        lambda: _sender_windows(transfers),
+        lambda: amounts.in_amount_order(transfers, total_rows=total_rows),
+        lambda: in_time_order(transfers, total_rows=total_rows),
     )
+    received = receivers.attach(transfers, "transaction_id")
+    ordinary, hot, is_hot = _sender_windows(received, by_amount, by_time)
     rows = ordinary.join(senders.join_side(), "from_account", "left").unionByName(
         join_on(hot, F.broadcast(senders.rows.where(is_hot)), senders.keys)
     )
-    return with_row_features(receivers.attach(rows, "transaction_id", basis=transfers), threshold)
+    return with_row_features(rows, threshold)
 
 
 def _account_lookups(transfers: DataFrame) -> tuple[Lookup, Lookup]:
@@ -105,15 +110,14 @@ def _account_lookups(transfers: DataFrame) -> tuple[Lookup, Lookup]:
     return profiles.widened(sender_ranks), receiver_ranks
 
 
-def _sender_windows(transfers: DataFrame) -> tuple[DataFrame, DataFrame, Column]:
+def _sender_windows(
+    transfers: DataFrame, by_amount: OrderedGroups, by_time: OrderedGroups
+) -> tuple[DataFrame, DataFrame, Column]:
     """Percentile and velocity for ordinary and for hot senders, and the test that parts them.
 
     The null sender counts as hot, so that the others can be joined by plain equality, which is
     what lets Spark reuse their partitioning.
     """
-    total_rows = transfers.count()
-    by_amount = amounts.in_amount_order(transfers, total_rows=total_rows)
-    by_time = in_time_order(transfers, total_rows=total_rows)
 
     def with_windows(rows: DataFrame, ranked: OrderedGroups, timeline: OrderedGroups) -> DataFrame:
         # In the other order, Spark would interleave the windows and sort twice for each.
