@@ -2,7 +2,9 @@
 
 import threading
 from decimal import Decimal
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -17,7 +19,7 @@ from txrisk.operators.features import gold_features
 from txrisk.operators.graph import transfer_edges
 from txrisk.operators.skew import BROADCAST_BYTES_SETTING, Lookup, Salting
 from txrisk.plans import gold, silver, snapshots
-from txrisk.runtime import small_frame, stage
+from txrisk.runtime import shared_folder, small_frame, stage
 from txrisk.schemas import LABEL, MODEL_FEATURES
 from txrisk.session import settings
 from txrisk.sources.tables import Table
@@ -136,3 +138,12 @@ def test_facts_are_not_sorted_for_a_lookup_whose_parts_fit_a_task(spark, labelle
     lookup = Lookup.stored(labelled.select("transaction_id"), ["transaction_id"])
     with settings(spark, {**NO_AUTO_BROADCAST, BROADCAST_BYTES_SETTING: str(lookup.size)}):
         assert "Sort" not in plan_of(lookup.attach(labelled, "transaction_id"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_building_gold_leaves_no_intermediate_data(spark, warehouse, odd):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("part-*"))
+    rows = gold.build_gold(warehouse, odd("processed_transactions"))
+    assert set(shared.rglob("part-*")) <= before
+    assert warehouse.gold.read().count() == rows > 0

@@ -97,3 +97,18 @@ def test_deep_leaves_hold_the_mean_of_enough_rows():
 def test_an_unknown_tree_setting_is_refused(spark):
     with pytest.raises(InvalidInputError, match="no setting maxLeaves"):
         RANDOM_FOREST.tuned(maxLeaves=3).fit(TrainingSet.of(transfers(spark, 500), FEATURES))
+
+
+def test_a_forest_is_saved_and_loaded_for_serving_in_few_jobs(spark, tmp_path):
+    recipe, path = RANDOM_FOREST.tuned(numTrees=60, maxDepth=2), str(tmp_path / "model")
+    model = recipe.fit(TrainingSet.of(transfers(spark, 2000), FEATURES))
+    assert jobs_started_by(spark, lambda: model.save(path)) <= 2
+    assert jobs_started_by(spark, lambda: FittedModel.load(spark, recipe.name, path)) <= 2
+
+
+def test_boosting_fits_no_rounds_beyond_its_patience(spark):
+    recipe = replace(BOOSTED_TREES.tuned(maxDepth=3, stepSize=1.0), patience=2)
+    training, models = TrainingSet.of(transfers(spark, 2000), FEATURES), []
+    jobs = jobs_started_by(spark, lambda: models.append(recipe.fit(training)))
+    assert jobs < len(models[0].validation_losses) + 20 < recipe.first_rounds
+    assert sum(share for _, share in models[0].importances()) == pytest.approx(1, abs=1e-3)
