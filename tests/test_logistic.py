@@ -1,8 +1,11 @@
 """The logistic model reaches the least objective in few passes, also on correlated features."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import jobs_started_by
 from txrisk.errors import InvalidInputError
@@ -43,6 +46,35 @@ def test_the_saved_model_is_the_minimum_and_takes_few_passes(spark, table, train
     assert of_constant == 0 == scaler.std[-1]
 
 
+def test_scaler_and_coefficients_come_from_one_reading_of_the_rows(spark, table, training):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: read.add(1) or value, "double")
+    rows = training.rows.withColumn("tail", counted("tail"))
+    model = LOGISTIC_REGRESSION.fit_table(TrainingSet.of(rows, training.features))
+    assert read.value == len(table)
+    for name, (center, spread, _) in model.terms.items():
+        values = table[name].to_numpy()
+        expected = (0.1, 1) if name == "constant" else (values.mean(), values.std())
+        assert (center, spread) == pytest.approx(expected, rel=1e-11)
+
+
+def test_moments_of_uneven_batches_keep_a_small_spread_around_a_large_mean():
+    values = 1e9 + np.arange(1000) % 7
+    parts = np.split(values, [1, 400])
+    batches = (logistic.Batch(np.zeros(len(part)), [logistic.Coded.of(part)]) for part in parts)
+    first, second, third = map(logistic.Moments.of, batches)
+    rows, (mean,), (squares,) = first.merge(second).merge(third)
+    assert (rows, mean - 1e9, squares / rows) == pytest.approx((1000, 2.997, values.var()))
+
+
+@pytest.mark.parametrize(("distinct", "bytes_a_row"), [(24, 1.1), (257, 2.3), (10_000, 8.1)])
+def test_repeated_values_are_cached_once(distinct, bytes_a_row):
+    column = np.sin(np.arange(10_000) % distinct)
+    cached = pickle.dumps(logistic.Coded.of(column))
+    values, places = pickle.loads(cached)
+    assert np.array_equal(values[places], column) and len(cached) < bytes_a_row * len(column)
+
+
 def test_other_spark_ml_settings_still_apply(training):
     assert LOGISTIC_REGRESSION.tuned(fitIntercept=False).fit_table(training).intercept == 0
 
