@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
@@ -30,3 +31,31 @@ def test_a_gathered_write_outlasts_an_unsorted_one(spark, tmp_path):
         released.touch()
         write.result()
     assert_rows(table.read(), [(number,) for number in range(8)])
+
+
+@pytest.mark.parametrize("method", ["swap", "replace", "replace_partitions", "append"])
+def test_a_write_outlasts_the_rewrite_during_which_it_began(spark, tmp_path, method):
+    started, released, writes = tmp_path / "started", tmp_path / "released", []
+    before = {name: spark.conf.get(name) for name in UNSORTED_WRITE}
+
+    def held(value):
+        started.touch()
+        while not released.exists():
+            time.sleep(0.05)
+        return value
+
+    class Overlapped(Table):
+        def replace_partitions(self, rows):
+            writes.append(pool.submit(getattr(table, method), rows))
+            while not (started.exists() or writes[0].done()):
+                time.sleep(0.05)
+
+    layout = {"id": "bigint"}, Partitioning("parity", "bigint", "id % 2")
+    table = Table(spark, str(tmp_path / "table"), *layout).create()
+    rows = spark.range(0, 8, 1, 2).select(F.udf(held, "bigint")("id").alias("id")).repartition(1)
+    with ThreadPoolExecutor(1) as pool:
+        Overlapped(spark, str(tmp_path / "other"), *layout).rewrite([], rows)
+        released.touch()
+        writes[0].result()
+    assert_rows(table.read(), [(number,) for number in range(8)])
+    assert {name: spark.conf.get(name) for name in UNSORTED_WRITE} == before
