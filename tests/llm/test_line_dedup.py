@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from itertools import product
 
 import pytest
 
@@ -64,3 +65,23 @@ def test_crowded_small_sets_lose_no_match_whatever_the_counters(spark, similarit
     texts = {key: "\n".join(line() for _ in range(6)) for key in range(120)}
     found = line_dedup.find_repeated_lines(documents(spark, texts), float(similarity), bits)
     assert_rows(found, brute_force(texts, similarity))
+
+
+def test_hashes_are_made_distinct_outside_the_interpreted_functions(spark):
+    lines = line_dedup._distinct_lines(documents(spark, {1: "a b  a c d e f b"}))
+    sketches = line_dedup._sketches(lines, Fraction(4, 5), 8)
+    assert re.search(r", array_remove\(array_distinct\(", plan_of(sketches))
+    assert plan_of(sketches).count("array_distinct(") == 1
+    assert_rows(sketches.selectExpr("size", "size(prefix) AS length"), [(6, 2)])
+
+
+@pytest.mark.parametrize("similarity", ["0.8", "0.5", "1"])
+def test_lines_of_unequal_sizes_match_at_the_very_ends_of_their_prefixes(spark, similarity):
+    texts = {}
+    for key, (shared, *own) in enumerate(product((1, 4, 8, 16, 36), range(10), range(10))):
+        texts[key] = "\n".join(
+            " ".join(f"{key}-{side if n < size else ''}-{n - size}" for n in range(size + shared))
+            for side, size in enumerate(own)
+        )
+    found = line_dedup.find_repeated_lines(documents(spark, texts), float(similarity), 18)
+    assert_rows(found, brute_force(texts, similarity))
